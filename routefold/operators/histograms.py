@@ -118,17 +118,17 @@ def cdf(hist: DataFrame, keys: Sequence[str]) -> DataFrame:
     keys = list(keys)
     h = _running(hist.filter(F.col("n") > 0), keys)
     ticks = F.array(*[F.lit(k) for k in range(MAX_CDF_TICKS)])
-    h = h.select(*keys, "lo", "width", "_cum", "_prev", "_total", F.explode(ticks).alias("k"))
-    tick = F.lit(100.0) * (F.lit(1.0) - F.pow(F.lit(2.0), -F.col("k").cast("double")))
+    h = h.select(*keys, "lo", "width", "_cum", "_prev", "_total", F.explode(ticks).alias("_k"))
+    tick = F.lit(100.0) * (F.lit(1.0) - F.pow(F.lit(2.0), -F.col("_k").cast("double")))
     h = h.withColumn("tick", tick).withColumn(
         "_rank", F.greatest(F.floor(F.col("tick") / 100.0 * F.col("_total") + 0.5), F.lit(1)))
     hit = h.filter((F.col("_cum") >= F.col("_rank")) & (F.col("_prev") < F.col("_rank")))
     hit = hit.withColumn("_last", F.col("_cum") == F.col("_total"))
     # a window over this key's hits (at most one per tick), so null keys stay their own group
-    stop = F.min(F.when(F.col("_last"), F.col("k"))).over(Window.partitionBy(*keys))
-    kept = hit.withColumn("_stop", stop).filter(F.col("k") <= F.col("_stop"))
+    stop = F.min(F.when(F.col("_last"), F.col("_k"))).over(Window.partitionBy(*keys))
+    kept = hit.withColumn("_stop", stop).filter(F.col("_k") <= F.col("_stop"))
     rows = kept.select(*keys, "tick", F.col("_cum").alias("count"), (F.col("lo") + F.col("width") - 1).alias("value_us"))
-    final = kept.filter(F.col("k") == F.col("_stop")).select(
+    final = kept.filter(F.col("_k") == F.col("_stop")).select(
         *keys, F.lit(100.0).alias("tick"), F.col("_cum").alias("count"),
         (F.col("lo") + F.col("width") - 1).alias("value_us"))
     return rows.unionByName(final)

@@ -118,3 +118,20 @@ def assemble_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     ).alias("locations"))
     return hosts.join(per_host, "host", "left").select(
         "host", F.coalesce("locations", F.array().cast(per_host.schema["locations"].dataType)).alias("locations"))
+
+
+# Reference SQL (DuckDB dialect) for the current catalog state.
+
+CATALOG_LOG_STATE_SQL = """
+WITH k AS (SELECT DISTINCT modified_index, action, key, value FROM kv_log WHERE starts_with(key, '/proxy/')),
+l AS (SELECT key, arg_max(action, modified_index) AS action, arg_max_null(value, modified_index) AS value,
+             max(modified_index) AS modified_index FROM k GROUP BY key),
+n AS (SELECT substr(key, 8) AS name, action, value, modified_index FROM l WHERE action NOT IN ('delete', 'expire')),
+t AS (SELECT CASE WHEN regexp_full_match(name, 'hosts/[^/]+') THEN 'host'
+                  WHEN regexp_full_match(name, 'hosts/[^/]+/locations/[^/]+') THEN 'location'
+                  WHEN regexp_full_match(name, 'upstreams/[^/]+') THEN 'upstream'
+                  WHEN regexp_full_match(name, 'upstreams/[^/]+/endpoints/[^/]+') THEN 'endpoint'
+                  WHEN regexp_full_match(name, 'hosts/[^/]+/locations/[^/]+/middlewares/[^/]+/[^/]+') THEN 'middleware'
+             END AS kind, name, modified_index, value FROM n)
+SELECT kind, name, modified_index, value FROM t WHERE kind IS NOT NULL
+"""

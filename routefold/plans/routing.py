@@ -294,3 +294,15 @@ def run_full_refresh_routes(spark: SparkSession, data_dir: str, out_dir: str,
     log = refresh_log(spark, data_dir, restart)
     folds.bag_fold(log).select("host", "url", "copies").write.mode("overwrite").parquet(f"{out_dir}/routes")
     folds.host_lists(log).select("host", "n").write.mode("overwrite").parquet(f"{out_dir}/hosts")
+
+
+# Reference SQL (DuckDB dialect) for the feed rules; the test suite compares the jobs with it.
+
+CLASSIFY_LIFECYCLE_SQL = """
+WITH k AS (SELECT min(seq) AS seq, id, status FROM container_events WHERE time <> 0
+           GROUP BY id, status, time)
+SELECT seq, id, status,
+       CASE WHEN status IN ('start', 'restart') THEN 'add'
+            WHEN status IN ('die', 'stop', 'kill') THEN 'remove' END AS op
+FROM k
+"""

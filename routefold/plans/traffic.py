@@ -253,3 +253,67 @@ def client_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800)
     a = _attempts(spark, data_dir).withColumn("client", client_ip(F.col("remote_addr")))
     return sessions.sessions(a.select("request_id", "attempt_no", "client", "ts"), "client", "ts",
                              ["request_id", "attempt_no"], gap_seconds)
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names) stating what
+# some of the jobs above return; the test suite compares the Spark jobs with it.
+
+STATUS_COUNTS_SQL = """
+WITH a AS (SELECT DISTINCT request_id, attempt_no, endpoint_id, status FROM attempts)
+SELECT endpoint_id, status, count(*)::BIGINT AS n
+FROM a WHERE status IS NOT NULL GROUP BY endpoint_id, status
+"""
+
+STATUS_RATIO_SQL = """
+WITH a AS (SELECT DISTINCT request_id, attempt_no, upstream_id, status FROM attempts),
+c AS (SELECT upstream_id,
+             count(*) FILTER (WHERE status >= 500 AND status < 600)::BIGINT AS in_a,
+             count(*) FILTER (WHERE status >= 200 AND status < 300)::BIGINT AS in_b
+      FROM a WHERE upstream_id IS NOT NULL GROUP BY upstream_id)
+SELECT upstream_id, in_a, in_b, CASE WHEN in_b = 0 THEN 0.0 ELSE in_a::DOUBLE / in_b END AS ratio FROM c
+"""
+
+TRAFFIC_STATS_SQL = """
+WITH a AS (SELECT DISTINCT request_id, attempt_no, endpoint_id, location_id, upstream_id, status, net_error
+           FROM attempts),
+g AS (
+  SELECT 'endpoint_id' AS grain, endpoint_id AS id, * FROM a WHERE endpoint_id IS NOT NULL
+  UNION ALL SELECT 'location_id', location_id, * FROM a WHERE location_id IS NOT NULL
+  UNION ALL SELECT 'upstream_id', upstream_id, * FROM a WHERE upstream_id IS NOT NULL),
+c AS (SELECT grain, id, count(*)::BIGINT AS total,
+             count(*) FILTER (WHERE net_error)::BIGINT AS net_errors,
+             count(*) FILTER (WHERE status = 500)::BIGINT AS n500,
+             count(*) FILTER (WHERE status >= 200 AND status < 300)::BIGINT AS n2xx
+      FROM g GROUP BY grain, id)
+SELECT grain, id, total, net_errors, n500, n2xx,
+       CASE WHEN total = 0 THEN 0.0 ELSE net_errors::DOUBLE / total END AS net_error_ratio,
+       CASE WHEN n2xx = 0 THEN 0.0 ELSE n500::DOUBLE / n2xx END AS app_error_ratio,
+       total / 604800.0 AS rps
+FROM c
+"""
+
+RETRY_OUTCOMES_SQL = """
+WITH a AS (SELECT DISTINCT request_id, attempt_no, upstream_id, status, net_error FROM attempts),
+r AS (SELECT request_id, arg_min_null(upstream_id, attempt_no) AS upstream_id, count(*) AS n,
+             arg_max_null(status, attempt_no) AS final_status, arg_max_null(net_error, attempt_no) AS final_net
+      FROM a GROUP BY request_id)
+SELECT upstream_id, count(*)::BIGINT AS requests,
+       count(*) FILTER (WHERE n > 1)::BIGINT AS retried,
+       count(*) FILTER (WHERE n > 1 AND final_status < 500 AND NOT coalesce(final_net, false))::BIGINT AS recovered
+FROM r WHERE upstream_id IS NOT NULL GROUP BY upstream_id
+"""
+
+BUSIEST_CLIENTS_SQL = """
+WITH a AS (SELECT DISTINCT request_id, attempt_no, host, remote_addr FROM attempts),
+c AS (SELECT host, regexp_extract(remote_addr, '^(.*):[^:]*$', 1) AS client, count(*)::BIGINT AS attempts
+      FROM a GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY host ORDER BY attempts DESC, client ASC) AS rank FROM c)
+SELECT host, rank::INTEGER AS rank, client, attempts FROM r WHERE rank <= 3
+"""
+
+AUDIT_RETRYABLE_ATTEMPTS_SQL = """
+SELECT DISTINCT request_id, attempt_no, coalesce(status, 0)::INTEGER AS status,
+       (attempt_no < 2 AND net_error AND method = 'GET') AS retryable,
+       (body_bytes > 1048576) AS too_big
+FROM attempts
+"""

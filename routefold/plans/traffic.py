@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routefold.functions.hdr import LATENCY_SPEC, HdrSpec
-from routefold.functions.requests import client_ip
-from routefold.operators import health, histograms, requests, rolling, sessions, traffic
+from routefold.functions.requests import client_ip, header
+from routefold.operators import health, histograms, quotas, requests, rolling, sessions, traffic
 from routefold.session import bounded_broadcast
 from routefold.sources.tables import load_attempts, read_table
 
@@ -317,3 +317,13 @@ SELECT DISTINCT request_id, attempt_no, coalesce(status, 0)::INTEGER AS status,
        (body_bytes > 1048576) AS too_big
 FROM attempts
 """
+
+
+DEFAULT_QUOTA = [(1, 20, 40)]   # 20 requests per second, burst 40
+
+
+def quota_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """request_id, attempt_no, wait_ns, flagged: token-bucket quota marks per client address."""
+    a = _attempts(spark, data_dir)
+    rates = quotas.rates_column(header(F.col("headers"), "X-Rate-Override"), DEFAULT_QUOTA)
+    return quotas.flag_over_quota(a, client_ip(F.col("remote_addr")), F.col("ts"), ["request_id", "attempt_no"], rates)

@@ -65,3 +65,24 @@ def test_sessions(spark):
     df = spark.createDataFrame(rows, "client string, ts timestamp, request_id long, attempt_no int")
     got = sorted((r.attempts,) for r in sessions.sessions(df, "client", "ts", ["request_id", "attempt_no"], 1800).collect())
     assert got == [(2,), (2,)]  # 0 and 1799 share a run; 3599 opens one (gap 1800)
+
+
+def test_token_bucket_sequences(spark):
+    from routefold.operators import quotas
+    cases = [([0, 0, 1, 6, 6], [0, 1, 0, 0, 1]), ([0, 0.2, 0.9, 1.0], [0, 1, 1, 0])]
+    for i, (times, waits) in enumerate(cases):
+        rows = [(f"k{i}", _at(t), n, 1) for n, t in enumerate(times)]
+        df = spark.createDataFrame(rows, "k string, ts timestamp, request_id long, attempt_no int")
+        rates = quotas.rates_column(F.lit(None).cast("string"), [(1, 1, 1)])
+        got = {r.request_id: r.wait_ns for r in
+               quotas.flag_over_quota(df, F.col("k"), F.col("ts"), ["request_id", "attempt_no"], rates).collect()}
+        assert [got[n] for n in range(len(times))] == [w * 1_000_000_000 for w in waits]
+    # an override list replaces the default rate; a bad one falls back
+    rows = [("k", _at(0), 0, 1, '[{"PeriodSeconds": 1, "Requests": 1, "Burst": 0}]'),
+            ("k", _at(0), 1, 1, '[{"PeriodSeconds": 1, "Requests": 1, "Burst": 0}]'),
+            ("j", _at(0), 2, 1, "not json"), ("j", _at(0), 3, 1, "not json")]
+    df = spark.createDataFrame(rows, "k string, ts timestamp, request_id long, attempt_no int, o string")
+    rates = quotas.rates_column(F.col("o"), [(1, 20, 40)])
+    got = {r.request_id: r.flagged for r in
+           quotas.flag_over_quota(df, F.col("k"), F.col("ts"), ["request_id", "attempt_no"], rates).collect()}
+    assert got == {0: False, 1: True, 2: False, 3: False}

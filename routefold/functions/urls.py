@@ -10,11 +10,13 @@ unsigned decimal CRC-32 (IEEE) of the canonical form.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# scheme, authority, rest; \z (not $) so a trailing newline is not accepted
-URL_SHAPE = r"(?s)^([A-Za-z][A-Za-z0-9+.\-]*)://([^/?#]*)([/?#].*)?\z"
+# scheme :// [user info up to the last '@'] address [':'] port-text [/?# rest]; \z (not $)
+# so a trailing newline is not accepted
+URL_PARTS = r"(?s)^([A-Za-z][A-Za-z0-9+.\-]*)://(?:[^/?#]*@)?([^/?#@:]*)(:?)([^/?#@]*)(?:[/?#].*)?\z"
+SEP = "\u0000"
 MAX_PORT = 4294967295
 
 
@@ -23,27 +25,21 @@ def parse_endpoint(url: Column) -> Column:
 
     ``reason`` is null for valid URLs and one of ``null_url``, ``not_a_url``,
     ``missing_port``, ``bad_address`` or ``bad_port`` otherwise; the other fields are null
-    for invalid URLs.
+    for invalid URLs. One regular-expression pass splits the URL into its parts.
     """
-    shaped = url.rlike(URL_SHAPE)
-    scheme = F.regexp_extract(url, URL_SHAPE, 1)
-    authority = F.regexp_extract(url, URL_SHAPE, 2)
-    # drop user info up to the last '@'
-    hostport = F.regexp_extract(authority, r"(?s)^(?:.*@)?([^@]*)\z", 1)
-    has_colon = F.instr(hostport, ":") > 0
-    address = F.substring_index(hostport, ":", 1)
-    port_text = hostport.substr(F.instr(hostport, ":") + 1, F.lit(1 << 30))
+    parts = F.split(F.regexp_replace(url, URL_PARTS, f"$1{SEP}$2{SEP}$3{SEP}$4"), SEP)
+    shaped = (F.size(parts) == 4) & ~url.contains(SEP)
+    scheme, address, colon, port_text = parts[0], parts[1], parts[2], parts[3]
     digits = port_text.rlike(r"^[0-9]+\z")
-    stripped = F.regexp_replace(port_text, r"^0+(?=[0-9])", "")
-    port_ok = digits & (F.length(stripped) <= 10)
-    port_val = F.when(port_ok, stripped.cast("decimal(20,0)").cast("bigint"))
-    port_in_range = port_ok & (port_val <= F.lit(MAX_PORT))
+    port_num = F.when(digits, port_text.try_cast("decimal(38,0)"))
+    port_ok = digits & port_num.isNotNull() & (port_num <= F.lit(MAX_PORT))
+    port_val = F.when(port_ok, port_num.cast("bigint"))
     addr_ok = ~address.rlike(r"[\[\] ]")
     reason = (F.when(url.isNull(), F.lit("null_url"))
               .when(~shaped, F.lit("not_a_url"))
-              .when(~has_colon, F.lit("missing_port"))
+              .when(colon != ":", F.lit("missing_port"))
               .when(~addr_ok, F.lit("bad_address"))
-              .when(~port_in_range, F.lit("bad_port")))
+              .when(~port_ok, F.lit("bad_port")))
     valid = reason.isNull()
     canon_scheme = F.lower(scheme)
     canonical = F.concat(canon_scheme, F.lit("://"), address, F.lit(":"), port_val.cast("string"))
@@ -71,3 +67,34 @@ def split_canonical(url: Column) -> Column:
     address = rest.substr(F.lit(1), F.length(rest) - F.length(port) - 1)
     return F.struct(scheme.alias("Scheme"), address.alias("Address"),
                     port.cast("bigint").alias("Port"))
+
+
+def with_endpoint(df: DataFrame, url: Column, out: str = "ep") -> DataFrame:
+    """Add ``out`` = :func:`parse_endpoint` of ``url``, evaluating each regular expression once.
+
+    The split and the validity reason are materialised as intermediate columns, which the
+    optimizer does not inline into their several uses because they are not cheap.
+    """
+    parts = F.split(F.regexp_replace(url, URL_PARTS, f"$1{SEP}$2{SEP}$3{SEP}$4"), SEP)
+    d = df.withColumn("_ep_url", url).withColumn("_ep_parts", parts)
+    p = F.col("_ep_parts")
+    shaped = (F.size(p) == 4) & ~F.col("_ep_url").contains(SEP)
+    port_text = p[3]
+    digits = port_text.rlike(r"^[0-9]+\z")
+    d = d.withColumn("_ep_port", F.when(shaped & digits, port_text.try_cast("decimal(38,0)")))
+    port_ok = F.col("_ep_port").isNotNull() & (F.col("_ep_port") <= F.lit(MAX_PORT))
+    reason = (F.when(F.col("_ep_url").isNull(), F.lit("null_url"))
+              .when(~shaped, F.lit("not_a_url"))
+              .when(p[2] != ":", F.lit("missing_port"))
+              .when(p[1].rlike(r"[\[\] ]"), F.lit("bad_address"))
+              .when(~port_ok, F.lit("bad_port")))
+    d = d.withColumn("_ep_reason", reason)
+    valid = F.col("_ep_reason").isNull()
+    d = d.withColumn("_ep_canon", F.when(valid, F.concat(F.lower(p[0]), F.lit("://"), p[1], F.lit(":"),
+                                                         F.col("_ep_port").cast("bigint").cast("string"))))
+    d = d.withColumn(out, F.struct(
+        valid.alias("valid"), F.col("_ep_reason").alias("reason"),
+        F.when(valid, F.lower(p[0])).alias("scheme"), F.when(valid, p[1]).alias("address"),
+        F.when(valid, F.col("_ep_port").cast("bigint")).alias("port"), F.col("_ep_canon").alias("url"),
+        F.crc32(F.col("_ep_canon")).cast("string").alias("fingerprint")))
+    return d.drop("_ep_url", "_ep_parts", "_ep_port", "_ep_reason", "_ep_canon")

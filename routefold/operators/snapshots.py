@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from routefold.session import bounded_broadcast
+
 
 def next_versions(versions: DataFrame) -> DataFrame:
     """path, version, next_version, next_written_at for every version (nulls for the last)."""
@@ -25,16 +27,21 @@ def snapshot_changes(versions: DataFrame, snapshots: DataFrame) -> DataFrame:
     """path, version, phase, line, pos, op, host, url, ts, ord: the file watcher's change log.
 
     Version v removes the rows of its previous version (phase 0) and adds its own (phase 1);
-    ``ts`` is the written_at of v and ``ord`` = (ts, path, version, phase, line, pos).
+    ``ts`` is the written_at of v and ``ord`` = (ts, path, version, phase, line, pos). Each
+    snapshot row is read once and yields its add and, when a later version exists, its
+    removal by that version; the version mapping has one row per version and is broadcast
+    when small enough.
     """
-    nxt = next_versions(versions).filter(F.col("next_version").isNotNull())
-    removes = (snapshots.join(nxt, ["path", "version"])
-               .select("path", F.col("next_version").alias("version"), F.lit(0).alias("phase"),
-                       "line", "pos", F.lit("remove").alias("op"), "host", "url",
-                       F.col("next_written_at").alias("ts")))
-    adds = snapshots.select("path", "version", F.lit(1).alias("phase"), "line", "pos",
-                            F.lit("add").alias("op"), "host", "url", F.col("written_at").alias("ts"))
-    log = removes.unionByName(adds)
+    nxt = bounded_broadcast(next_versions(versions).filter(F.col("next_version").isNotNull()), 1_000_000)
+    j = snapshots.join(nxt, ["path", "version"], "left")
+    add = F.struct(F.col("version").alias("version"), F.lit(1).alias("phase"), F.lit("add").alias("op"),
+                   F.col("written_at").alias("ts"))
+    rem = F.struct(F.col("next_version").alias("version"), F.lit(0).alias("phase"), F.lit("remove").alias("op"),
+                   F.col("next_written_at").alias("ts"))
+    both = F.when(F.col("next_version").isNull(), F.array(add)).otherwise(F.array(add, rem))
+    log = j.select("path", "line", "pos", "host", "url", F.explode(both).alias("c")).select(
+        "path", F.col("c.version").alias("version"), F.col("c.phase").alias("phase"), "line", "pos",
+        F.col("c.op").alias("op"), "host", "url", F.col("c.ts").alias("ts"))
     return log.withColumn("ord", F.struct("ts", "path", "version", "phase", "line", "pos"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from routefold.functions.urls import parse_endpoint
+from routefold.functions.urls import with_endpoint
 
 PREFIX = "/proxy/"
 
@@ -105,8 +105,8 @@ def catalog_state(kv_log: DataFrame) -> DataFrame:
 def endpoint_urls(kv_log: DataFrame) -> DataFrame:
     """modified_index, raw, valid, scheme, address, port, url, fingerprint, reason for endpoint values."""
     d = distinct_log(kv_log).filter(F.col("key").rlike(ENDPOINT_KEY) & F.col("value").isNotNull())
-    ep = parse_endpoint(F.col("value"))
-    return d.select("modified_index", F.col("value").alias("raw"), ep.alias("ep")).select(
+    d = with_endpoint(d.select("modified_index", F.col("value").alias("raw")), F.col("raw"))
+    return d.select(
         "modified_index", "raw", F.col("ep.valid").alias("valid"), F.col("ep.scheme").alias("scheme"),
         F.col("ep.address").alias("address"), F.col("ep.port").alias("port"), F.col("ep.url").alias("url"),
         F.col("ep.fingerprint").alias("fingerprint"), F.col("ep.reason").alias("reason"))
@@ -187,7 +187,7 @@ def parse_host_docs(host_docs: DataFrame) -> dict[str, DataFrame]:
     hosts = first.select("name", F.col("loc.Hostname").alias("host"))
     eps = first.select("name", F.col("loc.Hostname").alias("host"),
                        F.posexplode(F.col("loc.Upstream.Endpoints")).alias("pos", "e"))
-    eps = eps.withColumn("ep", parse_endpoint(F.col("e.Url")))
+    eps = with_endpoint(eps, F.col("e.Url"))
     routes = eps.filter("ep.valid").select("name", "host", F.col("pos").cast("int").alias("pos"),
                                            F.col("e.Id").alias("endpoint_id"), F.col("ep.url").alias("url"))
     rejects = (eps.filter(~F.col("ep.valid"))
@@ -206,7 +206,7 @@ def parse_list_store(list_store: DataFrame) -> dict[str, DataFrame]:
     hosts = fr.select("key", F.col("items")[0].alias("host"))
     items = fr.select("key", F.col("items")[0].alias("host"),
                       F.posexplode(F.slice("items", 2, 1 << 30)).alias("p", "raw"))
-    items = items.withColumn("ep", parse_endpoint(F.col("raw"))).withColumn("pos", (F.col("p") + 1).cast("int"))
+    items = with_endpoint(items, F.col("raw")).withColumn("pos", (F.col("p") + 1).cast("int"))
     routes = items.filter("ep.valid").select("key", "host", "pos", F.col("ep.url").alias("url"))
     rejects = items.filter(~F.col("ep.valid")).select("key", "host", "pos", "raw", F.col("ep.reason").alias("reason"))
     return {"routes": routes, "hosts": hosts, "rejects": rejects}

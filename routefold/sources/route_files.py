@@ -17,26 +17,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from routefold.functions.urls import parse_endpoint
+from routefold.functions.urls import with_endpoint
 
-# one token: a quoted or unquoted field followed by ',' or a line end or the end of input
-CSV_TOKEN = r'\G(?:"(?:[^"]|"")*"|(?:[^",\r\n]|\r(?!\n))*)(?:,|\r?\n|\z)'
+# RFC 4180 field: quoted (doubled quotes inside) or unquoted (no quote, comma or line end);
+# written as unrolled loops so long fields do not recurse in the regex engine
+CSV_FIELD = r'(?:"[^"]*(?:""[^"]*)*"|[^",\r\n]*(?:\r(?!\n)[^",\r\n]*)*)'
+# one record: fields separated by commas, ended by a line end or the end of input; \G makes
+# each record start where the previous one ended, so a syntax error stops the stream
+CSV_RECORD = r'\G(?:' + CSV_FIELD + r',)*' + CSV_FIELD + r'(?:\r?\n|\z)'
+CSV_FIELD_TOKEN = r'\G' + CSV_FIELD + r'(?:,|\r?\n|\z)'
 
 
 def distinct_versions(route_files: DataFrame) -> DataFrame:
-    """One row per (path, version); delivery copies of a version are identical."""
-    return route_files.dropDuplicates(["path", "version"])
+    """One row per (path, version); delivery copies of a version are identical.
+
+    Bodies are whole files, so a few rows carry a lot of text: the rows are spread by
+    (path, version) over as many tasks as the cluster has cores (a fixed-count repartition
+    that adaptive execution leaves alone), and the de-duplication reuses that partitioning.
+    """
+    n = max(route_files.sparkSession.sparkContext.defaultParallelism, 1)
+    return route_files.repartition(n, "path", "version").dropDuplicates(["path", "version"])
 
 
-def _tokens(files: DataFrame) -> DataFrame:
-    toks = F.regexp_extract_all(F.col("body"), F.lit(CSV_TOKEN), F.lit(0))
-    covered = F.aggregate(toks, F.lit(0).cast("bigint"), lambda acc, t: acc + F.length(t))
+def _records(files: DataFrame) -> DataFrame:
+    recs = F.regexp_extract_all(F.col("body"), F.lit(CSV_RECORD), F.lit(0))
+    covered = F.aggregate(recs, F.lit(0).cast("bigint"), lambda acc, t: acc + F.length(t))
     return (files
-            .withColumn("_toks", toks)
+            .withColumn("_recs", recs)
             .withColumn("readable", F.col("body").isNotNull()
                         & (F.coalesce(covered, F.lit(0)) == F.length(F.col("body")))))
 
 
+def _field_value(tok):
+    """Unquote one field token (field plus its terminator)."""
+    term = (F.when(tok.endswith("\r\n"), 2).when(tok.endswith("\n") | tok.endswith(","), 1).otherwise(0))
+    raw = tok.substr(F.lit(1), F.length(tok) - term)
+    inner = raw.substr(F.lit(2), F.length(raw) - 2)
+    unquoted = F.replace(F.replace(inner, F.lit('""'), F.lit('"')), F.lit("\r\n"), F.lit("\n"))
+    return F.when(raw.startswith('"'), unquoted).otherwise(raw)
+
+
 def parse_route_files(route_files: DataFrame) -> dict[str, DataFrame]:
     """Parse every version into ``versions``, ``fields``, ``snapshots`` and ``rejects``.
 
@@ -44,36 +64,28 @@ def parse_route_files(route_files: DataFrame) -> dict[str, DataFrame]:
     - fields: path, version, written_at, line (1-based record), pos (1-based field), host, raw
     - snapshots: path, version, written_at, line, pos, host, url (canonical; valid URLs only)
     - rejects: path, version, line, pos, host, raw, reason (bad URLs and unreadable versions)
+
+    Records and fields come from anchored regular expressions and array functions on each
+    row, so parsing needs no shuffle: a file is parsed where it is read.
     """
-    files = _tokens(distinct_versions(route_files).select("path", "version", "written_at", "body"))
+    files = _records(distinct_versions(route_files).select("path", "version", "written_at", "body"))
     versions = files.select("path", "version", "written_at", "readable")
-
-    t = (files.filter("readable")
-         .select("path", "version", "written_at", F.posexplode("_toks").alias("idx", "tok")))
-    t = (t.withColumn("eol", F.col("tok").endswith("\n"))
-         .withColumn("term_len", F.when(F.col("tok").endswith("\r\n"), 2)
-                     .when(F.col("tok").endswith("\n") | F.col("tok").endswith(","), 1).otherwise(0)))
-    per_file = Window.partitionBy("path", "version").orderBy("idx")
-    t = t.withColumn("rec", F.coalesce(
-        F.sum(F.col("eol").cast("int")).over(per_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    per_rec = Window.partitionBy("path", "version", "rec")
-    t = t.withColumn("fpos", F.col("idx") - F.min("idx").over(per_rec))
-    # blank line: the record is just a line end; a zero-length token opening a record is end of input
-    blank = (F.col("fpos") == 0) & (F.col("tok").isin("\n", "\r\n") | (F.length("tok") == 0))
-    t = t.withColumn("blank_rec", F.max(blank.cast("int")).over(per_rec) == 1).filter(~F.col("blank_rec"))
-    starts = (F.col("fpos") == 0).cast("int")
-    t = t.withColumn("line", F.sum(starts).over(per_file.rowsBetween(Window.unboundedPreceding, 0)).cast("bigint"))
-    raw = F.col("tok").substr(F.lit(1), F.length("tok") - F.col("term_len"))
-    quoted = raw.startswith('"')
-    inner = raw.substr(F.lit(2), F.length(raw) - 2)
-    value = F.when(quoted, F.replace(F.replace(inner, F.lit('""'), F.lit('"')), F.lit("\r\n"), F.lit("\n"))) \
-        .otherwise(raw)
-    t = t.withColumn("value", value)
-    t = t.withColumn("host", F.first("value").over(per_rec.orderBy("idx")))
-    fields = (t.filter(F.col("fpos") >= 1)
-              .select("path", "version", "written_at", "line",
-                      (F.col("fpos") + 1).cast("int").alias("pos"), "host", F.col("value").alias("raw")))
-    parsed = fields.withColumn("ep", parse_endpoint(F.col("raw")))
+    # blank lines are skipped; a zero-length record is the end of input
+    recs = F.filter(F.col("_recs"), lambda r: ~r.isin("", "\n", "\r\n"))
+    lines = (files.filter("readable")
+             .select("path", "version", "written_at", F.posexplode(recs).alias("rec_idx", "rec")))
+    toks = F.regexp_extract_all(F.col("rec"), F.lit(CSV_FIELD_TOKEN), F.lit(0))
+    # the scan ends with a zero-length token at the end of the record; it is a real (empty)
+    # last field only when the record ends with a separator
+    toks = F.when(F.col("rec").endswith(","), toks).otherwise(F.filter(toks, lambda t: F.length(t) > 0))
+    lines = lines.select("path", "version", "written_at", (F.col("rec_idx") + 1).cast("bigint").alias("line"),
+                         F.transform(toks, _field_value).alias("vals"))
+    lines = lines.filter(F.size("vals") > 1)
+    fields = lines.select("path", "version", "written_at", "line", F.col("vals")[0].alias("host"),
+                          F.posexplode(F.slice("vals", 2, 1 << 30)).alias("p", "raw"))
+    fields = fields.select("path", "version", "written_at", "line", (F.col("p") + 2).cast("int").alias("pos"),
+                           "host", "raw")
+    parsed = with_endpoint(fields, F.col("raw"))
     snapshots = (parsed.filter("ep.valid")
                  .select("path", "version", "written_at", "line", "pos", "host", F.col("ep.url").alias("url")))
     bad_urls = (parsed.filter(~F.col("ep.valid"))

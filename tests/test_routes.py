@@ -109,3 +109,73 @@ def test_route_file_versions(spark):
                          (3, 0, "remove", "a", "http://y:2")]
     lists = {r.host: r.endpoints for r in folds.host_lists(ch.filter("path = 'f'")).collect()}
     assert lists == {"a": [], "c": []}
+
+
+def _go_like_csv(body):
+    """A character-level RFC 4180 reader used as the brute-force model (None on syntax error)."""
+    if body is None:
+        return None
+    text = body.replace("\r\n", "\n")
+    records, i, n = [], 0, len(text)
+    while i < n:
+        if text[i] == "\n":          # blank line
+            i += 1
+            continue
+        fields = []
+        while True:
+            if i < n and text[i] == '"':
+                i += 1
+                buf = []
+                while True:
+                    if i >= n:
+                        return None
+                    if text[i] == '"':
+                        if i + 1 < n and text[i + 1] == '"':
+                            buf.append('"')
+                            i += 2
+                            continue
+                        i += 1
+                        break
+                    buf.append(text[i])
+                    i += 1
+                fields.append("".join(buf))
+                if i < n and text[i] not in ",\n":
+                    return None
+            else:
+                j = i
+                while j < n and text[j] not in ",\n":
+                    if text[j] == '"':
+                        return None
+                    j += 1
+                fields.append(text[i:j])
+                i = j
+            if i < n and text[i] == ",":
+                i += 1
+                continue
+            i += 1   # line end or end of input
+            break
+        records.append(fields)
+    return records
+
+
+def test_csv_parsing_matches_brute_force(spark, sf001):
+    import pandas as pd
+    import os
+    rf = pd.read_parquet(os.path.join(sf001, "route_files.parquet")).drop_duplicates(["path", "version"])
+    # made-up odd bodies for the test
+    extra = ["a,http://x:1,\n", 'a,"http://x:1\nb",http://y:2\r\nc', "h,\r,x\n\n\nq", "", "\n\n", '"a""b",c']
+    rows = [(r.path, int(r.version), r.written_at.to_pydatetime(), r.body) for r in rf.itertuples()]
+    rows += [(f"/x/{i}", 1, rows[0][2], b) for i, b in enumerate(extra)]
+    df = spark.createDataFrame(rows, "path string, version long, written_at timestamp, body string")
+    p = parse_route_files(df)
+    got = sorted((r.path, r.version, r.line, r.pos, r.host, r.raw) for r in p["fields"].collect())
+    readable = {(r.path, r.version): r.readable for r in p["versions"].collect()}
+    exp, exp_readable = [], {}
+    for path, version, _, body in rows:
+        recs = _go_like_csv(body)
+        exp_readable[(path, version)] = recs is not None
+        for li, rec in enumerate(recs or [], start=1):
+            for pos, raw in enumerate(rec[1:], start=2):
+                exp.append((path, version, li, pos, rec[0], raw))
+    assert readable == exp_readable
+    assert got == sorted(exp)

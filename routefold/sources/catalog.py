@@ -94,7 +94,12 @@ def current_keys(kv_log: DataFrame) -> DataFrame:
 
 def catalog_state(kv_log: DataFrame) -> DataFrame:
     """kind, name, modified_index, value: present hosts, locations, upstreams, endpoints, middlewares."""
-    cur = current_keys(kv_log).filter(~F.col("action").isin("delete", "expire"))
+    return state_from_current(current_keys(kv_log))
+
+
+def state_from_current(current: DataFrame) -> DataFrame:
+    """Typed present keys from the latest row per key (name, modified_index, action, value)."""
+    cur = current.filter(~F.col("action").isin("delete", "expire"))
     kind = None
     for k, shape in STATE_SHAPES:
         kind = F.when(F.col("name").rlike(shape), F.lit(k)) if kind is None else kind.when(F.col("name").rlike(shape), F.lit(k))

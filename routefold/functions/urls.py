@@ -29,7 +29,7 @@ def parse_endpoint(url: Column) -> Column:
     """
     parts = F.split(F.regexp_replace(url, URL_PARTS, f"$1{SEP}$2{SEP}$3{SEP}$4"), SEP)
     shaped = (F.size(parts) == 4) & ~url.contains(SEP)
-    scheme, address, colon, port_text = parts[0], parts[1], parts[2], parts[3]
+    scheme, address, colon, port_text = F.get(parts, 0), F.get(parts, 1), F.get(parts, 2), F.get(parts, 3)
     digits = port_text.rlike(r"^[0-9]+\z")
     port_num = F.when(digits, port_text.try_cast("decimal(38,0)"))
     port_ok = digits & port_num.isNotNull() & (port_num <= F.lit(MAX_PORT))
@@ -79,22 +79,22 @@ def with_endpoint(df: DataFrame, url: Column, out: str = "ep") -> DataFrame:
     d = df.withColumn("_ep_url", url).withColumn("_ep_parts", parts)
     p = F.col("_ep_parts")
     shaped = (F.size(p) == 4) & ~F.col("_ep_url").contains(SEP)
-    port_text = p[3]
+    port_text = F.get(p, 3)
     digits = port_text.rlike(r"^[0-9]+\z")
     d = d.withColumn("_ep_port", F.when(shaped & digits, port_text.try_cast("decimal(38,0)")))
     port_ok = F.col("_ep_port").isNotNull() & (F.col("_ep_port") <= F.lit(MAX_PORT))
     reason = (F.when(F.col("_ep_url").isNull(), F.lit("null_url"))
               .when(~shaped, F.lit("not_a_url"))
-              .when(p[2] != ":", F.lit("missing_port"))
-              .when(p[1].rlike(r"[\[\] ]"), F.lit("bad_address"))
+              .when(F.get(p, 2) != ":", F.lit("missing_port"))
+              .when(F.get(p, 1).rlike(r"[\[\] ]"), F.lit("bad_address"))
               .when(~port_ok, F.lit("bad_port")))
     d = d.withColumn("_ep_reason", reason)
     valid = F.col("_ep_reason").isNull()
-    d = d.withColumn("_ep_canon", F.when(valid, F.concat(F.lower(p[0]), F.lit("://"), p[1], F.lit(":"),
+    d = d.withColumn("_ep_canon", F.when(valid, F.concat(F.lower(F.get(p, 0)), F.lit("://"), F.get(p, 1), F.lit(":"),
                                                          F.col("_ep_port").cast("bigint").cast("string"))))
     d = d.withColumn(out, F.struct(
         valid.alias("valid"), F.col("_ep_reason").alias("reason"),
-        F.when(valid, F.lower(p[0])).alias("scheme"), F.when(valid, p[1]).alias("address"),
+        F.when(valid, F.lower(F.get(p, 0))).alias("scheme"), F.when(valid, F.get(p, 1)).alias("address"),
         F.when(valid, F.col("_ep_port").cast("bigint")).alias("port"), F.col("_ep_canon").alias("url"),
         F.crc32(F.col("_ep_canon")).cast("string").alias("fingerprint")))
     return d.drop("_ep_url", "_ep_parts", "_ep_port", "_ep_reason", "_ep_canon")

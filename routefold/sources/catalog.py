@@ -139,18 +139,18 @@ def audit_catalog(kv_log: DataFrame) -> DataFrame:
     """kind, subject: catalog faults found with semi and anti joins on the current state."""
     st = catalog_state(kv_log)
     parts = F.split(F.col("name"), "/")
-    hosts = st.filter(F.col("kind") == "host").select(parts[1].alias("host"))
-    ups = st.filter(F.col("kind") == "upstream").select(parts[1].alias("upstream"))
+    hosts = st.filter(F.col("kind") == "host").select(F.get(parts, 1).alias("host"))
+    ups = st.filter(F.col("kind") == "upstream").select(F.get(parts, 1).alias("upstream"))
     locs = st.filter(F.col("kind") == "location").select(
-        parts[1].alias("host"), parts[3].alias("location"),
+        F.get(parts, 1).alias("host"), F.get(parts, 3).alias("location"),
         F.get_json_object("value", "$.Upstream").alias("json_upstream"))
     loc_up_keys = (current_keys(kv_log).filter(~F.col("action").isin("delete", "expire")
                                                & F.col("name").rlike(r"^hosts/[^/]+/locations/[^/]+/upstream\z"))
-                   .select(F.split("name", "/")[1].alias("host"), F.split("name", "/")[3].alias("location"),
+                   .select(F.get(F.split("name", "/"), 1).alias("host"), F.get(F.split("name", "/"), 3).alias("location"),
                            F.col("value").alias("key_upstream")))
     locs = (locs.join(loc_up_keys, ["host", "location"], "left")
             .withColumn("upstream", F.coalesce("key_upstream", "json_upstream")))
-    eps = st.filter(F.col("kind") == "endpoint").select(parts[1].alias("upstream"), parts[3].alias("endpoint"),
+    eps = st.filter(F.col("kind") == "endpoint").select(F.get(parts, 1).alias("upstream"), F.get(parts, 3).alias("endpoint"),
                                                          F.col("value").alias("url"))
     subject_loc = F.concat_ws("/", "host", "location")
     f1 = locs.join(hosts, "host", "left_anti").select(F.lit("location_without_host").alias("kind"),
@@ -188,7 +188,7 @@ def parse_host_docs(host_docs: DataFrame) -> dict[str, DataFrame]:
     bad_doc = d.filter(F.col("doc").isNull() | F.col("doc._corrupt").isNotNull())
     ok = d.filter(F.col("doc").isNotNull() & F.col("doc._corrupt").isNull()
                   & (F.coalesce(F.size("doc.Locations"), F.lit(0)) > 0))
-    first = ok.select("name", F.col("doc.Locations")[0].alias("loc"))
+    first = ok.select("name", F.get(F.col("doc.Locations"), 0).alias("loc"))
     hosts = first.select("name", F.col("loc.Hostname").alias("host"))
     eps = first.select("name", F.col("loc.Hostname").alias("host"),
                        F.posexplode(F.col("loc.Upstream.Endpoints")).alias("pos", "e"))
@@ -208,8 +208,8 @@ def parse_host_docs(host_docs: DataFrame) -> dict[str, DataFrame]:
 def parse_list_store(list_store: DataFrame) -> dict[str, DataFrame]:
     """Read the list layout back: ``routes`` (key, host, pos, url), ``hosts`` and ``rejects``."""
     fr = list_store.filter(F.col("key").startswith("frontend:") & (F.size("items") > 0))
-    hosts = fr.select("key", F.col("items")[0].alias("host"))
-    items = fr.select("key", F.col("items")[0].alias("host"),
+    hosts = fr.select("key", F.get(F.col("items"), 0).alias("host"))
+    items = fr.select("key", F.get(F.col("items"), 0).alias("host"),
                       F.posexplode(F.slice("items", 2, 1 << 30)).alias("p", "raw"))
     items = with_endpoint(items, F.col("raw")).withColumn("pos", (F.col("p") + 1).cast("int"))
     routes = items.filter("ep.valid").select("key", "host", "pos", F.col("ep.url").alias("url"))

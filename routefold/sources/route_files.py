@@ -81,7 +81,7 @@ def parse_route_files(route_files: DataFrame) -> dict[str, DataFrame]:
     lines = lines.select("path", "version", "written_at", (F.col("rec_idx") + 1).cast("bigint").alias("line"),
                          F.transform(toks, _field_value).alias("vals"))
     lines = lines.filter(F.size("vals") > 1)
-    fields = lines.select("path", "version", "written_at", "line", F.col("vals")[0].alias("host"),
+    fields = lines.select("path", "version", "written_at", "line", F.get(F.col("vals"), 0).alias("host"),
                           F.posexplode(F.slice("vals", 2, 1 << 30)).alias("p", "raw"))
     fields = fields.select("path", "version", "written_at", "line", (F.col("p") + 2).cast("int").alias("pos"),
                            "host", "raw")

@@ -15,55 +15,66 @@ RATIO_THRESHOLD, RATIO_SENTINEL = 1.5, 0.0
 LATENCY_THRESHOLD, LATENCY_SENTINEL = 2.0, 0.0
 
 
+def _median(sorted_arr: Column) -> Column:
+    """Middle element of a sorted array of odd length."""
+    return F.element_at(sorted_arr, (F.size(sorted_arr) / 2).cast("int") + 1)
+
+
+def mad_test(value: Column, group: str, threshold: float, sentinel: float) -> Column:
+    """True when ``value`` exceeds (median + MAD) * threshold among the non-null values of ``group``.
+
+    An even-sized group gets one extra ``sentinel`` value before both medians. The group's
+    values are gathered with a window (a group is the endpoints of one upstream, so it is
+    small) and the medians are read from sorted arrays, so no row is added or joined.
+    """
+    arr = F.collect_list(value.cast("double")).over(Window.partitionBy(group))
+    padded = F.when(F.size(arr) % 2 == 0, F.concat(arr, F.array(F.lit(float(sentinel))))).otherwise(arr)
+    med = _median(F.array_sort(padded))
+    mad = _median(F.array_sort(F.transform(padded, lambda x: F.abs(x - med))))
+    return value.cast("double") > (med + mad) * F.lit(float(threshold))
+
+
 def outliers(df: DataFrame, group: str, value: str, threshold: float, sentinel: float,
              out: str = "bad") -> DataFrame:
-    """Flag rows whose ``value`` exceeds (median + MAD) * threshold within ``group``.
+    """Flag rows whose ``value`` exceeds (median + MAD) * threshold within ``group``."""
+    return df.withColumn(out, mad_test(F.col(value), group, threshold, sentinel))
 
-    An even-sized group gets one extra ``sentinel`` value before both medians.
-    """
-    wg = Window.partitionBy(group)
-    d = df.withColumn("_real", F.lit(True)).withColumn("_cnt", F.count("*").over(wg))
-    sentinels = (d.filter(F.col("_cnt") % 2 == 0).select(group).distinct()
-                 .withColumn(value, F.lit(sentinel).cast("double")).withColumn("_real", F.lit(False)))
-    cols = [c for c in df.columns if c not in (group, value)]
-    for c in cols:
-        sentinels = sentinels.withColumn(c, F.lit(None).cast(df.schema[c].dataType))
-    u = d.drop("_cnt").unionByName(sentinels.select(*df.columns, "_real"))
-    u = u.withColumn("_v", F.col(value).cast("double"))
-    u = u.withColumn("_med", F.median("_v").over(wg))
-    u = u.withColumn("_mad", F.median(F.abs(F.col("_v") - F.col("_med"))).over(wg))
-    u = u.withColumn(out, F.col("_v") > (F.col("_med") + F.col("_mad")) * F.lit(threshold))
-    return u.filter("_real").drop("_real", "_v", "_med", "_mad")
+
+def latency_ratio(latency: Column, group: str, precision_us: int = 1000) -> Column:
+    """(v div p + 1) / (max div p + 1), the group maximum taken over its non-null latencies."""
+    p = F.lit(precision_us)
+    top = F.max(latency).over(Window.partitionBy(group))
+    return (F.floor(latency / p) + 1).cast("double") / (F.floor(top / p) + 1).cast("double")
 
 
 def latency_outliers(df: DataFrame, group: str, latency: str, precision_us: int = 1000,
                      out: str = "bad") -> DataFrame:
     """Quantise latencies to ``precision_us``, scale by the group maximum, then test with t = 2."""
-    wg = Window.partitionBy(group)
-    p = F.lit(precision_us)
-    q = df.withColumn("_ratio", (F.floor(F.col(latency) / p) + 1).cast("double")
-                      / (F.floor(F.max(latency).over(wg) / p) + 1).cast("double"))
-    r = outliers(q, group, "_ratio", LATENCY_THRESHOLD, LATENCY_SENTINEL, out)
-    return r.drop("_ratio")
+    r = df.withColumn("_ratio", latency_ratio(F.col(latency), group, precision_us))
+    return r.withColumn(out, mad_test(F.col("_ratio"), group, LATENCY_THRESHOLD, LATENCY_SENTINEL)).drop("_ratio")
 
 
 def verdicts(report: DataFrame) -> DataFrame:
     """upstream_id, endpoint_id, codes: 1 median latency, 2 network errors, 3 app errors.
 
     ``report`` has upstream_id, endpoint_id, p50_us, net_error_ratio and app_error_ratio.
-    A group in which any endpoint lacks a median latency is left unmarked.
+    A group in which any endpoint lacks a median latency is left unmarked. All three tests
+    share one partitioning by upstream.
     """
-    base = report.select("upstream_id", "endpoint_id", "p50_us", "net_error_ratio", "app_error_ratio")
-    lat = latency_outliers(base.filter(F.col("p50_us").isNotNull()), "upstream_id", "p50_us", out="c1")
-    lat = outliers(lat, "upstream_id", "net_error_ratio", RATIO_THRESHOLD, RATIO_SENTINEL, "c2")
-    lat = outliers(lat, "upstream_id", "app_error_ratio", RATIO_THRESHOLD, RATIO_SENTINEL, "c3")
-    missing = (base.groupBy("upstream_id").agg(F.count_if(F.col("p50_us").isNull()).alias("_miss")))
-    flagged = lat.join(missing, "upstream_id", "left").withColumn(
-        "codes", F.when(F.col("_miss") > 0, F.array().cast("array<int>")).otherwise(F.array_compact(F.array(
-            F.when(F.col("c1"), F.lit(1)), F.when(F.col("c2"), F.lit(2)), F.when(F.col("c3"), F.lit(3))))))
-    unmarked = base.filter(F.col("p50_us").isNull()).select(
-        "upstream_id", "endpoint_id", F.array().cast("array<int>").alias("codes"))
-    return flagged.select("upstream_id", "endpoint_id", "codes").unionByName(unmarked)
+    return with_verdicts(report).select("upstream_id", "endpoint_id", "codes")
+
+
+def with_verdicts(report: DataFrame) -> DataFrame:
+    """``report`` with a ``codes`` column added (see :func:`verdicts`)."""
+    g = "upstream_id"
+    d = report.withColumn("_ratio", latency_ratio(F.col("p50_us"), g))
+    c1 = mad_test(F.col("_ratio"), g, LATENCY_THRESHOLD, LATENCY_SENTINEL)
+    c2 = mad_test(F.col("net_error_ratio"), g, RATIO_THRESHOLD, RATIO_SENTINEL)
+    c3 = mad_test(F.col("app_error_ratio"), g, RATIO_THRESHOLD, RATIO_SENTINEL)
+    missing = F.count_if(F.col("p50_us").isNull()).over(Window.partitionBy(g)) > 0
+    codes = F.when(missing, F.array().cast("array<int>")).otherwise(F.array_compact(F.array(
+        F.when(c1, F.lit(1)), F.when(c2, F.lit(2)), F.when(c3, F.lit(3)))))
+    return d.withColumn("codes", codes).drop("_ratio")
 
 
 def worst_first(df: DataFrame, id_col: str, limit: int) -> DataFrame:

@@ -82,14 +82,13 @@ def histogram_cdf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _report(a: DataFrame) -> DataFrame:
-    stats = traffic.traffic_stats(a, ["endpoint_id"]).select(F.col("id").alias("endpoint_id"), "total",
-                                                              "net_error_ratio", "app_error_ratio")
-    ups = a.filter(F.col("endpoint_id").isNotNull()).groupBy("endpoint_id").agg(F.max("upstream_id").alias("upstream_id"))
+    e = a.filter(F.col("endpoint_id").isNotNull())
+    stats = traffic.with_ratios(e.groupBy("endpoint_id").agg(*traffic.counters(), F.max("upstream_id").alias("upstream_id")))
     hist, _ = histograms.histogram(a.filter(F.col("endpoint_id").isNotNull()), ["endpoint_id"], F.col("latency_us"))
     q = (histograms.quantiles(hist, ["endpoint_id"], [50.0, 95.0, 99.0])
          .groupBy("endpoint_id").agg(*[F.max(F.when(F.col("q") == v, F.col("value_us"))).alias(f"p{int(v)}_us")
                                        for v in (50.0, 95.0, 99.0)]))
-    return (stats.join(ups, "endpoint_id", "left").join(q, "endpoint_id", "left")
+    return (stats.join(q, "endpoint_id", "left")
             .select("endpoint_id", "upstream_id", "total", "net_error_ratio", "app_error_ratio",
                     "p50_us", "p95_us", "p99_us"))
 
@@ -122,8 +121,7 @@ def endpoint_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_endpoints(spark: SparkSession, data_dir: str, upstream: str = TOP_UPSTREAM, limit: int = 5) -> DataFrame:
     """rank, endpoint_id, total, ratios, p50_us, codes: worst endpoints of one upstream first."""
     r = endpoint_traffic_report(spark, data_dir).filter(F.col("upstream_id") == upstream)
-    v = health.verdicts(r).select("endpoint_id", "codes")
-    ranked = health.worst_first(r.join(v, "endpoint_id", "left"), "endpoint_id", limit)
+    ranked = health.worst_first(health.with_verdicts(r), "endpoint_id", limit)
     return ranked.select("rank", "endpoint_id", "total", "net_error_ratio", "app_error_ratio", "p50_us", "codes")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from routefold.operators import folds, layouts, lifecycle, merge, snapshots
 from routefold.operators.ordered import global_row_number
+from routefold.streaming.common import materialize
 from routefold.sources import container_feed as feed
 from routefold.sources.route_files import parse_route_files
 from routefold.sources.tables import read_table
@@ -46,11 +47,17 @@ def classify_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.classify_lifecycle(ingest_container_feed(spark, data_dir))
 
 
-def container_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The container change log with its order column ``ord`` = (seq, pos)."""
+def container_changes(spark: SparkSession, data_dir: str, written: bool = False) -> DataFrame:
+    """The container change log with its order column ``ord`` = (seq, pos).
+
+    With ``written``, the log is first written below the checkpoint root and read back, for
+    jobs that read it more than once (a fold aggregates it and joins it back).
+    """
     clean = ingest_container_feed(spark, data_dir)
     ins = read_table(spark, data_dir, "inspections")
     ch = lifecycle.lifecycle_changes(clean, ins)
+    if written:
+        ch = materialize(ch, "container-changes")
     return ch.withColumn("ord", F.struct("seq", "pos"))
 
 
@@ -132,7 +139,7 @@ def seed_routes_from_listing(spark: SparkSession, data_dir: str, at: dt.datetime
 
 def route_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """host, url, valid_from, valid_to, opened_seq: validity intervals of container routes."""
-    ch = container_changes(spark, data_dir)
+    ch = container_changes(spark, data_dir, written=True)
     h = folds.route_history(ch.withColumnRenamed("event_time", "ts"),
                             F.floor(F.col("seq") / F.lit(SEQ_BUCKET)))
     return h.select("host", "url", "valid_from", "valid_to", F.col("opened_ord.seq").alias("opened_seq"))
@@ -192,9 +199,11 @@ def run_route_file_snapshots(spark: SparkSession, data_dir: str, out_dir: str) -
     f["versions"].write.mode("overwrite").parquet(f"{out_dir}/route_versions")
 
 
-def file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_changes(spark: SparkSession, data_dir: str, written: bool = False) -> DataFrame:
+    """The file watcher's change log (see :func:`snapshots.snapshot_changes`), optionally written once."""
     f = _files(spark, data_dir)
-    return snapshots.snapshot_changes(f["versions"], f["snapshots"])
+    ch = snapshots.snapshot_changes(f["versions"], f["snapshots"])
+    return materialize(ch, "file-changes") if written else ch
 
 
 def route_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,7 +213,7 @@ def route_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_file_routes_now(spark: SparkSession, data_dir: str) -> DataFrame:
     """host, url, copies, last_path: the bag fold of the file change log."""
-    r = folds.bag_fold(file_changes(spark, data_dir), carry=("path",))
+    r = folds.bag_fold(file_changes(spark, data_dir, written=True), carry=("path",))
     return r.select("host", "url", "copies", F.col("path").alias("last_path"))
 
 
@@ -222,9 +231,10 @@ def route_file_reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- merged
 
-def merged_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merge.merge_changes(merge.container_log(container_changes(spark, data_dir)),
-                               merge.file_log(file_changes(spark, data_dir)))
+def merged_log(spark: SparkSession, data_dir: str, written: bool = False) -> DataFrame:
+    m = merge.merge_changes(merge.container_log(container_changes(spark, data_dir)),
+                            merge.file_log(file_changes(spark, data_dir)))
+    return materialize(m, "merged-changes") if written else m
 
 
 def merge_change_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,13 +250,13 @@ def merge_change_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merged_routes_now(spark: SparkSession, data_dir: str) -> DataFrame:
     """host, url, copies, source: the bag fold of the merged log."""
-    r = folds.bag_fold(merged_log(spark, data_dir), carry=("source",))
+    r = folds.bag_fold(merged_log(spark, data_dir, written=True), carry=("source",))
     return r.select("host", "url", "copies", "source")
 
 
 def status_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """host, report: the status report of the merged routes, drained hosts with []."""
-    return layouts.status_report(folds.host_lists(merged_log(spark, data_dir)))
+    return layouts.status_report(folds.host_lists(merged_log(spark, data_dir, written=True)))
 
 
 def run_merged_routes_now(spark: SparkSession, data_dir: str, out_dir: str) -> None:
@@ -286,7 +296,8 @@ def refresh_log(spark: SparkSession, data_dir: str, restart: dt.datetime = RESTA
 
 def full_refresh_routes(spark: SparkSession, data_dir: str, restart: dt.datetime = RESTART_AT) -> DataFrame:
     """host, url, copies: routes rebuilt from scratch at a restart, then brought up to date."""
-    return folds.bag_fold(refresh_log(spark, data_dir, restart)).select("host", "url", "copies")
+    log = materialize(refresh_log(spark, data_dir, restart), "refresh-log")
+    return folds.bag_fold(log).select("host", "url", "copies")
 
 
 def run_full_refresh_routes(spark: SparkSession, data_dir: str, out_dir: str,

@@ -132,3 +132,36 @@ def cdf(hist: DataFrame, keys: Sequence[str]) -> DataFrame:
         *keys, F.lit(100.0).alias("tick"), F.col("_cum").alias("count"),
         (F.col("lo") + F.col("width") - 1).alias("value_us"))
     return rows.unionByName(final)
+
+
+def stats_with_quantiles(df: DataFrame, keys: Sequence[str], value: Column, qs: Sequence[float],
+                         extra: dict | None = None, spec: HdrSpec = LATENCY_SPEC,
+                         names: Sequence[str] | None = None) -> DataFrame:
+    """keys, extra aggregates and one column per quantile, in a single pass over ``df``.
+
+    The rows are grouped once by (keys, bin) -- out-of-range values fall in a null bin that
+    counts towards the extras but not the histogram -- and each key's bins are then ranked
+    with a running count over the same partitioning, so the input is scanned and shuffled
+    once. ``extra`` maps an output name to (first-level aggregate, merge function), for
+    example ``{"total": (F.count("*"), F.sum)}``. Quantile columns are named ``names`` (default
+    ``p<q>``) and follow :func:`quantiles`.
+    """
+    keys = list(keys)
+    extra = extra or {}
+    names = list(names) if names else [f"p{str(q).rstrip('0').rstrip('.').replace('.', '_')}" for q in qs]
+    v = value
+    b = df.groupBy(*keys, F.when(in_range(v, spec), bin_lo(v, spec)).alias("lo")).agg(
+        F.count("*").alias("_n"), *[expr.alias(name) for name, (expr, _) in extra.items()])
+    hn = F.when(F.col("lo").isNotNull(), F.col("_n")).otherwise(F.lit(0))
+    b = (b.withColumn("_hn", hn)
+         .withColumn("_N", F.sum("_hn").over(Window.partitionBy(*keys)))
+         .withColumn("_cum", F.sum("_hn").over(Window.partitionBy(*keys).orderBy(F.col("lo").asc_nulls_last())
+                                               .rowsBetween(Window.unboundedPreceding, 0))))
+    hi = F.col("lo") + bin_width(F.col("lo"), spec) - 1
+    aggs = [merge(F.col(name)).alias(name) for name, (_, merge) in extra.items()]
+    for q, name in zip(qs, names):
+        rank = F.floor(F.least(F.lit(float(q)), F.lit(100.0)) / 100.0 * F.col("_N") + 0.5)
+        hit = F.min(F.when(F.col("lo").isNotNull() & (F.col("_cum") >= rank), hi))
+        aggs.append(F.when(F.max(rank) <= 0, F.when(F.max("_N") > 0, F.lit(0).cast("bigint"))).otherwise(hit)
+                    .alias(name))
+    return b.groupBy(*keys).agg(*aggs)

@@ -43,15 +43,13 @@ def traffic_stats(attempts: DataFrame, grains: Sequence[str] = GRAINS, period_se
     and then rolled up to each grain, so the log is scanned and shuffled once.
     """
     grains = list(grains)
+    names = ["total", "net_errors", "n500", "n2xx"]
     base = attempts.groupBy(*grains).agg(*counters())
-    parts = []
-    for g in grains:
-        parts.append(base.filter(F.col(g).isNotNull()).groupBy(F.col(g).alias("id"))
-                     .agg(*[F.sum(c).alias(c) for c in ("total", "net_errors", "n500", "n2xx")])
-                     .withColumn("grain", F.lit(g)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    # one row per (grain, id) of each triple; the explode keeps the log to one scan and one shuffle
+    fan = F.explode(F.array(*[F.struct(F.lit(g).alias("grain"), F.col(g).alias("id")) for g in grains]))
+    out = (base.select(fan.alias("k"), *names).filter(F.col("k.id").isNotNull())
+           .groupBy(F.col("k.grain").alias("grain"), F.col("k.id").alias("id"))
+           .agg(*[F.sum(c).alias(c) for c in names]))
     out = with_ratios(out).withColumn("rps", F.col("total") / F.lit(float(period_seconds)))
     return out.select("grain", "id", "total", "net_errors", "n500", "n2xx", "net_error_ratio",
                       "app_error_ratio", "rps")

@@ -16,25 +16,25 @@ HOURLY_MERGE_SPEC = HdrSpec(1, 60_000_000, 1)
 TOP_UPSTREAM = "up-checkout-000"
 
 
-def _attempts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_attempts(spark, data_dir)
+def _attempts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return load_attempts(spark, data_dir, list(columns) or None)
 
 
 def traffic_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traffic.traffic_stats(_attempts(spark, data_dir))
+    return traffic.traffic_stats(_attempts(spark, data_dir, "endpoint_id", "location_id", "upstream_id", "status", "net_error"))
 
 
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traffic.status_counts(_attempts(spark, data_dir), ["endpoint_id"])
+    return traffic.status_counts(_attempts(spark, data_dir, "endpoint_id", "status"), ["endpoint_id"])
 
 
 def status_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    a = _attempts(spark, data_dir).filter(F.col("upstream_id").isNotNull())
+    a = _attempts(spark, data_dir, "upstream_id", "status").filter(F.col("upstream_id").isNotNull())
     return traffic.status_ratio(a, ["upstream_id"], (500, 600), (200, 300))
 
 
 def _latency_hist(spark: SparkSession, data_dir: str, keys=("endpoint_id",)):
-    return histograms.histogram(_attempts(spark, data_dir), list(keys), F.col("latency_us"), LATENCY_SPEC)
+    return histograms.histogram(_attempts(spark, data_dir, *keys, "latency_us"), list(keys), F.col("latency_us"), LATENCY_SPEC)
 
 
 def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,12 +48,12 @@ def run_latency_histogram(spark: SparkSession, data_dir: str, out_dir: str) -> N
 
 
 def corrected_latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return histograms.corrected_histogram(_attempts(spark, data_dir), ["endpoint_id"], F.col("latency_us"),
+    return histograms.corrected_histogram(_attempts(spark, data_dir, "endpoint_id", "latency_us"), ["endpoint_id"], F.col("latency_us"),
                                           CORRECTION_INTERVAL_US, LATENCY_SPEC)[0]
 
 
 def _hourly_merge(spark: SparkSession, data_dir: str):
-    a = _attempts(spark, data_dir).filter(F.col("upstream_id").isNotNull()) \
+    a = _attempts(spark, data_dir, "upstream_id", "endpoint_id", "ts", "latency_us").filter(F.col("upstream_id").isNotNull()) \
         .withColumn("hour", traffic.utc_floor(F.col("ts"), 3600))
     hourly, _ = histograms.histogram(a, ["upstream_id", "endpoint_id", "hour"], F.col("latency_us"), LATENCY_SPEC)
     return histograms.merge_histograms(hourly, ["upstream_id"], HOURLY_MERGE_SPEC)
@@ -81,21 +81,25 @@ def histogram_cdf(spark: SparkSession, data_dir: str) -> DataFrame:
     return histograms.cdf(latency_histogram(spark, data_dir), ["endpoint_id"])
 
 
+def _counter_extras() -> dict:
+    s = F.col("status")
+    return {"total": (F.count("*"), F.sum), "net_errors": (F.count_if(F.col("net_error")), F.sum),
+            "n500": (F.count_if(s == 500), F.sum), "n2xx": (F.count_if((s >= 200) & (s < 300)), F.sum)}
+
+
 def _report(a: DataFrame) -> DataFrame:
+    """Per-endpoint counts, ratios and latency quantiles from one grouping of the log."""
     e = a.filter(F.col("endpoint_id").isNotNull())
-    stats = traffic.with_ratios(e.groupBy("endpoint_id").agg(*traffic.counters(), F.max("upstream_id").alias("upstream_id")))
-    hist, _ = histograms.histogram(a.filter(F.col("endpoint_id").isNotNull()), ["endpoint_id"], F.col("latency_us"))
-    q = (histograms.quantiles(hist, ["endpoint_id"], [50.0, 95.0, 99.0])
-         .groupBy("endpoint_id").agg(*[F.max(F.when(F.col("q") == v, F.col("value_us"))).alias(f"p{int(v)}_us")
-                                       for v in (50.0, 95.0, 99.0)]))
-    return (stats.join(q, "endpoint_id", "left")
-            .select("endpoint_id", "upstream_id", "total", "net_error_ratio", "app_error_ratio",
-                    "p50_us", "p95_us", "p99_us"))
+    extra = {**_counter_extras(), "upstream_id": (F.max("upstream_id"), F.max)}
+    r = histograms.stats_with_quantiles(e, ["endpoint_id"], F.col("latency_us"), [50.0, 95.0, 99.0], extra,
+                                        names=["p50_us", "p95_us", "p99_us"])
+    return traffic.with_ratios(r).select("endpoint_id", "upstream_id", "total", "net_error_ratio", "app_error_ratio",
+                                         "p50_us", "p95_us", "p99_us")
 
 
 def endpoint_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """endpoint_id, upstream_id, total, ratios and p50/p95/p99 latency: one row per endpoint."""
-    return _report(_attempts(spark, data_dir))
+    return _report(_attempts(spark, data_dir, "endpoint_id", "upstream_id", "status", "net_error", "latency_us"))
 
 
 def run_endpoint_traffic_report(spark: SparkSession, data_dir: str, out_dir: str) -> None:
@@ -126,12 +130,10 @@ def top_endpoints(spark: SparkSession, data_dir: str, upstream: str = TOP_UPSTRE
 
 
 def top_locations(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    a = _attempts(spark, data_dir).filter(F.col("location_id").isNotNull())
-    stats = traffic.traffic_stats(a, ["location_id"]).select(F.col("id").alias("location_id"), "total",
-                                                              "net_error_ratio", "app_error_ratio")
-    hist, _ = histograms.histogram(a, ["location_id"], F.col("latency_us"))
-    p50 = histograms.quantiles(hist, ["location_id"], [50.0], "p50_us").drop("q")
-    ranked = health.worst_first(stats.join(p50, "location_id", "left"), "location_id", limit)
+    a = _attempts(spark, data_dir, "location_id", "status", "net_error", "latency_us").filter(F.col("location_id").isNotNull())
+    r = histograms.stats_with_quantiles(a, ["location_id"], F.col("latency_us"), [50.0], _counter_extras(),
+                                        names=["p50_us"])
+    ranked = health.worst_first(traffic.with_ratios(r), "location_id", limit)
     return ranked.select("rank", "location_id", "total", "net_error_ratio", "app_error_ratio", "p50_us")
 
 
@@ -145,12 +147,12 @@ def minute_windows(a: DataFrame) -> DataFrame:
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = minute_windows(_attempts(spark, data_dir))
+    w = minute_windows(_attempts(spark, data_dir, "endpoint_id", "ts", "status"))
     return health.alert_episodes(w, "endpoint_id", F.col("share") > 0.5, 60)
 
 
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    a = _attempts(spark, data_dir).filter(F.col("upstream_id").isNotNull()).withColumn("day", traffic.utc_day(F.col("ts")))
+    a = _attempts(spark, data_dir, "upstream_id", "ts", "latency_us").filter(F.col("upstream_id").isNotNull()).withColumn("day", traffic.utc_day(F.col("ts")))
     return traffic.approx_quantiles(a, ["upstream_id", "day"], F.col("latency_us"), [0.5, 0.9, 0.99])
 
 
@@ -160,38 +162,37 @@ def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def busiest_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traffic.busiest_clients(_attempts(spark, data_dir))
+    return traffic.busiest_clients(_attempts(spark, data_dir, "host", "remote_addr"))
 
 
 def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traffic.retry_outcomes(_attempts(spark, data_dir))
+    return traffic.retry_outcomes(_attempts(spark, data_dir, "upstream_id", "status", "net_error"))
 
 
 def rolling_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    a = _attempts(spark, data_dir).filter(F.col("endpoint_id").isNotNull())
+    a = _attempts(spark, data_dir, "endpoint_id", "ts").filter(F.col("endpoint_id").isNotNull())
     return rolling.rolling_counts(a, "endpoint_id", F.col("ts"), 60, 10)
 
 
 def rolling_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    a = _attempts(spark, data_dir).filter(F.col("endpoint_id").isNotNull())
+    a = _attempts(spark, data_dir, "endpoint_id", "ts", "net_error").filter(F.col("endpoint_id").isNotNull())
     return rolling.rolling_failure_rate(a, "endpoint_id", F.col("ts"), F.col("net_error"), 60, 10)
 
 
 def rolling_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    a = _attempts(spark, data_dir).filter(F.col("upstream_id").isNotNull())
+    a = _attempts(spark, data_dir, "upstream_id", "ts", "latency_us").filter(F.col("upstream_id").isNotNull())
     q = rolling.rolling_quantiles(a, "upstream_id", F.col("ts"), F.col("latency_us"), 600, 6, [50.0, 99.0])
     return q.groupBy("upstream_id", "slot").agg(
         *[F.max(F.when(F.col("q") == v, F.col("value_us"))).alias(f"p{int(v)}_us") for v in (50.0, 99.0)])
 
 
 def hourly_endpoint_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    a = (_attempts(spark, data_dir).filter(F.col("endpoint_id").isNotNull())
-         .withColumn("hour", traffic.utc_floor(F.col("ts"), 3600)))
-    counts = a.groupBy("endpoint_id", "hour").agg(
-        F.count("*").alias("attempts"), F.count_if(F.col("net_error") | (F.col("status") >= 500)).alias("errors"))
-    hist, _ = histograms.histogram(a, ["endpoint_id", "hour"], F.col("latency_us"))
-    p50 = histograms.quantiles(hist, ["endpoint_id", "hour"], [50.0], "p50_us").drop("q")
-    return counts.join(p50, ["endpoint_id", "hour"], "left").select("endpoint_id", "hour", "attempts", "errors", "p50_us")
+    a = (_attempts(spark, data_dir, "endpoint_id", "ts", "net_error", "status", "latency_us")
+         .filter(F.col("endpoint_id").isNotNull()).withColumn("hour", traffic.utc_floor(F.col("ts"), 3600)))
+    extra = {"attempts": (F.count("*"), F.sum),
+             "errors": (F.count_if(F.col("net_error") | (F.col("status") >= 500)), F.sum)}
+    return histograms.stats_with_quantiles(a, ["endpoint_id", "hour"], F.col("latency_us"), [50.0], extra,
+                                           names=["p50_us"]).select("endpoint_id", "hour", "attempts", "errors", "p50_us")
 
 
 def key_requests(spark: SparkSession, data_dir: str, by: str = "request.username") -> DataFrame:
@@ -205,11 +206,11 @@ def run_key_requests(spark: SparkSession, data_dir: str, out_dir: str, by: str =
 
 
 def audit_retryable_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requests.audit_attempts(_attempts(spark, data_dir))
+    return requests.audit_attempts(_attempts(spark, data_dir, "status", "net_error", "method", "body_bytes"))
 
 
 def match_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    reqs = requests.first_attempts(_attempts(spark, data_dir))
+    reqs = requests.first_attempts(_attempts(spark, data_dir, "host", "location_id", "url"))
     return requests.match_locations(reqs, read_table(spark, data_dir, "locations"))
 
 
@@ -219,7 +220,7 @@ def rewrite_request_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
-    a = _attempts(spark, data_dir).filter(F.col("endpoint_id").isNotNull())
+    a = _attempts(spark, data_dir, "endpoint_id", "location_id", "ts", "latency_us").filter(F.col("endpoint_id").isNotNull())
     c = sessions.concurrency(a.select("request_id", "attempt_no", "endpoint_id", "location_id", "ts", "latency_us"),
                              "endpoint_id", F.col("ts"), F.col("latency_us"), ["request_id", "attempt_no"])
     limits = bounded_broadcast(read_table(spark, data_dir, "locations").select("location_id", "conn_limit"))
@@ -241,14 +242,14 @@ def run_concurrency_flags(spark: SparkSession, data_dir: str, out_dir: str) -> N
 
 
 def ttl_counters(spark: SparkSession, data_dir: str, ttl_seconds: int = 60) -> DataFrame:
-    a = _attempts(spark, data_dir).withColumn("client", client_ip(F.col("remote_addr")))
+    a = _attempts(spark, data_dir, "remote_addr", "ts").withColumn("client", client_ip(F.col("remote_addr")))
     t = sessions.ttl_counters(a.select("request_id", "attempt_no", "client", "ts"), "client", "ts",
                               ["request_id", "attempt_no"], ttl_seconds)
     return t.select("request_id", "attempt_no", "client", "session_start", "running")
 
 
 def client_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
-    a = _attempts(spark, data_dir).withColumn("client", client_ip(F.col("remote_addr")))
+    a = _attempts(spark, data_dir, "remote_addr", "ts").withColumn("client", client_ip(F.col("remote_addr")))
     return sessions.sessions(a.select("request_id", "attempt_no", "client", "ts"), "client", "ts",
                              ["request_id", "attempt_no"], gap_seconds)
 

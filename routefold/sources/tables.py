@@ -66,5 +66,17 @@ def distinct_attempts(attempts: DataFrame) -> DataFrame:
     return attempts.dropDuplicates(["request_id", "attempt_no"])
 
 
-def load_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_attempts(read_table(spark, data_dir, "attempts"))
+def load_attempts(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Attempts without delivery copies, optionally only ``columns``.
+
+    With plain columns (no map), the copies are removed by grouping on all of them, which
+    Spark runs as a hash aggregation with map-side combining; copies are identical rows, so
+    this equals keeping one row per (request_id, attempt_no).
+    """
+    a = read_table(spark, data_dir, "attempts")
+    if columns:
+        keep = list(dict.fromkeys(["request_id", "attempt_no", *columns]))
+        if not any(isinstance(a.schema[c].dataType, T.MapType) for c in keep):
+            return a.select(*keep).distinct()
+        a = a.select(*keep)
+    return distinct_attempts(a)

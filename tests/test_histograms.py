@@ -65,3 +65,21 @@ def test_empty_rank_is_zero(spark):
     df = spark.createDataFrame([("a", 5), ("a", 7)], "k string, v long")
     h, _ = histograms.histogram(df, ["k"], F.col("v"), HdrSpec(1, 1000, 2))
     assert histograms.quantiles(h, ["k"], [0.0]).first().value_us == 0
+
+
+def test_single_pass_quantiles_match_histogram_path(spark):
+    import random
+    rnd = random.Random(3)
+    rows = [(f"k{rnd.randint(0, 5)}", rnd.choice([rnd.randint(0, 5000), rnd.randint(0, 10 ** 9), -3, 1 << 33]))
+            for _ in range(3000)] + [("only_bad", -1)]
+    df = spark.createDataFrame(rows, "k string, v long")
+    spec = HdrSpec(1, 3_600_000_000, 2)
+    qs = [0.0, 50.0, 75.0, 99.9, 100.0]
+    h, _ = histograms.histogram(df, ["k"], F.col("v"), spec)
+    exp = {(r.k, r.q): r.value_us for r in histograms.quantiles(h, ["k"], qs).collect()}
+    got = histograms.stats_with_quantiles(df, ["k"], F.col("v"), qs, {"n": (F.count("*"), F.sum)}, spec,
+                                          names=[f"q{i}" for i in range(len(qs))]).collect()
+    for r in got:
+        for i, q in enumerate(qs):
+            assert r[f"q{i}"] == exp.get((r.k, q)), (r.k, q)
+    assert sum(r.n for r in got) == len(rows)

@@ -46,6 +46,16 @@ def status_report(host_lists: DataFrame) -> DataFrame:
     return host_lists.select("host", F.to_json(objs).alias("report"))
 
 
+def status_report_html(host_lists: DataFrame) -> DataFrame:
+    """host, html: an escaped HTML list item per host with one nested item per copy."""
+    def esc(c):
+        return F.replace(F.replace(F.replace(F.replace(F.replace(c, F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;")),
+                                             F.lit(">"), F.lit("&gt;")), F.lit('"'), F.lit("&quot;")), F.lit("'"), F.lit("&#39;"))
+    items = F.array_join(F.transform("endpoints", lambda u: F.concat(F.lit("<li>"), esc(u), F.lit("</li>\n"))), "")
+    html = F.concat(F.lit("<li>"), esc(F.col("host")), F.lit("\n<ul>\n"), items, F.lit("</ul>\n</li>\n"))
+    return host_lists.select("host", html.alias("html"))
+
+
 def list_mutations(changes: DataFrame) -> DataFrame:
     """Ordered write commands that replay a change log on the list layout.
 

@@ -23,15 +23,23 @@ def next_versions(versions: DataFrame) -> DataFrame:
                            F.lead("written_at").over(w).alias("next_written_at"))
 
 
-def snapshot_changes(versions: DataFrame, snapshots: DataFrame) -> DataFrame:
+def snapshot_changes(versions: DataFrame, snapshots: DataFrame, on_error: str = "retract") -> DataFrame:
     """path, version, phase, line, pos, op, host, url, ts, ord: the file watcher's change log.
 
+    An unreadable version counts as empty (``on_error="retract"``: it retracts the previous
+    version's routes, as the watcher does) or is skipped (``on_error="keep"``: the versions
+    around it are compared directly). ``versions`` needs a ``readable`` column for "keep".
+
     Version v removes the rows of its previous version (phase 0) and adds its own (phase 1);
     ``ts`` is the written_at of v and ``ord`` = (ts, path, version, phase, line, pos). Each
     snapshot row is read once and yields its add and, when a later version exists, its
     removal by that version; the version mapping has one row per version and is broadcast
     when small enough.
     """
+    if on_error == "keep":
+        versions = versions.filter(F.col("readable"))
+    elif on_error != "retract":
+        raise ValueError(f"on_error must be 'retract' or 'keep', not {on_error!r}")
     nxt = bounded_broadcast(next_versions(versions).filter(F.col("next_version").isNotNull()), 1_000_000)
     j = snapshots.join(nxt, ["path", "version"], "left")
     add = F.struct(F.col("version").alias("version"), F.lit(1).alias("phase"), F.lit("add").alias("op"),

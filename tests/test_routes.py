@@ -179,3 +179,51 @@ def test_csv_parsing_matches_brute_force(spark, sf001):
                 exp.append((path, version, li, pos, rec[0], raw))
     assert readable == exp_readable
     assert got == sorted(exp)
+
+
+def test_unreadable_version_keep_mode_and_html(spark):
+    from routefold.operators import layouts
+    w = lambda d: dt.datetime(2026, 3, d, tzinfo=dt.timezone.utc)
+    rows = [("f", 1, w(2), "a,http://x:1\n"), ("f", 2, w(3), 'a,"broken\n'), ("f", 3, w(4), "a,http://x:1\n")]
+    p = parse_route_files(spark.createDataFrame(rows, "path string, version long, written_at timestamp, body string"))
+    keep = snapshots.snapshot_changes(p["versions"], p["snapshots"], on_error="keep")
+    assert sorted((r.version, r.op) for r in keep.collect()) == [(1, "add"), (3, "add"), (3, "remove")]
+    retract = snapshots.snapshot_changes(p["versions"], p["snapshots"])
+    assert sorted((r.version, r.op) for r in retract.collect()) == [(1, "add"), (2, "remove"), (3, "add")]
+    lists = spark.createDataFrame([("<b>", ["http://a:1"])], "host string, endpoints array<string>")
+    assert layouts.status_report_html(lists).first().html == \
+        "<li>&lt;b&gt;\n<ul>\n<li>http://a:1</li>\n</ul>\n</li>\n"
+
+
+def test_route_history_and_probes(spark):
+    t = lambda h: dt.datetime(2026, 3, 2, h, tzinfo=dt.timezone.utc)
+    rows = [(1, "add", "h", "u", t(1)), (2, "add", "h", "u", t(2)), (3, "remove", "h", "u", t(3)),
+            (4, "remove", "h", "u", t(4)), (5, "add", "h", "u", t(5)), (6, "remove", "g", "v", t(6))]
+    df = spark.createDataFrame(rows, "seq long, op string, host string, url string, ts timestamp") \
+        .withColumn("ord", F.col("seq"))
+    h = sorted((r.valid_from, r.valid_to, r.opened_ord) for r in
+               folds.route_history(df, F.floor(F.col("seq") / 2)).collect())
+    naive = lambda x: x.replace(tzinfo=None) if x else None
+    assert [(naive(a), naive(b), o) for a, b, o in h] == [(naive(t(1)), naive(t(3)), 1), (naive(t(5)), None, 5)]
+    hist = folds.route_history(df, F.floor(F.col("seq") / 2))
+    probes = [t(0), t(2), t(3), t(9)]
+    got = sorted((naive(r.probe), r.host) for r in folds.routes_at(hist, probes).collect())
+    assert got == [(naive(t(2)), "h"), (naive(t(9)), "h")]
+
+
+def test_reload_diff_and_mutations(spark):
+    from routefold.operators import layouts
+    w = lambda d: dt.datetime(2026, 3, d, tzinfo=dt.timezone.utc)
+    rows = [("f", 1, w(2), "a,http://x:1,http://x:1,http://y:2\n"), ("f", 2, w(3), "a,http://x:1,http://z:3\n")]
+    p = parse_route_files(spark.createDataFrame(rows, "path string, version long, written_at timestamp, body string"))
+    d = sorted((r.version, r.url, r.change, r.n) for r in snapshots.reload_diff(p["versions"], p["snapshots"]).collect())
+    assert d == [(2, "http://x:1", "kept", 1), (2, "http://x:1", "removed", 1), (2, "http://y:2", "removed", 1),
+                 (2, "http://z:3", "added", 1)]
+    log = spark.createDataFrame([(1, "remove", "h", "http://a:1"), (2, "add", "h", "http://a:1"),
+                                 (3, "add", "h", "http://b:2"), (4, "remove", "h", "http://a:1")],
+                                "seq long, op string, host string, url string").withColumn("ord", F.col("seq"))
+    m = sorted((r.ord, r.step, r.command, r.value) for r in layouts.list_mutations(log).collect())
+    assert m == [(2, 0, "create", "h"), (2, 1, "append", "http://a:1"), (3, 0, "append", "http://b:2"),
+                 (4, 0, "remove_all", "http://a:1")]
+    c = [(r.ord, r.command) for r in layouts.catalog_mutations(log).orderBy("ord", "step").collect()]
+    assert c[:4] == [(1, "delete_endpoint"), (2, "upsert_host"), (2, "upsert_upstream"), (2, "upsert_location")]

@@ -42,6 +42,11 @@ def run_ingest_container_feed(spark: SparkSession, data_dir: str, out_dir: str)
     feed.feed_quality(raw).write.mode("overwrite").parquet(f"{out_dir}/container_feed_quality")
 
 
+def container_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """metric, n: rows read, zero-time rows, delivery copies and replays dropped, events kept."""
+    return feed.feed_quality(read_table(spark, data_dir, "container_events"))
+
+
 def classify_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """seq, id, status, op: each clean event labelled add, remove or null."""
     return feed.classify_lifecycle(ingest_container_feed(spark, data_dir))
@@ -199,6 +204,11 @@ def run_route_file_snapshots(spark: SparkSession, data_dir: str, out_dir: str) -
     f["versions"].write.mode("overwrite").parquet(f"{out_dir}/route_versions")
 
 
+def route_file_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """path, version, line, pos, host, raw, reason: bad URLs and unreadable route file versions."""
+    return _files(spark, data_dir)["rejects"]
+
+
 def file_changes(spark: SparkSession, data_dir: str, written: bool = False) -> DataFrame:
     """The file watcher's change log (see :func:`snapshots.snapshot_changes`), optionally written once."""
     f = _files(spark, data_dir)
@@ -259,6 +269,11 @@ def status_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return layouts.status_report(folds.host_lists(merged_log(spark, data_dir, written=True)))
 
 
+def status_report_html(spark: SparkSession, data_dir: str) -> DataFrame:
+    """host, html: the status report as escaped HTML list items, one per host."""
+    return layouts.status_report_html(folds.host_lists(merged_log(spark, data_dir, written=True)))
+
+
 def run_merged_routes_now(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     m = merged_log(spark, data_dir)
     folds.bag_fold(m, carry=("source",)).select("host", "url", "copies", "source") \

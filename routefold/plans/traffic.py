@@ -232,6 +232,11 @@ def concurrency_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return c.select("request_id", "attempt_no", "endpoint_id", "open", (F.col("open") >= F.col("conn_limit")).alias("flagged"))
 
 
+def endpoint_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """endpoint_id, peak_in_flight: the most attempts in flight at once per endpoint."""
+    return _concurrency(spark, data_dir).groupBy("endpoint_id").agg((F.max("open") + 1).alias("peak_in_flight"))
+
+
 def run_concurrency_flags(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     c = _concurrency(spark, data_dir)
     c.filter(F.col("conn_limit").isNotNull()).select(

@@ -121,3 +121,15 @@ def test_full_refresh_matches_model(spark, sf001, tables):
     exp = {k: v[0] for k, v in _fold(log).items()}
     got = {(r.host, r.url): r.copies for r in routing.full_refresh_routes(spark, sf001).collect()}
     assert got == exp
+
+
+def test_feed_quality_counts(spark, sf001):
+    raw = pd.read_parquet(os.path.join(sf001, "container_events.parquet"))
+    nz = raw[raw.time != 0]
+    seqs = nz.drop_duplicates("seq")
+    events = seqs.drop_duplicates(["id", "status", "time"])
+    exp = {"rows_read": len(raw), "zero_time_dropped": int((raw.time == 0).sum()),
+           "copies_dropped": len(nz) - len(seqs), "replays_dropped": len(seqs) - len(events),
+           "events_kept": len(events)}
+    got = {r.metric: r.n for r in routing.container_feed_quality(spark, sf001).collect()}
+    assert got == exp

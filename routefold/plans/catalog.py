@@ -26,6 +26,7 @@ def catalog_log_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_catalog_log_state(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the typed change table and the current state partitioned by kind."""
     kv = read_table(spark, data_dir, "kv_log")
     cat.decode_catalog_log(kv).write.mode("overwrite").parquet(f"{out_dir}/catalog_changes")
     st = cat.catalog_state(kv)
@@ -38,6 +39,7 @@ def normalize_endpoint_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_normalize_endpoint_urls(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write normalised endpoint URLs and the rejected ones with their reason."""
     u = cat.endpoint_urls(read_table(spark, data_dir, "kv_log"))
     u.filter("valid").drop("reason").write.mode("overwrite").parquet(f"{out_dir}/endpoint_urls")
     u.filter(~F.col("valid")).select("modified_index", "raw", "reason") \
@@ -50,6 +52,7 @@ def list_store_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_list_store_hosts(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write routes, hosts and rejects read back from the list store."""
     p = cat.parse_list_store(read_table(spark, data_dir, "list_store"))
     for name in ("routes", "hosts", "rejects"):
         p[name].write.mode("overwrite").parquet(f"{out_dir}/list_store_{name}")
@@ -61,6 +64,7 @@ def catalog_doc_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_catalog_doc_hosts(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write routes, hosts and rejects flattened from the host documents."""
     p = cat.parse_host_docs(read_table(spark, data_dir, "host_docs"))
     for name in ("routes", "hosts", "rejects"):
         p[name].write.mode("overwrite").parquet(f"{out_dir}/host_doc_{name}")

@@ -72,6 +72,7 @@ def container_route_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_container_route_changes(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the container change log (with event times and container ids)."""
     container_changes(spark, data_dir).drop("ord").write.mode("overwrite").parquet(f"{out_dir}/container_changes")
 
 
@@ -113,6 +114,7 @@ def catalog_layout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_catalog_layout(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the catalog layout as host, location, upstream and endpoint tables."""
     for name, df in layouts.catalog_tables(catalog_layout_rows(spark, data_dir)).items():
         df.write.mode("overwrite").parquet(f"{out_dir}/catalog_{name}")
 
@@ -126,14 +128,17 @@ def store_mutations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def container_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """container_id, observed_at, pos, host, port, url: each distinct inspection fanned out to its hostnames."""
     return feed.container_endpoints(read_table(spark, data_dir, "inspections"))
 
 
 def container_env_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """container_id, observed_at, key, value, as_int, as_bool: typed env entries, last duplicate winning."""
     return feed.env_attributes(read_table(spark, data_dir, "inspections"))
 
 
 def port_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """container_id, observed_at, private_port, protocol, host_ip, public_port: one row per port binding."""
     return feed.port_inventory(read_table(spark, data_dir, "inspections"))
 
 
@@ -151,6 +156,7 @@ def route_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_probes(first: dt.date, last: dt.date, hour: int = 12) -> list[dt.datetime]:
+    """Instants at ``hour`` UTC on every day from ``first`` to ``last``."""
     days = (last - first).days
     return [dt.datetime(first.year, first.month, first.day, hour, tzinfo=UTC) + dt.timedelta(days=i)
             for i in range(days + 1)]
@@ -198,6 +204,7 @@ def route_file_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_route_file_snapshots(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write snapshot rows, rejects (bad URLs, unreadable versions) and the versions table."""
     f = _files(spark, data_dir)
     f["snapshots"].write.mode("overwrite").parquet(f"{out_dir}/route_snapshots")
     f["rejects"].write.mode("overwrite").parquet(f"{out_dir}/route_rejects")
@@ -228,6 +235,7 @@ def route_file_routes_now(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_route_file_routes_now(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the file routes and the hosts table (drained hosts included)."""
     ch = file_changes(spark, data_dir)
     r = folds.bag_fold(ch, carry=("path",)).select("host", "url", "copies", F.col("path").alias("last_path"))
     r.write.mode("overwrite").parquet(f"{out_dir}/file_routes")
@@ -235,6 +243,7 @@ def run_route_file_routes_now(spark: SparkSession, data_dir: str, out_dir: str)
 
 
 def route_file_reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """path, version, host, url, change, n: the net effect of each reload against the previous version."""
     f = _files(spark, data_dir)
     return snapshots.reload_diff(f["versions"], f["snapshots"])
 
@@ -242,6 +251,7 @@ def route_file_reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- merged
 
 def merged_log(spark: SparkSession, data_dir: str, written: bool = False) -> DataFrame:
+    """The container and file change logs in one total order (optionally written once)."""
     m = merge.merge_changes(merge.container_log(container_changes(spark, data_dir)),
                             merge.file_log(file_changes(spark, data_dir)))
     return materialize(m, "merged-changes") if written else m
@@ -275,6 +285,7 @@ def status_report_html(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_merged_routes_now(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write merged routes, hosts and the status report."""
     m = merged_log(spark, data_dir)
     folds.bag_fold(m, carry=("source",)).select("host", "url", "copies", "source") \
         .write.mode("overwrite").parquet(f"{out_dir}/merged_routes")
@@ -317,6 +328,7 @@ def full_refresh_routes(spark: SparkSession, data_dir: str, restart: dt.datetime
 
 def run_full_refresh_routes(spark: SparkSession, data_dir: str, out_dir: str,
                             restart: dt.datetime = RESTART_AT) -> None:
+    """Overwrite the routes and hosts tables with the state rebuilt at a restart."""
     log = refresh_log(spark, data_dir, restart)
     folds.bag_fold(log).select("host", "url", "copies").write.mode("overwrite").parquet(f"{out_dir}/routes")
     folds.host_lists(log).select("host", "n").write.mode("overwrite").parquet(f"{out_dir}/hosts")

@@ -21,14 +21,17 @@ def _attempts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 
 def traffic_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """grain, id, total, net_errors, n500, n2xx, ratios, rps per endpoint, location and upstream."""
     return traffic.traffic_stats(_attempts(spark, data_dir, "endpoint_id", "location_id", "upstream_id", "status", "net_error"))
 
 
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """endpoint_id, status, n: attempts per response status (no-response attempts left out)."""
     return traffic.status_counts(_attempts(spark, data_dir, "endpoint_id", "status"), ["endpoint_id"])
 
 
 def status_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """upstream_id, in_a, in_b, ratio: 5xx responses over 2xx responses per upstream."""
     a = _attempts(spark, data_dir, "upstream_id", "status").filter(F.col("upstream_id").isNotNull())
     return traffic.status_ratio(a, ["upstream_id"], (500, 600), (200, 300))
 
@@ -38,16 +41,19 @@ def _latency_hist(spark: SparkSession, data_dir: str, keys=("endpoint_id",)):
 
 
 def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """endpoint_id, lo, width, n: HDR latency histogram per endpoint (1 us to 1 h, 2 figures)."""
     return _latency_hist(spark, data_dir)[0]
 
 
 def run_latency_histogram(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the latency histogram and the rejected (out-of-range) values per endpoint."""
     hist, rejects = _latency_hist(spark, data_dir)
     hist.write.mode("overwrite").parquet(f"{out_dir}/latency_histogram")
     rejects.write.mode("overwrite").parquet(f"{out_dir}/latency_rejects")
 
 
 def corrected_latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """endpoint_id, lo, width, n: latency histogram back-filled for stalls at a 100 ms interval."""
     return histograms.corrected_histogram(_attempts(spark, data_dir, "endpoint_id", "latency_us"), ["endpoint_id"], F.col("latency_us"),
                                           CORRECTION_INTERVAL_US, LATENCY_SPEC)[0]
 
@@ -60,24 +66,29 @@ def _hourly_merge(spark: SparkSession, data_dir: str):
 
 
 def merge_hourly_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """upstream_id, lo, width, n: hourly endpoint histograms rolled up per upstream at 1 figure."""
     return _hourly_merge(spark, data_dir)[0]
 
 
 def run_merge_hourly_histograms(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the rolled-up histograms and the count dropped as overflow per upstream."""
     merged, dropped = _hourly_merge(spark, data_dir)
     merged.write.mode("overwrite").parquet(f"{out_dir}/upstream_histogram")
     dropped.write.mode("overwrite").parquet(f"{out_dir}/upstream_histogram_dropped")
 
 
 def histogram_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """endpoint_id, n, min_us, max_us, mean_us, stddev_us read from each endpoint's bins."""
     return histograms.summary(latency_histogram(spark, data_dir), ["endpoint_id"])
 
 
 def histogram_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """endpoint_id, q, value_us for q in 50, 75, 95, 99 and 99.9."""
     return histograms.quantiles(latency_histogram(spark, data_dir), ["endpoint_id"])
 
 
 def histogram_cdf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """endpoint_id, tick, count, value_us: cumulative distribution at halving ticks, then 100."""
     return histograms.cdf(latency_histogram(spark, data_dir), ["endpoint_id"])
 
 
@@ -103,21 +114,25 @@ def endpoint_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_endpoint_traffic_report(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the per-endpoint traffic report."""
     endpoint_traffic_report(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/endpoint_report")
 
 
 def ratio_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """upstream_id, endpoint_id, value, bad: network-error ratios that stand out in their upstream."""
     r = endpoint_traffic_report(spark, data_dir).filter(F.col("upstream_id").isNotNull())
     v = r.select("upstream_id", "endpoint_id", F.col("net_error_ratio").alias("value"))
     return health.outliers(v, "upstream_id", "value", health.RATIO_THRESHOLD, health.RATIO_SENTINEL)
 
 
 def latency_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """upstream_id, endpoint_id, p50_us, bad: median latencies that stand out in their upstream."""
     r = endpoint_traffic_report(spark, data_dir).filter(F.col("upstream_id").isNotNull() & F.col("p50_us").isNotNull())
     return health.latency_outliers(r.select("upstream_id", "endpoint_id", "p50_us"), "upstream_id", "p50_us")
 
 
 def endpoint_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """upstream_id, endpoint_id, codes: 1 latency, 2 network errors, 3 app errors."""
     r = endpoint_traffic_report(spark, data_dir).filter(F.col("upstream_id").isNotNull())
     return health.verdicts(r)
 
@@ -130,6 +145,7 @@ def top_endpoints(spark: SparkSession, data_dir: str, upstream: str = TOP_UPSTRE
 
 
 def top_locations(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+    """rank, location_id, total, ratios, p50_us: the worst locations first, limited to ``limit``."""
     a = _attempts(spark, data_dir, "location_id", "status", "net_error", "latency_us").filter(F.col("location_id").isNotNull())
     r = histograms.stats_with_quantiles(a, ["location_id"], F.col("latency_us"), [50.0], _counter_extras(),
                                         names=["p50_us"])
@@ -147,39 +163,47 @@ def minute_windows(a: DataFrame) -> DataFrame:
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """endpoint_id, started, ended, windows: runs of minutes whose 5xx share exceeds one half."""
     w = minute_windows(_attempts(spark, data_dir, "endpoint_id", "ts", "status"))
     return health.alert_episodes(w, "endpoint_id", F.col("share") > 0.5, 60)
 
 
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """upstream_id, day, q, value_us: approximate p50, p90, p99 latency per upstream and day."""
     a = _attempts(spark, data_dir, "upstream_id", "ts", "latency_us").filter(F.col("upstream_id").isNotNull()).withColumn("day", traffic.utc_day(F.col("ts")))
     return traffic.approx_quantiles(a, ["upstream_id", "day"], F.col("latency_us"), [0.5, 0.9, 0.99])
 
 
 def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """host, day, clients: approximate distinct client addresses per host and day."""
     a = read_table(spark, data_dir, "attempts").withColumn("day", traffic.utc_day(F.col("ts")))
     return traffic.approx_distinct(a, ["host", "day"], client_ip(F.col("remote_addr")))
 
 
 def busiest_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """host, rank, client, attempts: the three busiest client addresses per host."""
     return traffic.busiest_clients(_attempts(spark, data_dir, "host", "remote_addr"))
 
 
 def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """upstream_id, requests, retried, recovered: how requests that needed a retry ended."""
     return traffic.retry_outcomes(_attempts(spark, data_dir, "upstream_id", "status", "net_error"))
 
 
 def rolling_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """endpoint_id, bucket, n, rolling: attempts per minute and over the trailing ten minutes."""
     a = _attempts(spark, data_dir, "endpoint_id", "ts").filter(F.col("endpoint_id").isNotNull())
     return rolling.rolling_counts(a, "endpoint_id", F.col("ts"), 60, 10)
 
 
 def rolling_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """endpoint_id, bucket, rate, ready: network-error share over the trailing ten minutes."""
     a = _attempts(spark, data_dir, "endpoint_id", "ts", "net_error").filter(F.col("endpoint_id").isNotNull())
     return rolling.rolling_failure_rate(a, "endpoint_id", F.col("ts"), F.col("net_error"), 60, 10)
 
 
 def rolling_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """upstream_id, slot, p50_us, p99_us over the trailing hour, every ten minutes."""
     a = _attempts(spark, data_dir, "upstream_id", "ts", "latency_us").filter(F.col("upstream_id").isNotNull())
     q = rolling.rolling_quantiles(a, "upstream_id", F.col("ts"), F.col("latency_us"), 600, 6, [50.0, 99.0])
     return q.groupBy("upstream_id", "slot").agg(
@@ -187,6 +211,7 @@ def rolling_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_endpoint_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """endpoint_id, hour, attempts, errors, p50_us: hourly load for capacity planning."""
     a = (_attempts(spark, data_dir, "endpoint_id", "ts", "net_error", "status", "latency_us")
          .filter(F.col("endpoint_id").isNotNull()).withColumn("hour", traffic.utc_floor(F.col("ts"), 3600)))
     extra = {"attempts": (F.count("*"), F.sum),
@@ -196,25 +221,30 @@ def hourly_endpoint_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_requests(spark: SparkSession, data_dir: str, by: str = "request.username") -> DataFrame:
+    """request_id, attempt_no, key: attempts keyed for quotas or grouping (rows without a key rejected)."""
     return requests.key_requests(_attempts(spark, data_dir), by)[0]
 
 
 def run_key_requests(spark: SparkSession, data_dir: str, out_dir: str, by: str = "request.username") -> None:
+    """Write keyed attempts and the rejected ones with their reason."""
     keyed, rejects = requests.key_requests(_attempts(spark, data_dir), by)
     keyed.write.mode("overwrite").parquet(f"{out_dir}/keyed_requests")
     rejects.write.mode("overwrite").parquet(f"{out_dir}/keyed_request_rejects")
 
 
 def audit_retryable_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """request_id, attempt_no, status, retryable, too_big under the default retry predicate."""
     return requests.audit_attempts(_attempts(spark, data_dir, "status", "net_error", "method", "body_bytes"))
 
 
 def match_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """request_id, matched_location_id, logged_location_id, agrees for first attempts."""
     reqs = requests.first_attempts(_attempts(spark, data_dir, "host", "location_id", "url"))
     return requests.match_locations(reqs, read_table(spark, data_dir, "locations"))
 
 
 def rewrite_request_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """request_id, location_id, old_url, new_url, redirect for first attempts with a rewrite rule."""
     reqs = requests.first_attempts(_attempts(spark, data_dir))
     return requests.rewrite_urls(reqs, read_table(spark, data_dir, "locations"))
 
@@ -228,6 +258,7 @@ def _concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def concurrency_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """request_id, attempt_no, endpoint_id, open, flagged: arrivals that find the connection limit reached."""
     c = _concurrency(spark, data_dir).filter(F.col("conn_limit").isNotNull())
     return c.select("request_id", "attempt_no", "endpoint_id", "open", (F.col("open") >= F.col("conn_limit")).alias("flagged"))
 
@@ -238,6 +269,7 @@ def endpoint_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_concurrency_flags(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the concurrency flags and the peak in-flight count per endpoint."""
     c = _concurrency(spark, data_dir)
     c.filter(F.col("conn_limit").isNotNull()).select(
         "request_id", "attempt_no", "endpoint_id", "open", (F.col("open") >= F.col("conn_limit")).alias("flagged")) \
@@ -247,6 +279,7 @@ def run_concurrency_flags(spark: SparkSession, data_dir: str, out_dir: str) -> N
 
 
 def ttl_counters(spark: SparkSession, data_dir: str, ttl_seconds: int = 60) -> DataFrame:
+    """request_id, attempt_no, client, session_start, running: per-client counters with a 60 s TTL."""
     a = _attempts(spark, data_dir, "remote_addr", "ts").withColumn("client", client_ip(F.col("remote_addr")))
     t = sessions.ttl_counters(a.select("request_id", "attempt_no", "client", "ts"), "client", "ts",
                               ["request_id", "attempt_no"], ttl_seconds)
@@ -254,6 +287,7 @@ def ttl_counters(spark: SparkSession, data_dir: str, ttl_seconds: int = 60) -> D
 
 
 def client_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """client, started, last_seen, attempts: activity runs without a 30-minute gap."""
     a = _attempts(spark, data_dir, "remote_addr", "ts").withColumn("client", client_ip(F.col("remote_addr")))
     return sessions.sessions(a.select("request_id", "attempt_no", "client", "ts"), "client", "ts",
                              ["request_id", "attempt_no"], gap_seconds)

@@ -78,13 +78,13 @@ def run_container_route_changes(spark: SparkSession, data_dir: str, out_dir: str
 
 def container_routes_now(spark: SparkSession, data_dir: str) -> DataFrame:
     """host, url, copies, first_seq: the bag fold of the container change log."""
-    r = folds.bag_fold(container_changes(spark, data_dir))
+    r = folds.bag_fold(container_changes(spark, data_dir, written=True))
     return r.select("host", "url", "copies", F.col("first_ord.seq").alias("first_seq"))
 
 
 def run_container_routes_now(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write routes, hosts (drained hosts included) and the list layout."""
-    ch = container_changes(spark, data_dir)
+    ch = container_changes(spark, data_dir, written=True)
     r = folds.bag_fold(ch).select("host", "url", "copies", F.col("first_ord.seq").alias("first_seq"))
     r.write.mode("overwrite").parquet(f"{out_dir}/routes")
     lists = folds.host_lists(ch)
@@ -94,7 +94,7 @@ def run_container_routes_now(spark: SparkSession, data_dir: str, out_dir: str) -
 
 def host_endpoint_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """host, endpoints, n: one list per host, drained hosts with []."""
-    return folds.host_lists(container_changes(spark, data_dir))
+    return folds.host_lists(container_changes(spark, data_dir, written=True))
 
 
 def list_layout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +121,7 @@ def run_catalog_layout(spark: SparkSession, data_dir: str, out_dir: str) -> None
 
 def store_mutations(spark: SparkSession, data_dir: str) -> DataFrame:
     """seq, pos, step, layout, command, key, value: write commands replaying the log."""
-    ch = container_changes(spark, data_dir)
+    ch = container_changes(spark, data_dir, written=True)
     m = layouts.list_mutations(ch).unionByName(layouts.catalog_mutations(ch))
     return m.select(F.col("ord.seq").alias("seq"), F.col("ord.pos").alias("pos"), "step", "layout",
                     "command", "key", "value")
@@ -170,7 +170,7 @@ def routes_at_times(spark: SparkSession, data_dir: str, probes: list | None = No
 
 def host_churn_daily(spark: SparkSession, data_dir: str, flapping_adds: int = 10) -> DataFrame:
     """day, adds, removes, hosts, flapping_containers per UTC day of change."""
-    ch = container_changes(spark, data_dir).withColumn(
+    ch = container_changes(spark, data_dir, written=True).withColumn(
         "day", F.date_from_unix_date(F.floor(F.unix_seconds("event_time") / 86400).cast("int")))
     per_c = (ch.filter(F.col("op") == "add").groupBy("day", "id").agg(F.count("*").alias("n"))
              .filter(F.col("n") >= flapping_adds).groupBy("day").agg(F.count("*").alias("flapping_containers")))

@@ -133,3 +133,25 @@ def test_feed_quality_counts(spark, sf001):
            "events_kept": len(events)}
     got = {r.metric: r.n for r in routing.container_feed_quality(spark, sf001).collect()}
     assert got == exp
+
+
+def test_container_changes_and_routes_match_model(spark, sf001, tables):
+    ev, ins = tables
+    model = _lifecycle(ev, ins)
+    got = sorted((r.seq, r.pos, r.op, r.host, r.url) for r in routing.container_route_changes(spark, sf001).collect())
+    assert got == sorted((s, p, o, h, u) for s, p, o, h, u, _ in model)
+    state = {}
+    for s, p, o, h, u, _ in sorted(model):
+        if o == "add":
+            state.setdefault(h, []).append((s, p, u))
+        else:
+            state[h] = [x for x in state.get(h, []) if x[2] != u]
+    lists = {r.host: r.endpoints for r in routing.host_endpoint_lists(spark, sf001).collect()}
+    assert lists == {h: [u for _, _, u in v] for h, v in state.items()}
+    routes = {(r.host, r.url): (r.copies, r.first_seq) for r in routing.container_routes_now(spark, sf001).collect()}
+    exp = {}
+    for h, v in state.items():
+        for s, _, u in v:
+            c, f = exp.get((h, u), (0, s))
+            exp[(h, u)] = (c + 1, min(f, s))
+    assert routes == exp

@@ -11,10 +11,11 @@ copies map-side and groups are tiny, so it does not suffer from hot containers.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routefold.functions import env as envf
+from routefold.operators.ordered import global_row_number
 
 ADD_STATUSES = ["start", "restart"]
 REMOVE_STATUSES = ["die", "stop", "kill"]
@@ -120,3 +121,25 @@ def seed_changes(inspections: DataFrame, at: Column) -> DataFrame:
     return (latest.select("container_id", F.posexplode("hosts").alias("pos", "host"), "url")
             .select("container_id", F.col("pos").cast("int").alias("pos"), "host", "url",
                     F.lit("add").alias("op")))
+
+
+# wire names of the lifecycle feed's JSON lines (the image is sent as "from")
+FEED_JSON_SCHEMA = "status string, id string, `from` string, time long"
+
+
+def read_feed_json(spark: SparkSession, path: str) -> DataFrame:
+    """Read lifecycle feed captures written as JSON lines into the container_events shape.
+
+    Each file is one capture in arrival order. Files are read whole (one row per file, so the
+    work scales with the number of files), split into lines, and ``seq`` numbers the lines in
+    (file path, line) order across all files with a distributed global numbering. Lines that
+    are not valid JSON objects are dropped.
+    """
+    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file"), "value")
+    lines = files.select("file", F.posexplode(F.split(F.col("value"), "\r?\n")).alias("line", "text"))
+    lines = lines.filter(F.trim("text") != "")
+    parsed = lines.withColumn("e", F.from_json("text", FEED_JSON_SCHEMA))
+    parsed = parsed.filter(F.col("e").isNotNull() & F.col("e.id").isNotNull())
+    numbered = global_row_number(parsed.withColumn("_o", F.struct("file", "line")), "_o", "seq")
+    return numbered.select("seq", F.col("e.time").alias("time"), F.col("e.status").alias("status"),
+                           F.col("e.id").alias("id"), F.col("e.from").alias("image"))

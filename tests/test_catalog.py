@@ -97,3 +97,21 @@ def test_layouts(spark):
         .withColumn("endpoint_id", F.concat(F.col("host"), F.lit("_ep_"), F.crc32("url").cast("string")))
     r = layouts.catalog_layout(sets).first()
     assert (r.upstream_id, r.location_id, r.path, r.endpoint_id) == ("a_up", "a_loc", "/.*", "a_ep_4054948493")
+
+
+def test_feed_json_reader(spark, tmp_path):
+    from routefold.sources.container_feed import clean_feed, read_feed_json
+    # made-up lifecycle feed lines for the test
+    (tmp_path / "a.json").write_text(
+        '{"status":"create","id":"c1","from":"img:1","time":1374067924}\n'
+        '{"status":"start","id":"c1","from":"img:1","time":1374067924}\n\n'
+        'not json\n'
+        '{"status":"stop","id":"c1","from":"img:1","time":1374067966}\r\n'
+        '{"status":"destroy","id":"c1","from":"img:1","time":1374067970}\n')
+    (tmp_path / "b.json").write_text('{"status":"start","id":"c2","time":0}\n')
+    ev = read_feed_json(spark, str(tmp_path))
+    rows = sorted((r.seq, r.status, r.id, r.image) for r in ev.collect())
+    assert rows == [(1, "create", "c1", "img:1"), (2, "start", "c1", "img:1"), (3, "stop", "c1", "img:1"),
+                    (4, "destroy", "c1", "img:1"), (5, "start", "c2", None)]
+    kept = sorted(r.status for r in clean_feed(ev).collect())
+    assert kept == ["create", "destroy", "start", "stop"]

@@ -14,7 +14,7 @@ unclosed quote is a syntax error for the whole version.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from routefold.functions.urls import with_endpoint
@@ -98,3 +98,23 @@ def parse_route_files(route_files: DataFrame) -> dict[str, DataFrame]:
                           .otherwise("csv_syntax_error").alias("reason")))
     return {"versions": versions, "fields": fields, "snapshots": snapshots,
             "rejects": bad_urls.unionByName(unreadable)}
+
+
+def read_route_file_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Read route file versions kept as files into the route_files shape.
+
+    Every file is one version, read whole (one row per file). A file named ``<name>.v<N>``
+    is version N of ``<name>``; other files are numbered per name by modification time.
+    ``written_at`` is the file's modification time. Unreadable text is not possible here,
+    so every body is present.
+    """
+    files = spark.read.text(folder, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("written_at"),
+        F.col("value").alias("body"))
+    suffix = r"^(.*)\.v([0-9]+)$"
+    named = files.withColumn("path", F.when(F.col("file").rlike(suffix), F.regexp_extract("file", suffix, 1))
+                             .otherwise(F.col("file")))
+    by_time = F.row_number().over(Window.partitionBy("path").orderBy("written_at", "file"))
+    version = F.when(F.col("file").rlike(suffix), F.regexp_extract("file", suffix, 2).cast("bigint")) \
+        .otherwise(by_time.cast("bigint"))
+    return named.select("path", version.alias("version"), "written_at", "body")

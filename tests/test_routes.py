@@ -227,3 +227,16 @@ def test_reload_diff_and_mutations(spark):
                  (4, 0, "remove_all", "http://a:1")]
     c = [(r.ord, r.command) for r in layouts.catalog_mutations(log).orderBy("ord", "step").collect()]
     assert c[:4] == [(1, "delete_endpoint"), (2, "upsert_host"), (2, "upsert_upstream"), (2, "upsert_location")]
+
+
+def test_route_file_folder_reader(spark, tmp_path):
+    from routefold.sources.route_files import read_route_file_folder
+    (tmp_path / "routes.csv.v1").write_text("a,http://x:1\n")
+    (tmp_path / "routes.csv.v2").write_text("a,http://y:2\n")
+    rf = read_route_file_folder(spark, str(tmp_path))
+    got = sorted((r.path.rsplit("/", 1)[-1], r.version) for r in rf.collect())
+    assert got == [("routes.csv", 1), ("routes.csv", 2)]
+    p = parse_route_files(rf)
+    ch = snapshots.snapshot_changes(p["versions"], p["snapshots"])
+    assert sorted((r.version, r.op, r.url) for r in ch.collect()) == [
+        (1, "add", "http://x:1"), (2, "add", "http://y:2"), (2, "remove", "http://x:1")]

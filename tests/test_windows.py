@@ -86,3 +86,19 @@ def test_token_bucket_sequences(spark):
     got = {r.request_id: r.flagged for r in
            quotas.flag_over_quota(df, F.col("k"), F.col("ts"), ["request_id", "attempt_no"], rates).collect()}
     assert got == {0: False, 1: True, 2: False, 3: False}
+
+
+def test_rolling_quantiles_fixture(spark):
+    rows = [("k", _at(0), 5), ("k", _at(1), 2), ("k", _at(1), 1), ("k", _at(2), 1)]
+    df = spark.createDataFrame(rows, "k string, ts timestamp, v long")
+    got = {int((r.slot.replace(tzinfo=dt.timezone.utc) - T0).total_seconds()): r.value_us
+           for r in rolling.rolling_quantiles(df, "k", F.col("ts"), F.col("v"), 1, 2, [100.0]).collect()}
+    assert got == {0: 5, 1: 5, 2: 2}
+
+
+def test_rolling_counts_trailing_window(spark):
+    rows = [("e", _at(s)) for s in (0, 30, 60, 600, 601)]
+    df = spark.createDataFrame(rows, "k string, ts timestamp")
+    got = {int((r.bucket.replace(tzinfo=dt.timezone.utc) - T0).total_seconds()): (r.n, r.rolling)
+           for r in rolling.rolling_counts(df, "k", F.col("ts"), 60, 10).collect()}
+    assert got == {0: (2, 2), 60: (1, 3), 600: (2, 3)}

@@ -139,3 +139,50 @@ t AS (SELECT CASE WHEN regexp_full_match(name, 'hosts/[^/]+') THEN 'host'
              END AS kind, name, modified_index, value FROM n)
 SELECT kind, name, modified_index, value FROM t WHERE kind IS NOT NULL
 """
+
+
+CATALOG_CHANGE_EVENTS_SQL = """
+WITH k AS (SELECT DISTINCT modified_index, action, key, value FROM kv_log WHERE starts_with(key, '/proxy/')),
+t AS (SELECT *, CASE
+        WHEN regexp_matches(key, '/hosts/([^/]+)(?:/options)?$') THEN 'host'
+        WHEN regexp_matches(key, '/hosts/([^/]+)/keypair') THEN 'keypair'
+        WHEN regexp_matches(key, '/hosts/([^/]+)/listeners/([^/]+)') THEN 'listener'
+        WHEN regexp_matches(key, '/hosts/([^/]+)/locations/([^/]+)$') THEN 'location'
+        WHEN regexp_matches(key, '/hosts/([^/]+)/locations/([^/]+)/upstream') THEN 'location_upstream'
+        WHEN regexp_matches(key, '/hosts/([^/]+)/locations/([^/]+)/options') THEN 'location_options'
+        WHEN regexp_matches(key, '/hosts/([^/]+)/locations/([^/]+)/path') THEN 'location_path'
+        WHEN regexp_matches(key, '/upstreams/([^/]+)$') THEN 'upstream'
+        WHEN regexp_matches(key, '/upstreams/([^/]+)/endpoints/([^/]+)') THEN 'endpoint'
+        WHEN regexp_matches(key, '/upstreams/([^/]+)/options') THEN 'upstream_options'
+        WHEN regexp_matches(key, '/hosts/([^/]+)/locations/([^/]+)/middlewares/([^/]+)') THEN 'middleware'
+      END AS kind FROM k),
+c AS (SELECT *, CASE WHEN action IN ('delete', 'expire') THEN 'deleted'
+                     WHEN action = 'set' AND kind IN ('location_upstream', 'location_options', 'upstream_options',
+                                                      'location_path', 'middleware') THEN 'updated'
+                     WHEN action IN ('create', 'set') THEN 'added' END AS change FROM t)
+SELECT modified_index, kind, change,
+       CASE WHEN kind IN ('host', 'keypair', 'listener', 'location', 'location_upstream', 'location_options',
+                          'location_path', 'middleware') THEN regexp_extract(key, '/hosts/([^/]+)', 1) END AS host,
+       CASE WHEN kind IN ('location', 'location_upstream', 'location_options', 'location_path', 'middleware')
+            THEN regexp_extract(key, '/hosts/[^/]+/locations/([^/]+)', 1) END AS location,
+       CASE WHEN kind IN ('upstream', 'endpoint', 'upstream_options')
+            THEN regexp_extract(key, '/upstreams/([^/]+)', 1) END AS upstream,
+       CASE WHEN kind = 'endpoint' THEN regexp_extract(key, '/upstreams/[^/]+/endpoints/([^/]+)', 1) END AS endpoint,
+       value
+FROM c WHERE kind IS NOT NULL AND change IS NOT NULL
+"""
+
+LIST_STORE_HOSTS_SQL = r"""
+WITH f AS (SELECT key, items FROM list_store WHERE starts_with(key, 'frontend:') AND len(items) > 0),
+i AS (SELECT key, items[1] AS host, unnest(generate_series(2, len(items))) AS idx, items FROM f),
+p AS (SELECT key, host, (idx - 1)::INTEGER AS pos, items[idx] AS raw,
+             regexp_extract(items[idx], '(?s)^([A-Za-z][A-Za-z0-9+.\-]*)://(?:[^/?#]*@)?([^/?#@:]*)(:?)([^/?#@]*)(?:[/?#].*)?\z',
+                            ['scheme', 'address', 'colon', 'port']) AS u,
+             regexp_matches(items[idx], '(?s)^([A-Za-z][A-Za-z0-9+.\-]*)://(?:[^/?#]*@)?([^/?#@:]*)(:?)([^/?#@]*)(?:[/?#].*)?\z') AS shaped
+      FROM i)
+SELECT key, host, pos, lower(u.scheme) || '://' || u.address || ':' || CAST(CAST(u.port AS HUGEINT) AS BIGINT) AS url
+FROM p
+WHERE shaped AND u.colon = ':' AND NOT regexp_matches(u.address, '[\[\] ]')
+  AND regexp_full_match(u.port, '[0-9]+') AND length(ltrim(u.port, '0')) <= 10
+  AND CAST(u.port AS HUGEINT) <= 4294967295
+"""

@@ -10,6 +10,8 @@ from routefold.plans import catalog, routing, traffic
 CASES = [
     (routing.classify_lifecycle, routing.CLASSIFY_LIFECYCLE_SQL, ["seq"]),
     (catalog.catalog_log_state, catalog.CATALOG_LOG_STATE_SQL, ["name"]),
+    (catalog.catalog_change_events, catalog.CATALOG_CHANGE_EVENTS_SQL, ["modified_index"]),
+    (catalog.list_store_hosts, catalog.LIST_STORE_HOSTS_SQL, ["key", "pos"]),
     (traffic.traffic_stats, traffic.TRAFFIC_STATS_SQL, ["grain", "id"]),
     (traffic.status_counts, traffic.STATUS_COUNTS_SQL, ["endpoint_id", "status"]),
     (traffic.status_ratio, traffic.STATUS_RATIO_SQL, ["upstream_id"]),
@@ -21,7 +23,7 @@ CASES = [
 
 def _duck(data_dir, sql):
     con = duckdb.connect()
-    for t in ("container_events", "kv_log", "attempts"):
+    for t in ("container_events", "kv_log", "attempts", "list_store"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, t)}.parquet')")
     return con.sql(sql).df()
 

@@ -1,5 +1,6 @@
 import datetime as dt
 import random
+import re
 
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
@@ -240,3 +241,20 @@ def test_route_file_folder_reader(spark, tmp_path):
     ch = snapshots.snapshot_changes(p["versions"], p["snapshots"])
     assert sorted((r.version, r.op, r.url) for r in ch.collect()) == [
         (1, "add", "http://x:1"), (2, "add", "http://y:2"), (2, "remove", "http://x:1")]
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["add", "remove"]), st.sampled_from(["a", ""]),
+                          st.sampled_from(["http://u:1", "u:1", "ftp://v:2"])), max_size=25))
+def test_set_fold_matches_sequential_model(spark, ops):
+    rows = [(i, op, h, u) for i, (op, h, u) in enumerate(ops)]
+    random.shuffle(rows)
+    df = spark.createDataFrame(rows, LOG).withColumn("ord", F.col("seq")).repartition(3)
+    state = {}
+    for seq, op, h, u in sorted(rows):
+        if h == "" or not re.match(r"^[A-Za-z][A-Za-z0-9+.\-]*:", u):
+            continue    # refused: empty host or no scheme
+        state[(h, u)] = (op, seq)
+    exp = {k: s for k, (op, s) in state.items() if op == "add"}
+    got = {(r.host, r.url): r.last_ord for r in folds.set_fold(df).collect()}
+    assert got == exp

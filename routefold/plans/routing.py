@@ -344,3 +344,29 @@ SELECT seq, id, status,
             WHEN status IN ('die', 'stop', 'kill') THEN 'remove' END AS op
 FROM k
 """
+
+CRASH_LOOP_CONTAINERS_SQL = """
+WITH e AS (SELECT id, status, time, min(seq) AS seq, arg_min_null(image, seq) AS image
+           FROM container_events WHERE time <> 0 GROUP BY id, status, time)
+SELECT id, make_timestamp((time // 3600) * 3600 * 1000000) AS hour,
+       count(*) FILTER (WHERE status = 'die')::BIGINT AS dies,
+       arg_min(image, seq) FILTER (WHERE image IS NOT NULL) AS image
+FROM e GROUP BY id, time // 3600 HAVING count(*) FILTER (WHERE status = 'die') >= 10
+"""
+
+CONTAINER_ENDPOINTS_SQL = r"""
+WITH i AS (SELECT DISTINCT container_id, observed_at, name, image, running, ip, env, to_json(ports) AS pj
+           FROM inspections),
+v AS (SELECT container_id, observed_at, ip,
+             list_filter(env, lambda x: starts_with(x, 'WEB_HOSTNAME='))[-1] AS hv,
+             list_filter(env, lambda x: starts_with(x, 'WEB_PORT='))[-1] AS pv FROM i),
+p AS (SELECT *, string_split(substr(hv, 14), '|') AS hosts, trim(substr(pv, 10), ' ' || chr(9)) AS pt FROM v),
+q AS (SELECT *, CASE WHEN pv IS NULL THEN 80
+                     WHEN NOT regexp_full_match(pt, '[+-]?[0-9]+') OR TRY_CAST(pt AS BIGINT) IS NULL
+                          OR TRY_CAST(pt AS BIGINT) < 1 THEN 80
+                     ELSE TRY_CAST(pt AS BIGINT) % 4294967296 END AS port FROM p)
+SELECT container_id, observed_at AT TIME ZONE 'UTC' AS observed_at,
+       (generate_subscripts(hosts, 1) - 1)::INTEGER AS pos, unnest(hosts) AS host, port::BIGINT AS port,
+       'http://' || ip || ':' || CAST(port AS VARCHAR) AS url
+FROM q WHERE hv IS NOT NULL
+"""

@@ -365,3 +365,36 @@ def quota_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     a = _attempts(spark, data_dir)
     rates = quotas.rates_column(header(F.col("headers"), "X-Rate-Override"), DEFAULT_QUOTA)
     return quotas.flag_over_quota(a, client_ip(F.col("remote_addr")), F.col("ts"), ["request_id", "attempt_no"], rates)
+
+ROLLING_COUNTS_SQL = """
+WITH a AS (SELECT DISTINCT request_id, attempt_no, endpoint_id, ts FROM attempts WHERE endpoint_id IS NOT NULL),
+b AS (SELECT endpoint_id, floor(epoch_us(ts) / 60000000)::BIGINT AS b, count(*)::BIGINT AS n FROM a GROUP BY 1, 2)
+SELECT endpoint_id, make_timestamp(b * 60000000) AS bucket, n,
+       sum(n) OVER (PARTITION BY endpoint_id ORDER BY b RANGE BETWEEN 9 PRECEDING AND CURRENT ROW)::BIGINT AS rolling
+FROM b
+"""
+
+ALERT_EPISODES_SQL = """
+WITH a AS (SELECT DISTINCT request_id, attempt_no, endpoint_id, ts, status FROM attempts WHERE endpoint_id IS NOT NULL),
+w AS (SELECT endpoint_id, floor(epoch_us(ts) / 60000000)::BIGINT AS i,
+             count(*) FILTER (WHERE status >= 500 AND status < 600) AS n5, count(status) AS nr
+      FROM a GROUP BY 1, 2),
+h AS (SELECT endpoint_id, i FROM w WHERE (CASE WHEN nr = 0 THEN 0.0 ELSE n5::DOUBLE / nr END) > 0.5),
+g AS (SELECT endpoint_id, i, i - row_number() OVER (PARTITION BY endpoint_id ORDER BY i) AS grp FROM h)
+SELECT endpoint_id, make_timestamp(min(i) * 60000000) AS started, make_timestamp((max(i) + 1) * 60000000) AS ended,
+       count(*)::BIGINT AS windows
+FROM g GROUP BY endpoint_id, grp
+"""
+
+CLIENT_SESSIONS_SQL = """
+WITH a AS (SELECT DISTINCT request_id, attempt_no, remote_addr, ts FROM attempts),
+c AS (SELECT regexp_extract(remote_addr, '^(.*):[^:]*$', 1) AS client, floor(epoch_us(ts) / 1000000)::BIGINT AS t,
+             epoch_us(ts) AS us, request_id, attempt_no FROM a),
+l AS (SELECT *, lag(t) OVER (PARTITION BY client ORDER BY t, us, request_id, attempt_no) AS pt FROM c),
+s AS (SELECT *, sum(CASE WHEN pt IS NULL OR t - pt >= 1800 THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY client ORDER BY t, us, request_id, attempt_no ROWS UNBOUNDED PRECEDING) AS sid
+      FROM l)
+SELECT client, make_timestamp(min(t) * 1000000) AS started, make_timestamp(max(t) * 1000000) AS last_seen,
+       count(*)::BIGINT AS attempts
+FROM s GROUP BY client, sid
+"""

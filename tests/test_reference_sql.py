@@ -9,6 +9,11 @@ from routefold.plans import catalog, routing, traffic
 
 CASES = [
     (routing.classify_lifecycle, routing.CLASSIFY_LIFECYCLE_SQL, ["seq"]),
+    (routing.crash_loop_containers, routing.CRASH_LOOP_CONTAINERS_SQL, ["id", "hour"]),
+    (routing.container_endpoints, routing.CONTAINER_ENDPOINTS_SQL, ["container_id", "observed_at", "pos", "url"]),
+    (traffic.rolling_counts, traffic.ROLLING_COUNTS_SQL, ["endpoint_id", "bucket"]),
+    (traffic.alert_episodes, traffic.ALERT_EPISODES_SQL, ["endpoint_id", "started"]),
+    (traffic.client_sessions, traffic.CLIENT_SESSIONS_SQL, ["client", "started"]),
     (catalog.catalog_log_state, catalog.CATALOG_LOG_STATE_SQL, ["name"]),
     (catalog.catalog_change_events, catalog.CATALOG_CHANGE_EVENTS_SQL, ["modified_index"]),
     (catalog.list_store_hosts, catalog.LIST_STORE_HOSTS_SQL, ["key", "pos"]),
@@ -23,7 +28,7 @@ CASES = [
 
 def _duck(data_dir, sql):
     con = duckdb.connect()
-    for t in ("container_events", "kv_log", "attempts", "list_store"):
+    for t in ("container_events", "kv_log", "attempts", "list_store", "inspections"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, t)}.parquet')")
     return con.sql(sql).df()
 

@@ -98,7 +98,8 @@ def assemble_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     hosts = st.filter(F.col("kind") == "host").select(F.get(parts, 1).alias("host"))
     cur = cat.current_keys(kv).filter(~F.col("action").isin("delete", "expire"))
     sub = lambda suffix, col: (cur.filter(F.col("name").rlike(rf"^hosts/[^/]+/locations/[^/]+/{suffix}\z"))
-                               .select(F.get(F.split("name", "/"), 1).alias("host"), F.get(F.split("name", "/"), 3).alias("location"),
+                               .select(F.get(F.split("name", "/"), 1).alias("host"),
+                                       F.get(F.split("name", "/"), 3).alias("location"),
                                        F.col("value").alias(col)))
     locs = (st.filter(F.col("kind") == "location")
             .select(F.get(parts, 1).alias("host"), F.get(parts, 3).alias("location"),
@@ -108,7 +109,8 @@ def assemble_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
             .join(sub("path", "key_path"), ["host", "location"], "left")
             .select("host", "location", F.coalesce("key_path", "json_path").alias("path"),
                     F.coalesce("key_upstream", "json_upstream").alias("upstream_id")))
-    eps = st.filter(F.col("kind") == "endpoint").select(F.get(parts, 1).alias("upstream_id"), F.get(parts, 3).alias("endpoint_id"),
+    eps = st.filter(F.col("kind") == "endpoint").select(F.get(parts, 1).alias("upstream_id"),
+                                                         F.get(parts, 3).alias("endpoint_id"),
                                                          F.col("value").alias("url"))
     stats = (traffic.traffic_stats(load_attempts(spark, data_dir)).filter(F.col("grain") == "endpoint_id")
              .select(F.col("id").alias("endpoint_id"), "total", "net_error_ratio", "app_error_ratio"))

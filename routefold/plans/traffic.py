@@ -54,7 +54,8 @@ def run_latency_histogram(spark: SparkSession, data_dir: str, out_dir: str) -> N
 
 def corrected_latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """endpoint_id, lo, width, n: latency histogram back-filled for stalls at a 100 ms interval."""
-    return histograms.corrected_histogram(_attempts(spark, data_dir, "endpoint_id", "latency_us"), ["endpoint_id"], F.col("latency_us"),
+    a = _attempts(spark, data_dir, "endpoint_id", "latency_us")
+    return histograms.corrected_histogram(a, ["endpoint_id"], F.col("latency_us"),
                                           CORRECTION_INTERVAL_US, LATENCY_SPEC)[0]
 
 
@@ -170,7 +171,8 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """upstream_id, day, q, value_us: approximate p50, p90, p99 latency per upstream and day."""
-    a = _attempts(spark, data_dir, "upstream_id", "ts", "latency_us").filter(F.col("upstream_id").isNotNull()).withColumn("day", traffic.utc_day(F.col("ts")))
+    a = (_attempts(spark, data_dir, "upstream_id", "ts", "latency_us").filter(F.col("upstream_id").isNotNull())
+         .withColumn("day", traffic.utc_day(F.col("ts"))))
     return traffic.approx_quantiles(a, ["upstream_id", "day"], F.col("latency_us"), [0.5, 0.9, 0.99])
 
 

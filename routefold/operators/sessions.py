@@ -1,18 +1,18 @@
 """Per-key activity sessions, TTL counters and in-flight concurrency.
 
-All three are ordered scans per key (client or endpoint), which the skew-proof helpers in
-:mod:`routefold.operators.ordered` split by hour of event time so that the busiest client
-or endpoint spreads over many tasks.
+All three are ordered scans per key (client or endpoint) split by hour of event time, so
+that the busiest client or endpoint spreads over many tasks: sessions use one two-level scan
+of their own, the concurrency sweep the running sum of :mod:`routefold.operators.ordered`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from routefold.operators.ordered import keyed_ffill, keyed_lag, keyed_running_sum
+from routefold.operators.ordered import keyed_running_sum
 
 HOUR = 3600
 
@@ -27,22 +27,50 @@ def sessionize(df: DataFrame, key: str, t: Column, order: Sequence[str], gap_sec
 
     A row opens a new session when ``t - previous t >= gap_seconds`` (a gap of exactly the
     TTL starts anew, as an expiry at ``t_prev + ttl <= t`` means the counter is dead).
+
+    One two-level scan: rows are split by (key, hour); inside a slice, window functions find
+    the starts and counts that the slice decides by itself; a one-row-per-slice summary,
+    scanned per key over its hours, supplies what the first rows of a slice inherit (the open
+    session's start and count) and is joined back. ``key`` must not be null.
     """
-    d = df.withColumn("_t", t)
     order = ["_t", *order]
-    d = keyed_lag(d, [key], order, ["_t"], _hour(F.col("_t")), prefix="_p")
-    d = d.withColumn("_new", F.col("_p_t").isNull() | ((F.col("_t") - F.col("_p_t")) >= gap_seconds))
-    start_val = F.when(F.col("_new"), F.col("_t"))
+    d = df.withColumn("_t", t).withColumn("_b", _hour(F.col("_t")))
+    w = Window.partitionBy(key, "_b").orderBy(*order)
+    run = w.rowsBetween(Window.unboundedPreceding, 0)
+    gap = F.col("_t") - F.lag("_t").over(w)
+    d = (d.withColumn("_rn", F.row_number().over(w))
+         .withColumn("_new", F.coalesce(gap >= gap_seconds, F.lit(False))))
+    d = d.withColumn("_ls", F.max(F.when(F.col("_new"), F.struct(F.col("_rn").alias("rn"), F.col("_t").alias("t"))))
+                     .over(run))
+    slices = d.groupBy(key, "_b").agg(
+        F.min("_t").alias("_first_t"), F.max("_t").alias("_last_t"), F.count("*").alias("_n"),
+        F.max(F.when(F.col("_new"), F.struct(F.col("_rn").alias("rn"), F.col("_t").alias("t")))).alias("_ls_b"))
+    wb = Window.partitionBy(key).orderBy("_b")
+    slices = (slices.withColumn("_first_start", F.lag("_last_t").over(wb).isNull()
+                                | ((F.col("_first_t") - F.lag("_last_t").over(wb)) >= gap_seconds))
+              .withColumn("_cum_n", F.sum("_n").over(wb.rowsBetween(Window.unboundedPreceding, 0))))
+    # state at the end of a slice that itself opens a session: its start and count so far
+    own_start = F.when(F.col("_ls_b").isNotNull(), F.col("_ls_b.t")).when(F.col("_first_start"), F.col("_first_t"))
+    own_cnt = F.when(F.col("_ls_b").isNotNull(), F.col("_n") - F.col("_ls_b.rn") + 1) \
+        .when(F.col("_first_start"), F.col("_n"))
+    slices = slices.withColumn("_own", F.when(own_start.isNotNull(), F.struct(
+        own_start.alias("start"), (own_cnt - F.col("_cum_n")).alias("offset"))))
+    # a slice without a start continues the last one: count = offset + running total of rows
+    prev = wb.rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.withColumn("_in", F.last("_own", ignorenulls=True).over(prev)) \
+        .withColumn("_in_cnt", F.col("_in.offset") + F.col("_cum_n") - F.col("_n"))
+    carry = slices.select(key, "_b", "_first_start", "_first_t", F.col("_in.start").alias("_in_start"), "_in_cnt")
+    cond = (d[key] == carry[key]) & (d["_b"] == carry["_b"])
+    j = d.join(carry, cond, "left").drop(carry[key]).drop(carry["_b"])
+    start = (F.when(F.col("_ls").isNotNull(), F.col("_ls.t"))
+             .when(F.col("_first_start"), F.col("_first_t")).otherwise(F.col("_in_start")))
+    j = j.withColumn("session_start", start)
     if with_running:
-        d = keyed_running_sum(d, [key], order, F.lit(1), _hour(F.col("_t")), "_cum")
-        d = keyed_ffill(d, [key], order, F.when(F.col("_new"), F.struct(F.col("_t").alias("s"), F.col("_cum").alias("c"))),
-                        _hour(F.col("_t")), "_start")
-        d = (d.withColumn("session_start", F.col("_start.s"))
-             .withColumn("running", (F.col("_cum") - F.col("_start.c") + 1).cast("bigint"))
-             .drop("_cum", "_start"))
-    else:
-        d = keyed_ffill(d, [key], order, start_val, _hour(F.col("_t")), "session_start")
-    return d.drop("_p_t", "_new").withColumnRenamed("_t", "t")
+        running = (F.when(F.col("_ls").isNotNull(), F.col("_rn") - F.col("_ls.rn") + 1)
+                   .when(F.col("_first_start"), F.col("_rn")).otherwise(F.col("_in_cnt") + F.col("_rn")))
+        j = j.withColumn("running", running.cast("bigint"))
+    return (j.drop("_b", "_rn", "_new", "_ls", "_first_start", "_first_t", "_in_start", "_in_cnt")
+            .withColumnRenamed("_t", "t"))
 
 
 def ttl_counters(df: DataFrame, key: str, ts: str, order: Sequence[str], ttl_seconds: int) -> DataFrame:

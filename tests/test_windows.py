@@ -102,3 +102,27 @@ def test_rolling_counts_trailing_window(spark):
     got = {int((r.bucket.replace(tzinfo=dt.timezone.utc) - T0).total_seconds()): (r.n, r.rolling)
            for r in rolling.rolling_counts(df, "k", F.col("ts"), 60, 10).collect()}
     assert got == {0: (2, 2), 60: (1, 3), 600: (2, 3)}
+
+
+def test_sessions_across_hour_slices_match_model(spark):
+    import random
+    rnd = random.Random(11)
+    rows, rid = [], 0
+    for client in ("a", "b", "c"):
+        t = 0
+        for _ in range(150):
+            t += rnd.choice([0, 1, 5, 59, 60, 61, 900, 3599, 3600, 7300])
+            rid += 1
+            rows.append((client, _at(t), rid, 1))
+    df = spark.createDataFrame(rows, "client string, ts timestamp, request_id long, attempt_no int")
+    got = {r.request_id: (r.running, int(r.session_start.replace(tzinfo=dt.timezone.utc).timestamp()))
+           for r in sessions.ttl_counters(df, "client", "ts", ["request_id", "attempt_no"], 60).collect()}
+    for client in ("a", "b", "c"):
+        prev, start, n = None, None, 0
+        for c, ts, r, _ in sorted((x for x in rows if x[0] == client), key=lambda x: (x[1], x[2])):
+            t = int(ts.timestamp())
+            if prev is None or t - prev >= 60:
+                start, n = t, 0
+            n += 1
+            prev = t
+            assert got[r] == (n, start), (client, r)

@@ -53,6 +53,24 @@ def snapshot_changes(versions: DataFrame, snapshots: DataFrame, on_error: str =
     return log.withColumn("ord", F.struct("ts", "path", "version", "phase", "line", "pos"))
 
 
+def diff_routes(old: DataFrame, new: DataFrame, keys: tuple[str, ...] = ("host", "url")) -> DataFrame:
+    """keys, change ('added', 'removed', 'kept'), n between two route multisets with ``copies``.
+
+    One full outer join on the keys; rows with n = 0 are left out. Used for the net effect of
+    a reload and for drift between the routes a feed implies and those a store holds.
+    """
+    keys = list(keys)
+    j = (old.select(*keys, F.col("copies").alias("_old"))
+         .join(new.select(*keys, F.col("copies").alias("_new")), keys, "full"))
+    n_new, n_old = F.coalesce("_new", F.lit(0)), F.coalesce("_old", F.lit(0))
+    changes = F.array(
+        F.struct(F.lit("added").alias("change"), (n_new - n_old).alias("n")),
+        F.struct(F.lit("removed").alias("change"), (n_old - n_new).alias("n")),
+        F.struct(F.lit("kept").alias("change"), F.least(n_new, n_old).alias("n")))
+    return (j.select(*keys, F.explode(changes).alias("c")).filter(F.col("c.n") > 0)
+            .select(*keys, F.col("c.change").alias("change"), F.col("c.n").cast("bigint").alias("n")))
+
+
 def reload_diff(versions: DataFrame, snapshots: DataFrame) -> DataFrame:
     """path, version, host, url, change ('added', 'removed', 'kept'), n for every reload.
 

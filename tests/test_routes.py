@@ -258,3 +258,10 @@ def test_set_fold_matches_sequential_model(spark, ops):
     exp = {k: s for k, (op, s) in state.items() if op == "add"}
     got = {(r.host, r.url): r.last_ord for r in folds.set_fold(df).collect()}
     assert got == exp
+
+
+def test_diff_routes(spark):
+    old = spark.createDataFrame([("h", "a", 2), ("h", "b", 1)], "host string, url string, copies long")
+    new = spark.createDataFrame([("h", "a", 1), ("h", "c", 3)], "host string, url string, copies long")
+    got = sorted((r.url, r.change, r.n) for r in snapshots.diff_routes(old, new).collect())
+    assert got == [("a", "kept", 1), ("a", "removed", 1), ("b", "removed", 1), ("c", "added", 3)]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from routefold.operators import folds, layouts, lifecycle, merge, snapshots
 from routefold.operators.ordered import global_row_number
-from routefold.streaming.common import materialize
+from routefold.session import materialize
 from routefold.sources import container_feed as feed
 from routefold.sources.route_files import parse_route_files
 from routefold.sources.tables import read_table

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,14 +35,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep streaming state write below this folder, so that a lost
-    executor never loses state. It must be set by whoever runs the session (on a cluster, a
-    shared file system path); jobs do not invent a machine-local one.
+    executor never loses state. On a cluster it must be set by whoever runs the session (a
+    shared file system path). When it is unset and the session runs in local mode (tests, a
+    laptop), a local folder is made and recorded in the session.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder")
+        root = tempfile.mkdtemp(prefix="routefold-state-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
@@ -58,3 +61,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new folder below the checkpoint root and read it back.
+
+    Used for intermediate results that a job reads several times (a change log folded by
+    two aggregations and a join): the work before it runs once, and lineage is cut at a
+    table on shared storage, so a lost executor does not recompute the whole chain.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -61,7 +61,8 @@ def parse_route_files(route_files: DataFrame) -> dict[str, DataFrame]:
     """Parse every version into ``versions``, ``fields``, ``snapshots`` and ``rejects``.
 
     - versions: path, version, written_at, readable (a row even for empty versions)
-    - fields: path, version, written_at, line (1-based record), pos (1-based field), host, raw
+    - fields: path, version, written_at, line (1-based record), pos (field index; the host is field 0,
+      so URLs count from 1), host, raw
     - snapshots: path, version, written_at, line, pos, host, url (canonical; valid URLs only)
     - rejects: path, version, line, pos, host, raw, reason (bad URLs and unreadable versions)
 
@@ -83,7 +84,7 @@ def parse_route_files(route_files: DataFrame) -> dict[str, DataFrame]:
     lines = lines.filter(F.size("vals") > 1)
     fields = lines.select("path", "version", "written_at", "line", F.get(F.col("vals"), 0).alias("host"),
                           F.posexplode(F.slice("vals", 2, 1 << 30)).alias("p", "raw"))
-    fields = fields.select("path", "version", "written_at", "line", (F.col("p") + 2).cast("int").alias("pos"),
+    fields = fields.select("path", "version", "written_at", "line", (F.col("p") + 1).cast("int").alias("pos"),
                            "host", "raw")
     parsed = with_endpoint(fields, F.col("raw"))
     snapshots = (parsed.filter("ep.valid")

@@ -92,9 +92,9 @@ def test_route_file_versions(spark):
     df = spark.createDataFrame(rows, "path string, version long, written_at timestamp, body string")
     p = parse_route_files(df)
     snap = sorted((r.path, r.version, r.line, r.pos, r.host, r.url) for r in p["snapshots"].collect())
-    assert snap == [("f", 1, 1, 2, "a", "http://x:1"), ("f", 1, 1, 3, "a", "http://y:2"),
-                    ("f", 1, 3, 3, "c", "http://z:3"), ("f", 2, 1, 2, "a", "http://y:2"),
-                    ("g", 2, 1, 3, "q", "http://m:2")]
+    assert snap == [("f", 1, 1, 1, "a", "http://x:1"), ("f", 1, 1, 2, "a", "http://y:2"),
+                    ("f", 1, 3, 2, "c", "http://z:3"), ("f", 2, 1, 1, "a", "http://y:2"),
+                    ("g", 2, 1, 2, "q", "http://m:2")]
     readable = {(r.path, r.version): r.readable for r in p["versions"].collect()}
     assert readable == {("f", 1): True, ("f", 2): True, ("f", 3): False, ("g", 1): False, ("g", 2): True,
                         ("g", 3): False}
@@ -176,7 +176,7 @@ def test_csv_parsing_matches_brute_force(spark, sf001):
         recs = _go_like_csv(body)
         exp_readable[(path, version)] = recs is not None
         for li, rec in enumerate(recs or [], start=1):
-            for pos, raw in enumerate(rec[1:], start=2):
+            for pos, raw in enumerate(rec[1:], start=1):
                 exp.append((path, version, li, pos, rec[0], raw))
     assert readable == exp_readable
     assert got == sorted(exp)

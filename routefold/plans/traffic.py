@@ -400,3 +400,25 @@ SELECT client, make_timestamp(min(t) * 1000000) AS started, make_timestamp(max(t
        count(*)::BIGINT AS attempts
 FROM s GROUP BY client, sid
 """
+
+LATENCY_HISTOGRAM_SQL = """
+WITH a AS (SELECT DISTINCT request_id, attempt_no, endpoint_id, latency_us AS v FROM attempts),
+b AS (SELECT endpoint_id, v, length(bin(v | 255)) - 8 AS s FROM a WHERE v >= 0 AND v < 4294967296)
+SELECT endpoint_id, (v >> s) << s AS lo, (1::BIGINT << s) AS width, count(*)::BIGINT AS n
+FROM b GROUP BY endpoint_id, lo, width
+"""
+
+HISTOGRAM_QUANTILES_SQL = """
+WITH a AS (SELECT DISTINCT request_id, attempt_no, endpoint_id, latency_us AS v FROM attempts),
+b AS (SELECT endpoint_id, v, length(bin(v | 255)) - 8 AS s FROM a WHERE v >= 0 AND v < 4294967296),
+h AS (SELECT endpoint_id, (v >> s) << s AS lo, (1::BIGINT << s) AS width, count(*) AS n
+      FROM b GROUP BY endpoint_id, lo, width),
+c AS (SELECT *, sum(n) OVER (PARTITION BY endpoint_id ORDER BY lo ROWS UNBOUNDED PRECEDING) AS cum,
+             sum(n) OVER (PARTITION BY endpoint_id) AS total FROM h),
+q AS (SELECT unnest([50.0, 75.0, 95.0, 99.0, 99.9]::DOUBLE[]) AS q),
+r AS (SELECT c.*, q.q, floor(least(q.q, 100.0::DOUBLE) / 100.0::DOUBLE * total::DOUBLE + 0.5) AS rank
+      FROM c JOIN q ON true)
+SELECT endpoint_id, q,
+       (CASE WHEN min(rank) <= 0 THEN 0 ELSE min(lo + width - 1) FILTER (WHERE cum >= rank) END)::BIGINT AS value_us
+FROM r GROUP BY endpoint_id, q
+"""

@@ -18,6 +18,8 @@ CASES = [
     (catalog.catalog_change_events, catalog.CATALOG_CHANGE_EVENTS_SQL, ["modified_index"]),
     (catalog.list_store_hosts, catalog.LIST_STORE_HOSTS_SQL, ["key", "pos"]),
     (traffic.traffic_stats, traffic.TRAFFIC_STATS_SQL, ["grain", "id"]),
+    (traffic.latency_histogram, traffic.LATENCY_HISTOGRAM_SQL, ["endpoint_id", "lo"]),
+    (traffic.histogram_quantiles, traffic.HISTOGRAM_QUANTILES_SQL, ["endpoint_id", "q"]),
     (traffic.status_counts, traffic.STATUS_COUNTS_SQL, ["endpoint_id", "status"]),
     (traffic.status_ratio, traffic.STATUS_RATIO_SQL, ["upstream_id"]),
     (traffic.retry_outcomes, traffic.RETRY_OUTCOMES_SQL, ["upstream_id"]),

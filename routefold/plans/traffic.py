@@ -422,3 +422,32 @@ SELECT endpoint_id, q,
        (CASE WHEN min(rank) <= 0 THEN 0 ELSE min(lo + width - 1) FILTER (WHERE cum >= rank) END)::BIGINT AS value_us
 FROM r GROUP BY endpoint_id, q
 """
+
+HISTOGRAM_SUMMARY_SQL = """
+WITH a AS (SELECT DISTINCT request_id, attempt_no, endpoint_id, latency_us AS v FROM attempts),
+b AS (SELECT endpoint_id, v, length(bin(v | 255)) - 8 AS s FROM a WHERE v >= 0 AND v < 4294967296),
+h AS (SELECT endpoint_id, (v >> s) << s AS lo, (1::BIGINT << s) AS width, count(*) AS n
+      FROM b GROUP BY endpoint_id, lo, width),
+m AS (SELECT endpoint_id, sum(n) AS total, min(lo) AS min_us, max(lo) AS max_us,
+             sum(n * (lo + (width >> 1)))::DOUBLE / sum(n) AS mean_us FROM h GROUP BY endpoint_id)
+SELECT m.endpoint_id, m.total::BIGINT AS n, m.min_us, m.max_us, m.mean_us,
+       sqrt(sum(h.n * power((h.lo + (h.width >> 1))::DOUBLE - m.mean_us, 2)) / m.total) AS stddev_us
+FROM h JOIN m ON h.endpoint_id IS NOT DISTINCT FROM m.endpoint_id
+GROUP BY m.endpoint_id, m.total, m.min_us, m.max_us, m.mean_us
+"""
+
+ROLLING_FAILURE_RATE_SQL = """
+WITH a AS (SELECT DISTINCT request_id, attempt_no, endpoint_id, ts, net_error FROM attempts
+           WHERE endpoint_id IS NOT NULL),
+b AS (SELECT endpoint_id, floor(epoch_us(ts) / 60000000)::BIGINT AS b,
+             count(*) FILTER (WHERE net_error) AS f, count(*) FILTER (WHERE NOT net_error) AS o
+      FROM a GROUP BY 1, 2),
+w AS (SELECT endpoint_id, b,
+             sum(f) OVER (PARTITION BY endpoint_id ORDER BY b RANGE BETWEEN 9 PRECEDING AND CURRENT ROW) AS fs,
+             sum(o) OVER (PARTITION BY endpoint_id ORDER BY b RANGE BETWEEN 9 PRECEDING AND CURRENT ROW) AS os,
+             sum((f > 0)::INTEGER + (o > 0)::INTEGER) OVER (PARTITION BY endpoint_id ORDER BY b
+                                                           ROWS UNBOUNDED PRECEDING) AS seen
+      FROM b)
+SELECT endpoint_id, make_timestamp(b * 60000000) AS bucket, fs::DOUBLE / (fs + os) AS rate, seen >= 10 AS ready
+FROM w
+"""

@@ -20,6 +20,8 @@ CASES = [
     (traffic.traffic_stats, traffic.TRAFFIC_STATS_SQL, ["grain", "id"]),
     (traffic.latency_histogram, traffic.LATENCY_HISTOGRAM_SQL, ["endpoint_id", "lo"]),
     (traffic.histogram_quantiles, traffic.HISTOGRAM_QUANTILES_SQL, ["endpoint_id", "q"]),
+    (traffic.histogram_summary, traffic.HISTOGRAM_SUMMARY_SQL, ["endpoint_id"]),
+    (traffic.rolling_failure_rate, traffic.ROLLING_FAILURE_RATE_SQL, ["endpoint_id", "bucket"]),
     (traffic.status_counts, traffic.STATUS_COUNTS_SQL, ["endpoint_id", "status"]),
     (traffic.status_ratio, traffic.STATUS_RATIO_SQL, ["upstream_id"]),
     (traffic.retry_outcomes, traffic.RETRY_OUTCOMES_SQL, ["upstream_id"]),

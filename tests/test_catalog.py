@@ -70,6 +70,7 @@ def test_list_store_and_host_docs(spark):
                                                                               ("A", 3, "http://x:1")]
     assert sorted(r.host for r in p["hosts"].collect()) == ["A", "o"]
     assert [r.raw for r in p["rejects"].collect()] == ["bad"]
+    # made-up host documents for the test; n4 is deliberately truncated
     docs = spark.createDataFrame([
         ("n1", '{"Name": "n1", "Locations": [{"Hostname": "h1", "Upstream": {"Id": "u", "Endpoints": '
                '[{"Id": "e1", "Url": "http://a:1"}, {"Id": "e2", "Url": "nope"}]}}, '

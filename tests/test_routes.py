@@ -84,6 +84,7 @@ def test_lifecycle_cases(spark):
 
 def test_route_file_versions(spark):
     w = lambda d: dt.datetime(2026, 3, d, tzinfo=dt.timezone.utc)
+    # made-up route files for the test, including deliberately broken CSV
     rows = [("f", 1, w(2), "a,http://x:1,http://y:2\r\nb\n\nc,bad,http://z:3\n"),
             ("f", 2, w(3), 'a,"http://y:2"\n'),
             ("f", 3, w(4), 'a,"http://y:2\n'),
@@ -185,6 +186,7 @@ def test_csv_parsing_matches_brute_force(spark, sf001):
 def test_unreadable_version_keep_mode_and_html(spark):
     from routefold.operators import layouts
     w = lambda d: dt.datetime(2026, 3, d, tzinfo=dt.timezone.utc)
+    # made-up versions for the test; version 2 is deliberately broken CSV
     rows = [("f", 1, w(2), "a,http://x:1\n"), ("f", 2, w(3), 'a,"broken\n'), ("f", 3, w(4), "a,http://x:1\n")]
     p = parse_route_files(spark.createDataFrame(rows, "path string, version long, written_at timestamp, body string"))
     keep = snapshots.snapshot_changes(p["versions"], p["snapshots"], on_error="keep")

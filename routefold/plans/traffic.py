@@ -451,3 +451,55 @@ w AS (SELECT endpoint_id, b,
 SELECT endpoint_id, make_timestamp(b * 60000000) AS bucket, fs::DOUBLE / (fs + os) AS rate, seen >= 10 AS ready
 FROM w
 """
+
+ENDPOINT_TRAFFIC_REPORT_SQL = """
+WITH a AS (SELECT DISTINCT request_id, attempt_no, endpoint_id, upstream_id, status, net_error, latency_us AS v
+           FROM attempts WHERE endpoint_id IS NOT NULL),
+s AS (SELECT endpoint_id, max(upstream_id) AS upstream_id, count(*) AS total,
+             count(*) FILTER (WHERE net_error) AS ne, count(*) FILTER (WHERE status = 500) AS n500,
+             count(*) FILTER (WHERE status >= 200 AND status < 300) AS n2xx FROM a GROUP BY endpoint_id),
+b AS (SELECT endpoint_id, v, length(bin(v | 255)) - 8 AS sh FROM a WHERE v >= 0 AND v < 4294967296),
+h AS (SELECT endpoint_id, (v >> sh) << sh AS lo, (1::BIGINT << sh) AS width, count(*) AS n
+      FROM b GROUP BY endpoint_id, lo, width),
+c AS (SELECT *, sum(n) OVER (PARTITION BY endpoint_id ORDER BY lo ROWS UNBOUNDED PRECEDING) AS cum,
+             sum(n) OVER (PARTITION BY endpoint_id) AS tot FROM h),
+q AS (SELECT endpoint_id,
+             min(lo + width - 1) FILTER (WHERE cum >= floor(50.0::DOUBLE / 100.0 * tot + 0.5)) AS p50,
+             min(lo + width - 1) FILTER (WHERE cum >= floor(95.0::DOUBLE / 100.0 * tot + 0.5)) AS p95,
+             min(lo + width - 1) FILTER (WHERE cum >= floor(99.0::DOUBLE / 100.0 * tot + 0.5)) AS p99
+      FROM c GROUP BY endpoint_id)
+SELECT s.endpoint_id, s.upstream_id, s.total::BIGINT AS total,
+       CASE WHEN s.total = 0 THEN 0.0 ELSE s.ne::DOUBLE / s.total END AS net_error_ratio,
+       CASE WHEN s.n2xx = 0 THEN 0.0 ELSE s.n500::DOUBLE / s.n2xx END AS app_error_ratio,
+       q.p50::BIGINT AS p50_us, q.p95::BIGINT AS p95_us, q.p99::BIGINT AS p99_us
+FROM s LEFT JOIN q ON s.endpoint_id = q.endpoint_id
+"""
+
+HOURLY_ENDPOINT_LOAD_SQL = """
+WITH a AS (SELECT DISTINCT request_id, attempt_no, endpoint_id, ts, status, net_error, latency_us AS v
+           FROM attempts WHERE endpoint_id IS NOT NULL),
+t AS (SELECT *, (epoch_us(ts) // 3600000000) AS hr FROM a),
+s AS (SELECT endpoint_id, hr, count(*)::BIGINT AS attempts,
+             count(*) FILTER (WHERE net_error OR status >= 500)::BIGINT AS errors FROM t GROUP BY endpoint_id, hr),
+b AS (SELECT endpoint_id, hr, v, length(bin(v | 255)) - 8 AS sh FROM t WHERE v >= 0 AND v < 4294967296),
+h AS (SELECT endpoint_id, hr, (v >> sh) << sh AS lo, (1::BIGINT << sh) AS width, count(*) AS n
+      FROM b GROUP BY endpoint_id, hr, lo, width),
+c AS (SELECT *, sum(n) OVER (PARTITION BY endpoint_id, hr ORDER BY lo ROWS UNBOUNDED PRECEDING) AS cum,
+             sum(n) OVER (PARTITION BY endpoint_id, hr) AS tot FROM h),
+q AS (SELECT endpoint_id, hr,
+             min(lo + width - 1) FILTER (WHERE cum >= floor(50.0::DOUBLE / 100.0 * tot + 0.5)) AS p50
+      FROM c GROUP BY endpoint_id, hr)
+SELECT s.endpoint_id, make_timestamp(s.hr * 3600000000) AS hour, s.attempts, s.errors, q.p50::BIGINT AS p50_us
+FROM s LEFT JOIN q ON s.endpoint_id = q.endpoint_id AND s.hr = q.hr
+"""
+
+CORRECTED_LATENCY_HISTOGRAM_SQL = """
+WITH a AS (SELECT DISTINCT request_id, attempt_no, endpoint_id, latency_us AS v FROM attempts),
+d AS (SELECT endpoint_id, v, count(*) AS w FROM a WHERE v >= 0 AND v < 4294967296 GROUP BY endpoint_id, v),
+x AS (SELECT endpoint_id, w, v AS x FROM d
+      UNION ALL
+      SELECT endpoint_id, w, unnest(generate_series(v - 100000, 100000, -100000)) AS x FROM d WHERE v >= 200000),
+b AS (SELECT endpoint_id, w, x, length(bin(x | 255)) - 8 AS sh FROM x)
+SELECT endpoint_id, (x >> sh) << sh AS lo, (1::BIGINT << sh) AS width, sum(w)::BIGINT AS n
+FROM b GROUP BY endpoint_id, lo, width
+"""

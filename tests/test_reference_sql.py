@@ -21,6 +21,9 @@ CASES = [
     (traffic.latency_histogram, traffic.LATENCY_HISTOGRAM_SQL, ["endpoint_id", "lo"]),
     (traffic.histogram_quantiles, traffic.HISTOGRAM_QUANTILES_SQL, ["endpoint_id", "q"]),
     (traffic.histogram_summary, traffic.HISTOGRAM_SUMMARY_SQL, ["endpoint_id"]),
+    (traffic.endpoint_traffic_report, traffic.ENDPOINT_TRAFFIC_REPORT_SQL, ["endpoint_id"]),
+    (traffic.hourly_endpoint_load, traffic.HOURLY_ENDPOINT_LOAD_SQL, ["endpoint_id", "hour"]),
+    (traffic.corrected_latency_histogram, traffic.CORRECTED_LATENCY_HISTOGRAM_SQL, ["endpoint_id", "lo"]),
     (traffic.rolling_failure_rate, traffic.ROLLING_FAILURE_RATE_SQL, ["endpoint_id", "bucket"]),
     (traffic.status_counts, traffic.STATUS_COUNTS_SQL, ["endpoint_id", "status"]),
     (traffic.status_ratio, traffic.STATUS_RATIO_SQL, ["upstream_id"]),

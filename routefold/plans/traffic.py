@@ -503,3 +503,31 @@ b AS (SELECT endpoint_id, w, x, length(bin(x | 255)) - 8 AS sh FROM x)
 SELECT endpoint_id, (x >> sh) << sh AS lo, (1::BIGINT << sh) AS width, sum(w)::BIGINT AS n
 FROM b GROUP BY endpoint_id, lo, width
 """
+
+RATIO_OUTLIERS_SQL = f"""
+WITH r AS ({ENDPOINT_TRAFFIC_REPORT_SQL}),
+g AS (SELECT upstream_id, list(net_error_ratio) AS vals FROM r WHERE upstream_id IS NOT NULL GROUP BY upstream_id),
+p AS (SELECT upstream_id, CASE WHEN len(vals) % 2 = 0 THEN list_append(vals, 0.0::DOUBLE) ELSE vals END AS pv
+      FROM g),
+m AS (SELECT upstream_id, pv, list_sort(pv)[len(pv) // 2 + 1] AS med FROM p),
+d AS (SELECT upstream_id, med, list_sort(list_transform(pv, lambda x: abs(x - med)))[len(pv) // 2 + 1] AS mad
+      FROM m)
+SELECT r.upstream_id, r.endpoint_id, r.net_error_ratio AS value,
+       r.net_error_ratio > (d.med + d.mad) * 1.5::DOUBLE AS bad
+FROM r JOIN d ON r.upstream_id = d.upstream_id
+"""
+
+LATENCY_OUTLIERS_SQL = f"""
+WITH r0 AS ({ENDPOINT_TRAFFIC_REPORT_SQL}),
+r AS (SELECT *, ((p50_us // 1000) + 1)::DOUBLE
+                / ((max(p50_us) OVER (PARTITION BY upstream_id) // 1000) + 1)::DOUBLE AS ratio
+      FROM r0 WHERE upstream_id IS NOT NULL AND p50_us IS NOT NULL),
+g AS (SELECT upstream_id, list(ratio) AS vals FROM r GROUP BY upstream_id),
+p AS (SELECT upstream_id, CASE WHEN len(vals) % 2 = 0 THEN list_append(vals, 0.0::DOUBLE) ELSE vals END AS pv
+      FROM g),
+m AS (SELECT upstream_id, pv, list_sort(pv)[len(pv) // 2 + 1] AS med FROM p),
+d AS (SELECT upstream_id, med, list_sort(list_transform(pv, lambda x: abs(x - med)))[len(pv) // 2 + 1] AS mad
+      FROM m)
+SELECT r.upstream_id, r.endpoint_id, r.p50_us, r.ratio > (d.med + d.mad) * 2.0::DOUBLE AS bad
+FROM r JOIN d ON r.upstream_id = d.upstream_id
+"""

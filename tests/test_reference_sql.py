@@ -23,6 +23,8 @@ CASES = [
     (traffic.histogram_summary, traffic.HISTOGRAM_SUMMARY_SQL, ["endpoint_id"]),
     (traffic.endpoint_traffic_report, traffic.ENDPOINT_TRAFFIC_REPORT_SQL, ["endpoint_id"]),
     (traffic.hourly_endpoint_load, traffic.HOURLY_ENDPOINT_LOAD_SQL, ["endpoint_id", "hour"]),
+    (traffic.ratio_outliers, traffic.RATIO_OUTLIERS_SQL, ["endpoint_id"]),
+    (traffic.latency_outliers, traffic.LATENCY_OUTLIERS_SQL, ["endpoint_id"]),
     (traffic.corrected_latency_histogram, traffic.CORRECTED_LATENCY_HISTOGRAM_SQL, ["endpoint_id", "lo"]),
     (traffic.rolling_failure_rate, traffic.ROLLING_FAILURE_RATE_SQL, ["endpoint_id", "bucket"]),
     (traffic.status_counts, traffic.STATUS_COUNTS_SQL, ["endpoint_id", "status"]),

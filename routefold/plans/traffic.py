@@ -531,3 +531,53 @@ d AS (SELECT upstream_id, med, list_sort(list_transform(pv, lambda x: abs(x - me
 SELECT r.upstream_id, r.endpoint_id, r.p50_us, r.ratio > (d.med + d.mad) * 2.0::DOUBLE AS bad
 FROM r JOIN d ON r.upstream_id = d.upstream_id
 """
+
+ENDPOINT_VERDICTS_SQL = f"""
+WITH r0 AS ({ENDPOINT_TRAFFIC_REPORT_SQL}),
+r AS (SELECT *, ((p50_us // 1000) + 1)::DOUBLE
+                / ((max(p50_us) OVER (PARTITION BY upstream_id) // 1000) + 1)::DOUBLE AS lat
+      FROM r0 WHERE upstream_id IS NOT NULL),
+g AS (SELECT upstream_id, list(lat) FILTER (WHERE lat IS NOT NULL) AS l1, list(net_error_ratio) AS l2,
+             list(app_error_ratio) AS l3, count(*) FILTER (WHERE p50_us IS NULL) AS missing
+      FROM r GROUP BY upstream_id),
+p AS (SELECT upstream_id, missing,
+             CASE WHEN len(l1) % 2 = 0 THEN list_append(l1, 0.0::DOUBLE) ELSE l1 END AS p1,
+             CASE WHEN len(l2) % 2 = 0 THEN list_append(l2, 0.0::DOUBLE) ELSE l2 END AS p2,
+             CASE WHEN len(l3) % 2 = 0 THEN list_append(l3, 0.0::DOUBLE) ELSE l3 END AS p3 FROM g),
+m AS (SELECT *, list_sort(p1)[len(p1) // 2 + 1] AS m1, list_sort(p2)[len(p2) // 2 + 1] AS m2,
+             list_sort(p3)[len(p3) // 2 + 1] AS m3 FROM p),
+d AS (SELECT upstream_id, missing, m1, m2, m3,
+             list_sort(list_transform(p1, lambda x: abs(x - m1)))[len(p1) // 2 + 1] AS d1,
+             list_sort(list_transform(p2, lambda x: abs(x - m2)))[len(p2) // 2 + 1] AS d2,
+             list_sort(list_transform(p3, lambda x: abs(x - m3)))[len(p3) // 2 + 1] AS d3 FROM m)
+SELECT r.upstream_id, r.endpoint_id,
+       CASE WHEN d.missing > 0 THEN []::INTEGER[]
+            ELSE list_filter([CASE WHEN r.lat > (d.m1 + d.d1) * 2.0::DOUBLE THEN 1 END,
+                              CASE WHEN r.net_error_ratio > (d.m2 + d.d2) * 1.5::DOUBLE THEN 2 END,
+                              CASE WHEN r.app_error_ratio > (d.m3 + d.d3) * 1.5::DOUBLE THEN 3 END]::INTEGER[],
+                             lambda x: x IS NOT NULL) END AS codes
+FROM r JOIN d ON r.upstream_id = d.upstream_id
+"""
+
+TOP_LOCATIONS_SQL = """
+WITH a AS (SELECT DISTINCT request_id, attempt_no, location_id, status, net_error, latency_us AS v
+           FROM attempts WHERE location_id IS NOT NULL),
+s AS (SELECT location_id, count(*) AS total, count(*) FILTER (WHERE net_error) AS ne,
+             count(*) FILTER (WHERE status = 500) AS n500,
+             count(*) FILTER (WHERE status >= 200 AND status < 300) AS n2xx FROM a GROUP BY location_id),
+b AS (SELECT location_id, v, length(bin(v | 255)) - 8 AS sh FROM a WHERE v >= 0 AND v < 4294967296),
+h AS (SELECT location_id, (v >> sh) << sh AS lo, (1::BIGINT << sh) AS width, count(*) AS n
+      FROM b GROUP BY location_id, lo, width),
+c AS (SELECT *, sum(n) OVER (PARTITION BY location_id ORDER BY lo ROWS UNBOUNDED PRECEDING) AS cum,
+             sum(n) OVER (PARTITION BY location_id) AS tot FROM h),
+q AS (SELECT location_id, min(lo + width - 1) FILTER (WHERE cum >= floor(50.0::DOUBLE / 100.0 * tot + 0.5)) AS p50
+      FROM c GROUP BY location_id),
+t AS (SELECT s.location_id, s.total::BIGINT AS total,
+             CASE WHEN s.total = 0 THEN 0.0 ELSE s.ne::DOUBLE / s.total END AS net_error_ratio,
+             CASE WHEN s.n2xx = 0 THEN 0.0 ELSE s.n500::DOUBLE / s.n2xx END AS app_error_ratio,
+             q.p50::BIGINT AS p50_us
+      FROM s LEFT JOIN q ON s.location_id = q.location_id),
+k AS (SELECT *, row_number() OVER (ORDER BY net_error_ratio DESC, app_error_ratio DESC, p50_us DESC NULLS LAST,
+                                   total DESC, location_id ASC) AS rank FROM t)
+SELECT rank::INTEGER AS rank, location_id, total, net_error_ratio, app_error_ratio, p50_us FROM k WHERE rank <= 10
+"""

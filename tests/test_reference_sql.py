@@ -25,6 +25,8 @@ CASES = [
     (traffic.hourly_endpoint_load, traffic.HOURLY_ENDPOINT_LOAD_SQL, ["endpoint_id", "hour"]),
     (traffic.ratio_outliers, traffic.RATIO_OUTLIERS_SQL, ["endpoint_id"]),
     (traffic.latency_outliers, traffic.LATENCY_OUTLIERS_SQL, ["endpoint_id"]),
+    (traffic.endpoint_verdicts, traffic.ENDPOINT_VERDICTS_SQL, ["endpoint_id"]),
+    (traffic.top_locations, traffic.TOP_LOCATIONS_SQL, ["rank"]),
     (traffic.corrected_latency_histogram, traffic.CORRECTED_LATENCY_HISTOGRAM_SQL, ["endpoint_id", "lo"]),
     (traffic.rolling_failure_rate, traffic.ROLLING_FAILURE_RATE_SQL, ["endpoint_id", "bucket"]),
     (traffic.status_counts, traffic.STATUS_COUNTS_SQL, ["endpoint_id", "status"]),
@@ -35,6 +37,14 @@ CASES = [
 ]
 
 
+def _plain(df):
+    """Array cells as tuples, so that frames with list columns compare by value."""
+    for c in df.columns:
+        if df[c].map(lambda x: hasattr(x, "__len__") and not isinstance(x, str)).any():
+            df[c] = df[c].map(lambda x: tuple(int(v) for v in x) if x is not None else None)
+    return df
+
+
 def _duck(data_dir, sql):
     con = duckdb.connect()
     for t in ("container_events", "kv_log", "attempts", "list_store", "inspections"):
@@ -46,8 +56,8 @@ def _duck(data_dir, sql):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_job_matches_reference_sql(spark, data_root, job, sql, key, scale):
     d = os.path.join(data_root, scale)
-    got = job(spark, d).toPandas()
-    exp = _duck(d, sql)
+    got = _plain(job(spark, d).toPandas())
+    exp = _plain(_duck(d, sql))
     assert list(got.columns) == list(exp.columns)
     got = got.sort_values(key, na_position="first").reset_index(drop=True)
     exp = exp.sort_values(key, na_position="first").reset_index(drop=True)

@@ -581,3 +581,25 @@ k AS (SELECT *, row_number() OVER (ORDER BY net_error_ratio DESC, app_error_rati
                                    total DESC, location_id ASC) AS rank FROM t)
 SELECT rank::INTEGER AS rank, location_id, total, net_error_ratio, app_error_ratio, p50_us FROM k WHERE rank <= 10
 """
+
+TOP_ENDPOINTS_SQL = f"""
+WITH r AS ({ENDPOINT_TRAFFIC_REPORT_SQL}),
+v AS ({ENDPOINT_VERDICTS_SQL}),
+k AS (SELECT r.*, v.codes,
+             row_number() OVER (ORDER BY r.net_error_ratio DESC, r.app_error_ratio DESC, r.p50_us DESC NULLS LAST,
+                                r.total DESC, r.endpoint_id ASC) AS rank
+      FROM r JOIN v ON r.endpoint_id = v.endpoint_id WHERE r.upstream_id = 'up-checkout-000')
+SELECT rank::INTEGER AS rank, endpoint_id, total, net_error_ratio, app_error_ratio, p50_us, codes
+FROM k WHERE rank <= 5
+"""
+
+MERGE_HOURLY_HISTOGRAMS_SQL = """
+WITH a AS (SELECT DISTINCT request_id, attempt_no, upstream_id, endpoint_id, ts, latency_us AS v
+           FROM attempts WHERE upstream_id IS NOT NULL),
+b AS (SELECT upstream_id, endpoint_id, epoch_us(ts) // 3600000000 AS hr, v, length(bin(v | 255)) - 8 AS sh
+      FROM a WHERE v >= 0 AND v < 4294967296),
+h AS (SELECT upstream_id, endpoint_id, hr, (v >> sh) << sh AS lo, count(*) AS n FROM b GROUP BY 1, 2, 3, 4),
+m AS (SELECT upstream_id, lo AS x, n, length(bin(lo | 31)) - 5 AS sh FROM h WHERE lo < 67108864)
+SELECT upstream_id, (x >> sh) << sh AS lo, (1::BIGINT << sh) AS width, sum(n)::BIGINT AS n
+FROM m GROUP BY upstream_id, lo, width
+"""

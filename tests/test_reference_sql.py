@@ -27,6 +27,8 @@ CASES = [
     (traffic.latency_outliers, traffic.LATENCY_OUTLIERS_SQL, ["endpoint_id"]),
     (traffic.endpoint_verdicts, traffic.ENDPOINT_VERDICTS_SQL, ["endpoint_id"]),
     (traffic.top_locations, traffic.TOP_LOCATIONS_SQL, ["rank"]),
+    (traffic.top_endpoints, traffic.TOP_ENDPOINTS_SQL, ["rank"]),
+    (traffic.merge_hourly_histograms, traffic.MERGE_HOURLY_HISTOGRAMS_SQL, ["upstream_id", "lo"]),
     (traffic.corrected_latency_histogram, traffic.CORRECTED_LATENCY_HISTOGRAM_SQL, ["endpoint_id", "lo"]),
     (traffic.rolling_failure_rate, traffic.ROLLING_FAILURE_RATE_SQL, ["endpoint_id", "bucket"]),
     (traffic.status_counts, traffic.STATUS_COUNTS_SQL, ["endpoint_id", "status"]),

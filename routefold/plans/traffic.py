@@ -603,3 +603,21 @@ m AS (SELECT upstream_id, lo AS x, n, length(bin(lo | 31)) - 5 AS sh FROM h WHER
 SELECT upstream_id, (x >> sh) << sh AS lo, (1::BIGINT << sh) AS width, sum(n)::BIGINT AS n
 FROM m GROUP BY upstream_id, lo, width
 """
+
+HISTOGRAM_CDF_SQL = """
+WITH a AS (SELECT DISTINCT request_id, attempt_no, endpoint_id, latency_us AS v FROM attempts),
+b AS (SELECT endpoint_id, v, length(bin(v | 255)) - 8 AS sh FROM a WHERE v >= 0 AND v < 4294967296),
+h AS (SELECT endpoint_id, (v >> sh) << sh AS lo, (1::BIGINT << sh) AS width, count(*) AS n
+      FROM b GROUP BY endpoint_id, lo, width),
+c AS (SELECT *, sum(n) OVER (PARTITION BY endpoint_id ORDER BY lo ROWS UNBOUNDED PRECEDING) AS cum,
+             sum(n) OVER (PARTITION BY endpoint_id) AS total FROM h),
+t AS (SELECT unnest(range(0, 64)) AS k),
+r AS (SELECT c.*, t.k, 100.0::DOUBLE * (1.0::DOUBLE - pow(2.0::DOUBLE, -t.k::DOUBLE)) AS tick FROM c JOIN t ON true),
+hit AS (SELECT * FROM r WHERE cum >= greatest(floor(tick / 100.0::DOUBLE * total + 0.5), 1)
+                           AND cum - n < greatest(floor(tick / 100.0::DOUBLE * total + 0.5), 1)),
+st AS (SELECT endpoint_id, min(k) FILTER (WHERE cum = total) AS stop FROM hit GROUP BY endpoint_id),
+j AS (SELECT hit.* , st.stop FROM hit JOIN st ON hit.endpoint_id IS NOT DISTINCT FROM st.endpoint_id)
+SELECT endpoint_id, tick, cum::BIGINT AS count, lo + width - 1 AS value_us FROM j WHERE k <= stop
+UNION ALL
+SELECT endpoint_id, 100.0::DOUBLE AS tick, cum::BIGINT AS count, lo + width - 1 AS value_us FROM j WHERE k = stop
+"""

@@ -21,6 +21,7 @@ CASES = [
     (traffic.latency_histogram, traffic.LATENCY_HISTOGRAM_SQL, ["endpoint_id", "lo"]),
     (traffic.histogram_quantiles, traffic.HISTOGRAM_QUANTILES_SQL, ["endpoint_id", "q"]),
     (traffic.histogram_summary, traffic.HISTOGRAM_SUMMARY_SQL, ["endpoint_id"]),
+    (traffic.histogram_cdf, traffic.HISTOGRAM_CDF_SQL, ["endpoint_id", "tick", "count"]),
     (traffic.endpoint_traffic_report, traffic.ENDPOINT_TRAFFIC_REPORT_SQL, ["endpoint_id"]),
     (traffic.hourly_endpoint_load, traffic.HOURLY_ENDPOINT_LOAD_SQL, ["endpoint_id", "hour"]),
     (traffic.ratio_outliers, traffic.RATIO_OUTLIERS_SQL, ["endpoint_id"]),

@@ -370,3 +370,19 @@ SELECT container_id, observed_at AT TIME ZONE 'UTC' AS observed_at,
        'http://' || ip || ':' || CAST(port AS VARCHAR) AS url
 FROM q WHERE hv IS NOT NULL
 """
+
+PORT_INVENTORY_SQL = """
+WITH i AS (SELECT DISTINCT container_id, observed_at, name, image, running, ip, env, to_json(ports) AS pj, ports
+           FROM inspections),
+e AS (SELECT container_id, observed_at, unnest(map_entries(ports)) AS en FROM i WHERE ports IS NOT NULL),
+p AS (SELECT container_id, observed_at, split_part(en.key, '/', 1) AS private_port,
+             CASE WHEN strpos(en.key, '/') > 0 THEN split_part(en.key, '/', -1) ELSE 'tcp' END AS protocol,
+             en.value AS bindings FROM e),
+u AS (SELECT container_id, observed_at, private_port, protocol, unnest(bindings) AS b
+      FROM p WHERE bindings IS NOT NULL AND len(bindings) > 0)
+SELECT container_id, observed_at AT TIME ZONE 'UTC' AS observed_at, private_port, protocol,
+       b.host_ip AS host_ip, b.host_port AS public_port FROM u
+UNION ALL
+SELECT container_id, observed_at AT TIME ZONE 'UTC', private_port, protocol, NULL, private_port
+FROM p WHERE bindings IS NULL OR len(bindings) = 0
+"""

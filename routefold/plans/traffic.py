@@ -621,3 +621,22 @@ SELECT endpoint_id, tick, cum::BIGINT AS count, lo + width - 1 AS value_us FROM
 UNION ALL
 SELECT endpoint_id, 100.0::DOUBLE AS tick, cum::BIGINT AS count, lo + width - 1 AS value_us FROM j WHERE k = stop
 """
+
+ROLLING_LATENCY_QUANTILES_SQL = """
+WITH a AS (SELECT DISTINCT request_id, attempt_no, upstream_id, ts, latency_us AS v FROM attempts
+           WHERE upstream_id IS NOT NULL),
+s AS (SELECT upstream_id, epoch_us(ts) // 600000000 AS slot, v FROM a),
+live AS (SELECT DISTINCT upstream_id, slot FROM s),
+b AS (SELECT upstream_id, slot, v, length(bin(v | 255)) - 8 AS sh FROM s WHERE v >= 0 AND v < 4294967296),
+h AS (SELECT upstream_id, slot, (v >> sh) << sh AS lo, (1::BIGINT << sh) AS width, count(*) AS n
+      FROM b GROUP BY 1, 2, 3, 4),
+f AS (SELECT upstream_id, slot + unnest(range(0, 6)) AS target, lo, width, n FROM h),
+m AS (SELECT f.upstream_id, f.target AS slot, lo, width, sum(n) AS n FROM f
+      JOIN live ON f.upstream_id = live.upstream_id AND f.target = live.slot GROUP BY 1, 2, 3, 4),
+c AS (SELECT *, sum(n) OVER (PARTITION BY upstream_id, slot ORDER BY lo ROWS UNBOUNDED PRECEDING) AS cum,
+             sum(n) OVER (PARTITION BY upstream_id, slot) AS tot FROM m)
+SELECT upstream_id, make_timestamp(slot * 600000000) AS slot,
+       min(lo + width - 1) FILTER (WHERE cum >= floor(50.0::DOUBLE / 100.0 * tot + 0.5))::BIGINT AS p50_us,
+       min(lo + width - 1) FILTER (WHERE cum >= floor(99.0::DOUBLE / 100.0 * tot + 0.5))::BIGINT AS p99_us
+FROM c GROUP BY upstream_id, slot
+"""

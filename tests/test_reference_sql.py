@@ -10,8 +10,11 @@ from routefold.plans import catalog, routing, traffic
 CASES = [
     (routing.classify_lifecycle, routing.CLASSIFY_LIFECYCLE_SQL, ["seq"]),
     (routing.crash_loop_containers, routing.CRASH_LOOP_CONTAINERS_SQL, ["id", "hour"]),
+    (routing.port_inventory, routing.PORT_INVENTORY_SQL,
+     ["container_id", "observed_at", "private_port", "protocol", "host_ip", "public_port"]),
     (routing.container_endpoints, routing.CONTAINER_ENDPOINTS_SQL, ["container_id", "observed_at", "pos", "url"]),
     (traffic.rolling_counts, traffic.ROLLING_COUNTS_SQL, ["endpoint_id", "bucket"]),
+    (traffic.rolling_latency_quantiles, traffic.ROLLING_LATENCY_QUANTILES_SQL, ["upstream_id", "slot"]),
     (traffic.alert_episodes, traffic.ALERT_EPISODES_SQL, ["endpoint_id", "started"]),
     (traffic.client_sessions, traffic.CLIENT_SESSIONS_SQL, ["client", "started"]),
     (catalog.catalog_log_state, catalog.CATALOG_LOG_STATE_SQL, ["name"]),

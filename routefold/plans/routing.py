@@ -386,3 +386,19 @@ UNION ALL
 SELECT container_id, observed_at AT TIME ZONE 'UTC', private_port, protocol, NULL, private_port
 FROM p WHERE bindings IS NULL OR len(bindings) = 0
 """
+
+CONTAINER_ENV_ATTRIBUTES_SQL = r"""
+WITH i AS (SELECT DISTINCT container_id, observed_at, name, image, running, ip, env, to_json(ports) AS pj
+           FROM inspections WHERE env IS NOT NULL),
+n AS (SELECT *, row_number() OVER () AS iid FROM i),
+e AS (SELECT iid, container_id, observed_at, unnest(env) AS entry, generate_subscripts(env, 1) AS idx FROM n),
+k AS (SELECT *, split_part(entry, '=', 1) AS key, substr(entry, strpos(entry, '=') + 1) AS value,
+             trim(substr(entry, strpos(entry, '=') + 1), ' ' || chr(9)) AS tv
+      FROM e WHERE strpos(entry, '=') > 0),
+l AS (SELECT *, row_number() OVER (PARTITION BY iid, key ORDER BY idx DESC) AS rn FROM k)
+SELECT container_id, observed_at AT TIME ZONE 'UTC' AS observed_at, key, value,
+       CASE WHEN regexp_full_match(tv, '[+-]?[0-9]+') AND TRY_CAST(tv AS BIGINT) IS NOT NULL
+            THEN TRY_CAST(tv AS BIGINT) ELSE -1 END AS as_int,
+       lower(tv) NOT IN ('', '0', 'no', 'false', 'none') AS as_bool
+FROM l WHERE rn = 1
+"""

@@ -10,6 +10,8 @@ from routefold.plans import catalog, routing, traffic
 CASES = [
     (routing.classify_lifecycle, routing.CLASSIFY_LIFECYCLE_SQL, ["seq"]),
     (routing.crash_loop_containers, routing.CRASH_LOOP_CONTAINERS_SQL, ["id", "hour"]),
+    (routing.container_env_attributes, routing.CONTAINER_ENV_ATTRIBUTES_SQL,
+     ["container_id", "observed_at", "key", "value"]),
     (routing.port_inventory, routing.PORT_INVENTORY_SQL,
      ["container_id", "observed_at", "private_port", "protocol", "host_ip", "public_port"]),
     (routing.container_endpoints, routing.CONTAINER_ENDPOINTS_SQL, ["container_id", "observed_at", "pos", "url"]),

@@ -402,3 +402,20 @@ SELECT container_id, observed_at AT TIME ZONE 'UTC' AS observed_at, key, value,
        lower(tv) NOT IN ('', '0', 'no', 'false', 'none') AS as_bool
 FROM l WHERE rn = 1
 """
+
+SEED_ROUTES_FROM_LISTING_SQL = r"""
+WITH i AS (SELECT * FROM inspections WHERE observed_at <= TIMESTAMPTZ '2026-03-05 00:00:00+00'),
+r AS (SELECT *, row_number() OVER (PARTITION BY container_id ORDER BY observed_at DESC, ip DESC) AS rn FROM i),
+v AS (SELECT container_id, ip,
+             list_filter(env, lambda x: starts_with(x, 'WEB_HOSTNAME='))[-1] AS hv,
+             list_filter(env, lambda x: starts_with(x, 'WEB_PORT='))[-1] AS pv
+      FROM r WHERE rn = 1 AND running),
+p AS (SELECT *, string_split(substr(hv, 14), '|') AS hosts, trim(substr(pv, 10), ' ' || chr(9)) AS pt FROM v),
+q AS (SELECT *, CASE WHEN pv IS NULL THEN 80
+                     WHEN NOT regexp_full_match(pt, '[+-]?[0-9]+') OR TRY_CAST(pt AS BIGINT) IS NULL
+                          OR TRY_CAST(pt AS BIGINT) < 1 THEN 80
+                     ELSE TRY_CAST(pt AS BIGINT) % 4294967296 END AS port FROM p)
+SELECT container_id, (generate_subscripts(hosts, 1) - 1)::INTEGER AS pos, unnest(hosts) AS host,
+       'http://' || ip || ':' || CAST(port AS VARCHAR) AS url, 'add' AS op
+FROM q WHERE hv IS NOT NULL
+"""

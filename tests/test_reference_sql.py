@@ -10,6 +10,7 @@ from routefold.plans import catalog, routing, traffic
 CASES = [
     (routing.classify_lifecycle, routing.CLASSIFY_LIFECYCLE_SQL, ["seq"]),
     (routing.crash_loop_containers, routing.CRASH_LOOP_CONTAINERS_SQL, ["id", "hour"]),
+    (routing.seed_routes_from_listing, routing.SEED_ROUTES_FROM_LISTING_SQL, ["container_id", "pos"]),
     (routing.container_env_attributes, routing.CONTAINER_ENV_ATTRIBUTES_SQL,
      ["container_id", "observed_at", "key", "value"]),
     (routing.port_inventory, routing.PORT_INVENTORY_SQL,

@@ -640,3 +640,13 @@ SELECT upstream_id, make_timestamp(slot * 600000000) AS slot,
        min(lo + width - 1) FILTER (WHERE cum >= floor(99.0::DOUBLE / 100.0 * tot + 0.5))::BIGINT AS p99_us
 FROM c GROUP BY upstream_id, slot
 """
+
+KEY_REQUESTS_SQL = """
+WITH a AS (SELECT DISTINCT ON (request_id, attempt_no) request_id, attempt_no,
+                  headers['Authorization'][1] AS auth FROM attempts),
+b AS (SELECT request_id, attempt_no, CASE WHEN starts_with(auth, 'Basic ') THEN substr(auth, 7) END AS b64 FROM a),
+d AS (SELECT request_id, attempt_no,
+             CASE WHEN regexp_full_match(b64, '(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?')
+                  THEN try(decode(from_base64(b64))) END AS txt FROM b)
+SELECT request_id, attempt_no, split_part(txt, ':', 1) AS key FROM d WHERE strpos(txt, ':') > 0
+"""

@@ -42,6 +42,7 @@ CASES = [
     (traffic.status_ratio, traffic.STATUS_RATIO_SQL, ["upstream_id"]),
     (traffic.retry_outcomes, traffic.RETRY_OUTCOMES_SQL, ["upstream_id"]),
     (traffic.busiest_clients, traffic.BUSIEST_CLIENTS_SQL, ["host", "rank"]),
+    (traffic.key_requests, traffic.KEY_REQUESTS_SQL, ["request_id", "attempt_no"]),
     (traffic.audit_retryable_attempts, traffic.AUDIT_RETRYABLE_ATTEMPTS_SQL, ["request_id", "attempt_no"]),
 ]
 

@@ -650,3 +650,15 @@ d AS (SELECT request_id, attempt_no,
                   THEN try(decode(from_base64(b64))) END AS txt FROM b)
 SELECT request_id, attempt_no, split_part(txt, ':', 1) AS key FROM d WHERE strpos(txt, ':') > 0
 """
+
+MATCH_LOCATIONS_SQL = """
+WITH a AS (SELECT DISTINCT request_id, attempt_no, host, location_id, url FROM attempts WHERE attempt_no = 1),
+c AS (SELECT a.request_id, l.location_id AS lid, length(l.path) AS plen
+      FROM a JOIN locations l ON l.hostname = a.host
+      WHERE regexp_full_match(split_part(a.url, '?', 1), l.path)),
+b AS (SELECT request_id, lid AS matched,
+             row_number() OVER (PARTITION BY request_id ORDER BY plen DESC, lid ASC) AS rn FROM c)
+SELECT a.request_id, b.matched AS matched_location_id, a.location_id AS logged_location_id,
+       (b.matched IS NOT DISTINCT FROM a.location_id) AS agrees
+FROM a LEFT JOIN b ON a.request_id = b.request_id AND b.rn = 1
+"""

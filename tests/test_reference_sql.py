@@ -43,6 +43,7 @@ CASES = [
     (traffic.retry_outcomes, traffic.RETRY_OUTCOMES_SQL, ["upstream_id"]),
     (traffic.busiest_clients, traffic.BUSIEST_CLIENTS_SQL, ["host", "rank"]),
     (traffic.key_requests, traffic.KEY_REQUESTS_SQL, ["request_id", "attempt_no"]),
+    (traffic.match_locations, traffic.MATCH_LOCATIONS_SQL, ["request_id"]),
     (traffic.audit_retryable_attempts, traffic.AUDIT_RETRYABLE_ATTEMPTS_SQL, ["request_id", "attempt_no"]),
 ]
 
@@ -57,7 +58,7 @@ def _plain(df):
 
 def _duck(data_dir, sql):
     con = duckdb.connect()
-    for t in ("container_events", "kv_log", "attempts", "list_store", "inspections"):
+    for t in ("container_events", "kv_log", "attempts", "list_store", "inspections", "locations"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, t)}.parquet')")
     return con.sql(sql).df()
 

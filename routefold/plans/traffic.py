@@ -662,3 +662,17 @@ SELECT a.request_id, b.matched AS matched_location_id, a.location_id AS logged_l
        (b.matched IS NOT DISTINCT FROM a.location_id) AS agrees
 FROM a LEFT JOIN b ON a.request_id = b.request_id AND b.rn = 1
 """
+
+REWRITE_REQUEST_URLS_SQL = r"""
+WITH a AS (SELECT DISTINCT ON (request_id, attempt_no) request_id, attempt_no, location_id, url, headers
+           FROM attempts WHERE attempt_no = 1),
+j AS (SELECT a.request_id, a.location_id, a.url, a.headers, l.rewrite_regexp AS rx,
+             regexp_extract(coalesce(l.rewrite_replacement, ''), '\{\{\.Request\.Header\.Get "([^"]*)"\}\}', 1) AS hn,
+             coalesce(l.rewrite_replacement, '') AS rep, l.rewrite_redirect
+      FROM a JOIN locations l ON a.location_id = l.location_id WHERE l.rewrite_regexp IS NOT NULL),
+r AS (SELECT *, replace(rep, '{{.Request.Header.Get "' || hn || '"}}', coalesce(headers[hn][1], '')) AS filled FROM j)
+SELECT request_id, location_id, url AS old_url,
+       regexp_replace(url, rx, regexp_replace(filled, '\$([0-9])', '\\\1', 'g')) AS new_url,
+       rewrite_redirect AS redirect
+FROM r
+"""

@@ -44,6 +44,7 @@ CASES = [
     (traffic.busiest_clients, traffic.BUSIEST_CLIENTS_SQL, ["host", "rank"]),
     (traffic.key_requests, traffic.KEY_REQUESTS_SQL, ["request_id", "attempt_no"]),
     (traffic.match_locations, traffic.MATCH_LOCATIONS_SQL, ["request_id"]),
+    (traffic.rewrite_request_urls, traffic.REWRITE_REQUEST_URLS_SQL, ["request_id"]),
     (traffic.audit_retryable_attempts, traffic.AUDIT_RETRYABLE_ATTEMPTS_SQL, ["request_id", "attempt_no"]),
 ]
 

@@ -676,3 +676,17 @@ SELECT request_id, location_id, url AS old_url,
        rewrite_redirect AS redirect
 FROM r
 """
+
+TTL_COUNTERS_SQL = """
+WITH a AS (SELECT DISTINCT request_id, attempt_no, remote_addr, ts FROM attempts),
+c AS (SELECT request_id, attempt_no, regexp_extract(remote_addr, '^(.*):[^:]*$', 1) AS client,
+             epoch_us(ts) AS us, epoch_us(ts) // 1000000 AS t FROM a),
+l AS (SELECT *, lag(t) OVER (PARTITION BY client ORDER BY t, us, request_id, attempt_no) AS pt FROM c),
+s AS (SELECT *, sum(CASE WHEN pt IS NULL OR t - pt >= 60 THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY client ORDER BY t, us, request_id, attempt_no ROWS UNBOUNDED PRECEDING) AS sid
+      FROM l),
+r AS (SELECT *, min(t) OVER (PARTITION BY client, sid) AS st,
+             row_number() OVER (PARTITION BY client, sid ORDER BY t, us, request_id, attempt_no) AS running FROM s)
+SELECT request_id, attempt_no, client, make_timestamp(st * 1000000) AS session_start, running::BIGINT AS running
+FROM r
+"""

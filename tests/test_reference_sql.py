@@ -20,6 +20,7 @@ CASES = [
     (traffic.rolling_latency_quantiles, traffic.ROLLING_LATENCY_QUANTILES_SQL, ["upstream_id", "slot"]),
     (traffic.alert_episodes, traffic.ALERT_EPISODES_SQL, ["endpoint_id", "started"]),
     (traffic.client_sessions, traffic.CLIENT_SESSIONS_SQL, ["client", "started"]),
+    (traffic.ttl_counters, traffic.TTL_COUNTERS_SQL, ["request_id", "attempt_no"]),
     (catalog.catalog_log_state, catalog.CATALOG_LOG_STATE_SQL, ["name"]),
     (catalog.catalog_change_events, catalog.CATALOG_CHANGE_EVENTS_SQL, ["modified_index"]),
     (catalog.list_store_hosts, catalog.LIST_STORE_HOSTS_SQL, ["key", "pos"]),

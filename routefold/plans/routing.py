@@ -419,3 +419,20 @@ SELECT container_id, (generate_subscripts(hosts, 1) - 1)::INTEGER AS pos, unnest
        'http://' || ip || ':' || CAST(port AS VARCHAR) AS url, 'add' AS op
 FROM q WHERE hv IS NOT NULL
 """
+
+INGEST_CONTAINER_FEED_SQL = """
+WITH k AS (SELECT id, status, time, min(seq) AS seq, arg_min_null(image, seq) AS image
+           FROM container_events WHERE time <> 0 GROUP BY id, status, time)
+SELECT seq, id, status, image, make_timestamp(time * 1000000) AS event_time FROM k
+"""
+
+CONTAINER_FEED_QUALITY_SQL = """
+WITH nz AS (SELECT * FROM container_events WHERE time <> 0),
+s AS (SELECT DISTINCT seq, id, status, time FROM nz),
+e AS (SELECT DISTINCT id, status, time FROM s)
+SELECT 'rows_read' AS metric, (SELECT count(*) FROM container_events)::BIGINT AS n
+UNION ALL SELECT 'zero_time_dropped', (SELECT count(*) FROM container_events WHERE time = 0)::BIGINT
+UNION ALL SELECT 'copies_dropped', ((SELECT count(*) FROM nz) - (SELECT count(*) FROM s))::BIGINT
+UNION ALL SELECT 'replays_dropped', ((SELECT count(*) FROM s) - (SELECT count(*) FROM e))::BIGINT
+UNION ALL SELECT 'events_kept', (SELECT count(*) FROM e)::BIGINT
+"""

@@ -9,6 +9,8 @@ from routefold.plans import catalog, routing, traffic
 
 CASES = [
     (routing.classify_lifecycle, routing.CLASSIFY_LIFECYCLE_SQL, ["seq"]),
+    (routing.ingest_container_feed, routing.INGEST_CONTAINER_FEED_SQL, ["seq"]),
+    (routing.container_feed_quality, routing.CONTAINER_FEED_QUALITY_SQL, ["metric"]),
     (routing.crash_loop_containers, routing.CRASH_LOOP_CONTAINERS_SQL, ["id", "hour"]),
     (routing.seed_routes_from_listing, routing.SEED_ROUTES_FROM_LISTING_SQL, ["container_id", "pos"]),
     (routing.container_env_attributes, routing.CONTAINER_ENV_ATTRIBUTES_SQL,

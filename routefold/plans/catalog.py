@@ -188,3 +188,34 @@ WHERE shaped AND u.colon = ':' AND NOT regexp_matches(u.address, '[\[\] ]')
   AND regexp_full_match(u.port, '[0-9]+') AND length(ltrim(u.port, '0')) <= 10
   AND CAST(u.port AS HUGEINT) <= 4294967295
 """
+
+AUDIT_CATALOG_SQL = f"""
+WITH st AS ({CATALOG_LOG_STATE_SQL}),
+cur AS (SELECT substr(key, 8) AS name, arg_max(action, modified_index) AS action,
+               arg_max_null(value, modified_index) AS value
+        FROM (SELECT DISTINCT modified_index, action, key, value FROM kv_log WHERE starts_with(key, '/proxy/'))
+        GROUP BY key),
+hosts AS (SELECT split_part(name, '/', 2) AS host FROM st WHERE kind = 'host'),
+ups AS (SELECT split_part(name, '/', 2) AS upstream FROM st WHERE kind = 'upstream'),
+lu AS (SELECT split_part(name, '/', 2) AS host, split_part(name, '/', 4) AS location, value AS key_upstream
+       FROM cur WHERE action NOT IN ('delete', 'expire')
+         AND regexp_full_match(name, 'hosts/[^/]+/locations/[^/]+/upstream')),
+locs AS (SELECT l.host, l.location, coalesce(lu.key_upstream, l.json_upstream) AS upstream
+         FROM (SELECT split_part(name, '/', 2) AS host, split_part(name, '/', 4) AS location,
+                      json_extract_string(value, '$.Upstream') AS json_upstream FROM st WHERE kind = 'location') l
+         LEFT JOIN lu ON l.host = lu.host AND l.location = lu.location),
+eps AS (SELECT split_part(name, '/', 2) AS upstream, split_part(name, '/', 4) AS endpoint, value AS url
+        FROM st WHERE kind = 'endpoint'),
+used AS (SELECT DISTINCT upstream FROM locs WHERE upstream IS NOT NULL)
+SELECT DISTINCT kind, subject FROM (
+  SELECT 'location_without_host' AS kind, host || '/' || location AS subject FROM locs
+    WHERE host NOT IN (SELECT host FROM hosts)
+  UNION ALL SELECT 'location_without_upstream', host || '/' || location FROM locs
+    WHERE upstream IS NULL OR upstream NOT IN (SELECT upstream FROM ups)
+  UNION ALL SELECT 'upstream_in_use', upstream FROM ups WHERE upstream IN (SELECT upstream FROM used)
+  UNION ALL SELECT 'upstream_unused', upstream FROM ups WHERE upstream NOT IN (SELECT upstream FROM used)
+  UNION ALL SELECT 'endpoint_without_upstream', upstream || '/' || endpoint FROM eps
+    WHERE upstream NOT IN (SELECT upstream FROM ups)
+  UNION ALL SELECT 'duplicate_endpoint_url', upstream || '/' || url FROM eps
+    GROUP BY upstream, url HAVING count(*) > 1)
+"""

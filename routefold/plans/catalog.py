@@ -219,3 +219,17 @@ SELECT DISTINCT kind, subject FROM (
   UNION ALL SELECT 'duplicate_endpoint_url', upstream || '/' || url FROM eps
     GROUP BY upstream, url HAVING count(*) > 1)
 """
+
+LIVE_LEASES_SQL = r"""
+WITH k AS (SELECT DISTINCT modified_index, action, key, value, ttl, expiration FROM kv_log
+           WHERE regexp_matches(key, '/upstreams/([^/]+)/endpoints/([^/]+)$')
+             AND ttl IS NOT NULL AND expiration IS NOT NULL),
+t AS (SELECT * FROM k WHERE epoch_us(expiration) // 1000000 - ttl <= epoch_us(TIMESTAMPTZ '2026-03-03 12:00:00+00') // 1000000),
+l AS (SELECT key, arg_max(action, modified_index) AS action, arg_max(value, modified_index) AS value,
+             arg_max(expiration, modified_index) AS expiration FROM t GROUP BY key)
+SELECT regexp_extract(key, '/upstreams/([^/]+)/endpoints/([^/]+)$', 1) AS upstream,
+       regexp_extract(key, '/upstreams/([^/]+)/endpoints/([^/]+)$', 2) AS endpoint, value AS url,
+       expiration AT TIME ZONE 'UTC' AS expiration
+FROM l WHERE action IN ('create', 'set')
+  AND epoch_us(expiration) // 1000000 > epoch_us(TIMESTAMPTZ '2026-03-03 12:00:00+00') // 1000000
+"""

@@ -27,6 +27,7 @@ CASES = [
     (catalog.catalog_change_events, catalog.CATALOG_CHANGE_EVENTS_SQL, ["modified_index"]),
     (catalog.list_store_hosts, catalog.LIST_STORE_HOSTS_SQL, ["key", "pos"]),
     (catalog.audit_catalog, catalog.AUDIT_CATALOG_SQL, ["kind", "subject"]),
+    (catalog.live_leases, catalog.LIVE_LEASES_SQL, ["upstream", "endpoint"]),
     (traffic.traffic_stats, traffic.TRAFFIC_STATS_SQL, ["grain", "id"]),
     (traffic.latency_histogram, traffic.LATENCY_HISTOGRAM_SQL, ["endpoint_id", "lo"]),
     (traffic.histogram_quantiles, traffic.HISTOGRAM_QUANTILES_SQL, ["endpoint_id", "q"]),

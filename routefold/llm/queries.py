@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routefold.llm import byte_pairs, fingerprints, packing
+from routefold.llm import byte_pairs, copies, fingerprints, packing, personal
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -43,3 +43,13 @@ def pack_corpus(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into training sequences of at most 2048 tokens."""
     return pack_corpus(spark, _table(spark, data_dir, "documents"))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are exact copies of another, up to white space, and which of them stays."""
+    return copies.mark_copies(_table(spark, data_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of personal data in all documents."""
+    return personal.report(_table(spark, data_dir, "documents"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routefold.llm import byte_pairs, copies, fingerprints, packing, personal
+from routefold.llm import byte_pairs, copies, fingerprints, packing, personal, quality
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -53,3 +53,8 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spans of personal data in all documents."""
     return personal.report(_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality scores of all documents by rules learned from the ``labels`` table."""
+    return quality.score(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routefold.llm import byte_pairs, copies, fingerprints, packing, personal, quality
+from routefold.llm import byte_pairs, copies, fingerprints, near_copies, packing, personal, quality
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -58,3 +58,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality scores of all documents by rules learned from the ``labels`` table."""
     return quality.score(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def near_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their five-word shingles."""
+    return near_copies.group_near_copies(_table(spark, data_dir, "documents"))

@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     with the logarithm of the longest chain of links. Nodes may be of any type that can be ordered.
     """
     state = None
-    links = links.select("a", "b").filter("a != b")
+    links = materialize(links.select("a", "b").filter("a != b"), "links")
     while True:
         links = materialize(_toward_smallest(links), "links")
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()

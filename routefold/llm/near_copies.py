@@ -45,6 +45,11 @@ def _sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
             yield row + i, np.unique(hashes[at[i]:at[i + 1]])
 
 
+def _name(shingles: np.ndarray) -> int:
+    """A 64-bit name for a shingle set."""
+    return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
+
+
 def _signature(shingles: np.ndarray, factors: np.ndarray) -> bytes:
     """One 16-bit symbol for each factor: the upper bits of the smallest of all shingles times it."""
     least = np.full(len(factors), np.iinfo(np.uint64).max)
@@ -59,13 +64,13 @@ def describe(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factors = spans.mix(np.arange(1, CHUNKS * CHUNK_SYMBOLS + 1, dtype=np.uint64)) | np.uint64(1)
         for b in batches:
-            rows = [(len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(), _signature(s, factors)) if len(s)
+            rows = [(len(s), _name(s), _signature(s, factors)) if len(s)
                     else (0, None, None) for _, s in _sets(b.column(1), size)]
             n, node, signature = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(n, pa.int64()), pa.array(node, pa.binary()),
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(n, pa.int64()), pa.array(node, pa.int64()),
                                               pa.array(signature, pa.binary())], ["doc_id", "n_shingles", "node", "signature"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, node binary, signature binary")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, node long, signature binary")
 
 
 def families(classes: DataFrame) -> DataFrame:
@@ -82,7 +87,7 @@ def families(classes: DataFrame) -> DataFrame:
                                 .select(F.col("node").alias("a"), F.col("first").alias("b")).distinct())
 
 
-def _links(nodes: list[bytes], sets: list[np.ndarray], likeness: float) -> list[tuple[bytes, bytes]]:
+def _links(nodes: list[int], sets: list[np.ndarray], likeness: float) -> list[tuple[int, int]]:
     """Links that join all sets that are as alike as asked, directly or through others; at most one a set."""
     size = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), size)
@@ -119,12 +124,12 @@ def verified_links(docs: DataFrame, members: DataFrame, likeness: float, size: i
             rows = []
             for i, s in _sets(b.column(0), size):
                 # a repeated doc_id may bring another text along; its set has another name
-                if hashlib.blake2b(s.tobytes(), digest_size=16).digest() == node[i]:
-                    own = int.from_bytes(node[i][:8], "little") % parts[i]
+                if _name(s) == node[i]:
+                    own = node[i] % parts[i]
                     tiles = [min(own, p) * parts[i] + max(own, p) for p in range(parts[i])]
                     rows += [(component[i], t, node[i], s.astype("<u8").tobytes()) for t in tiles]
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(
-                (pa.binary(), pa.int64(), pa.binary(), pa.binary()))], ["component", "tile", "node", "shingles"])
+                (pa.int64(), pa.int64(), pa.int64(), pa.binary()))], ["component", "tile", "node", "shingles"])
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("node")
@@ -133,8 +138,8 @@ def verified_links(docs: DataFrame, members: DataFrame, likeness: float, size: i
 
     texts = docs.select("doc_id", "text").join(chosen, F.col("doc_id").eqNullSafe(F.col("member")))
     return (texts.select("text", "node", "component", "parts")
-            .mapInArrow(run, "component binary, tile long, node binary, shingles binary")
-            .groupBy("component", "tile").applyInPandas(compare, "a binary, b binary"))
+            .mapInArrow(run, "component long, tile long, node long, shingles binary")
+            .groupBy("component", "tile").applyInPandas(compare, "a long, b long"))
 
 
 def group_near_copies(docs: DataFrame, likeness: float = LIKENESS) -> DataFrame:

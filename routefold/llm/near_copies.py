@@ -161,3 +161,9 @@ def group_near_copies(docs: DataFrame, likeness: float = LIKENESS) -> DataFrame:
     out = described.join(named, "node", "left").withColumn(
         "component_id", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")))
     return out.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def drop_near_copies(docs: DataFrame, likeness: float = LIKENESS) -> DataFrame:
+    """``docs`` with one document of each group, all columns kept; rows without a doc_id always stay."""
+    gone = group_near_copies(docs, likeness).filter("not kept").select(F.col("doc_id").alias("gone")).distinct()
+    return docs.join(gone, docs["doc_id"] == F.col("gone"), "left_anti")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routefold.llm import byte_pairs, copies, fingerprints, near_copies, packing, personal, quality
+from routefold.llm import archives, byte_pairs, copies, fingerprints, lines, near_copies, packing, personal, quality, repeats
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -63,3 +63,20 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their five-word shingles."""
     return near_copies.group_near_copies(_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to web archives and read back, repeated payloads as revisits."""
+    return archives.read_records(archives.archive_pages(_table(spark, data_dir, "pages"))).drop("payload", "url")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """doc_id, n_words, n_removed, kept_sha256: documents without passages that occur earlier."""
+    kept = repeats.remove_repeats(_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """doc_id, n_lines, n_removed, kept_sha256: documents without lines that occur earlier, or nearly so."""
+    kept = lines.remove_repeated_lines(_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

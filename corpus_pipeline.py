@@ -8,16 +8,42 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routefold.llm import queries
+from routefold.llm import copies, near_copies, personal, quality, queries
 from routefold.session import materialize
 
 
+def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Leave out documents that rules learned from the ``labels`` table reject."""
+    return quality.keep_good(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+
+
+def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each text, up to white space."""
+    return copies.drop_copies(docs)
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each group that shares most of its word shingles."""
+    return near_copies.drop_near_copies(docs)
+
+
+def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Replace personal data in the texts by its kind in brackets."""
+    return personal.redact(docs)
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack the documents that are left into sequences of at most 2048 tokens."""
     return queries.pack_corpus(spark, docs)
 
 
-STAGES = [("pack_sequences", pack_sequences)]
+STAGES = [
+    ("keep_good_texts", keep_good_texts),
+    ("drop_exact_copies", drop_exact_copies),
+    ("drop_near_copies", drop_near_copies),
+    ("redact_personal_data", redact_personal_data),
+    ("pack_sequences", pack_sequences),
+]
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,12 +116,6 @@ def piece_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return lead[start]
 
 
-def gather(start: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """Indexes start, start + 1, ... of ``count`` elements each, one run after the other."""
-    ends = np.cumsum(count)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + count, count)
-
-
 class _PairRanks:
     """Merge ranks by pair of token ids, in hash tables that numpy can search for many pairs at once."""
 
@@ -204,12 +198,12 @@ class BytePairs:
             at = np.searchsorted(self._known, names)
         count = self._count[at][piece]
         total = np.concatenate([[0], np.cumsum(count)])
-        return self._ids[gather(self._start[at][piece], count)], total[np.searchsorted(start, bounds)]
+        return self._ids[spans.gather(self._start[at][piece], count)], total[np.searchsorted(start, bounds)]
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of the token ids, and where each text's bytes begin (plus the total)."""
         size = self._size[ids]
-        return self._text[gather(self._at[ids], size)], np.concatenate([[0], np.cumsum(size)])[bounds]
+        return self._text[spans.gather(self._at[ids], size)], np.concatenate([[0], np.cumsum(size)])[bounds]
 
     def _merge(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of distinct pieces: the lowest-ranked pair of each merges, the leftmost first, until none is left."""
@@ -218,7 +212,7 @@ class BytePairs:
         short = np.flatnonzero(size <= _LONG_PIECE)
         for i in np.flatnonzero(size > _LONG_PIECE):
             out[i] = self._merge_long(self._byte[data[start[i]:end[i]]].tolist())
-        token, piece = self._byte[data[gather(start[short], size[short])]], np.repeat(short.astype(np.int32), size[short])
+        token, piece = self._byte[data[spans.gather(start[short], size[short])]], np.repeat(short.astype(np.int32), size[short])
         rank = self._rank(token, piece)
         done = []
         while len(token):

@@ -70,45 +70,54 @@ def repeated_anchors(docs: DataFrame, size: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(anchor[pick]), b.column(0).take(pa.array(row + text[pick])),
                                                   pa.array(times.astype(np.int32))], ["anchor", "doc_id", "times"])
 
-    anchors = docs.select("doc_id", "text").mapInArrow(run, "anchor long, doc_id long, times int")
+    anchors = materialize(docs.select("doc_id", "text").mapInArrow(run, "anchor long, doc_id long, times int"), "anchors")
     many = anchors.groupBy("anchor").agg(F.sum("times").alias("total")).filter("total > 1")
     return anchors.join(many, "anchor").groupBy("doc_id").agg(
         F.collect_set("anchor").alias("anchors"),
         F.collect_set(F.when(F.col("total") > CROWDED, F.col("anchor"))).alias("crowded"))
 
 
-def _text_name(words: np.ndarray) -> int:
-    return int(spans.mix(words * np.arange(1, 2 * len(words) + 1, 2, dtype=np.uint64)).sum(dtype=np.uint64).view(np.int64))
+def _listed(column: pa.Array, row: int, end: int, salt: np.ndarray) -> np.ndarray:
+    """The anchors in the lists of some rows, each marked with the place of its row."""
+    part = column.slice(row, end - row)
+    return part.flatten().to_numpy().view(np.uint64) ^ np.repeat(salt, part.value_lengths().to_numpy())
 
 
 def cut_segments(docs: DataFrame, anchors: DataFrame, size: int) -> DataFrame:
-    """anchor, content, doc_id, version, start, windows, words of the segments with a repeated anchor."""
+    """anchor, content, doc_id, version, start, windows, loops, words of segments with a repeated anchor.
+
+    ``content`` and ``version`` are hashes of the segment's and the whole text's words; ``loops`` tells
+    that the anchor's phrase occurs twice within the segment, which may then repeat itself.
+    """
+    names = ["anchor", "content", "doc_id", "version", "start", "windows", "loops", "words"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            wanted, crowded = b.column(2), b.column(3)
             for row, end, data, bounds in spans.text_blocks(b.column(1)):
-                words, first, _, _, text, start, count, anchor = _segments(data, bounds, size)
-                cut = np.searchsorted(text, np.arange(end - row + 1))
-                out = []
-                for i in range(end - row):
-                    s = slice(cut[i], cut[i + 1])
-                    keep = np.isin(anchor[s], wanted[row + i].values.to_numpy())
-                    if not keep.any():
-                        continue
-                    own, name = words[first[i]:first[i + 1]], _text_name(words[first[i]:first[i + 1]])
-                    split = np.isin(anchor[s], crowded[row + i].values.to_numpy())
-                    for a, at, n, single in zip(anchor[s][keep], start[s][keep], count[s][keep], split[keep]):
-                        for lo, m in [(at + k, 1) for k in range(n)] if single else [(at, n)]:
-                            piece = own[lo:lo + m + size - 1]
-                            out.append((int(a), _text_name(piece), b.column(0)[row + i].as_py(), name, int(lo), int(m), piece.tobytes()))
-                types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array([o[k] for o in out], t) for k, t in enumerate(types)],
-                                                 ["anchor", "content", "doc_id", "version", "start", "windows", "words"])
+                words, first, phrases, at, text, start, count, anchor = _segments(data, bounds, size)
+                salt = spans.mix(np.arange(end - row, dtype=np.uint64))
+                marked = anchor.view(np.uint64) ^ salt[text]
+                keep = np.isin(marked, _listed(b.column(2), row, end, salt))
+                text, start, count, anchor, marked = (x[keep] for x in (text, start, count, anchor, marked))
+                reach = count + size - PHRASE
+                same = phrases[spans.gather(at[text] + start, reach)] == np.repeat(anchor.view(np.uint64), reach)
+                loops = np.bincount(np.repeat(np.arange(len(text)), reach), same, len(text)) > 1
+                split = np.isin(marked, _listed(b.column(3), row, end, salt))
+                pieces = np.where(split, count, 1)
+                step = spans.gather(np.zeros(len(text), np.int64), pieces)
+                text, start, anchor, loops = (np.repeat(x, pieces) for x in (text, start, anchor, loops))
+                start, count = start + step, np.repeat(np.where(split, 1, count), pieces)
+                hasher, begin, length = spans.SpanHasher(words), first[text] + start, count + size - 1
+                cuts = np.concatenate([[0], np.cumsum(8 * length)]).astype(np.int32)
+                taken = pa.Array.from_buffers(pa.binary(), len(text), [None, pa.py_buffer(cuts), pa.py_buffer(words[spans.gather(begin, length)])])
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(anchor), pa.array(hasher(begin, begin + length).view(np.int64)), b.column(0).take(pa.array(row + text)),
+                    pa.array(hasher(first[:-1], first[1:]).view(np.int64)[text]), pa.array(start.astype(np.int32)),
+                    pa.array(count.astype(np.int32)), pa.array(loops), taken], names)
 
     named = anchors.withColumnRenamed("doc_id", "owner")
     return (docs.select("doc_id", "text").join(named, F.col("doc_id").eqNullSafe(F.col("owner"))).drop("owner")
-            .mapInArrow(run, "anchor long, content long, doc_id long, version long, start int, windows int, words binary"))
+            .mapInArrow(run, "anchor long, content long, doc_id long, version long, start int, windows int, loops boolean, words binary"))
 
 
 def _search(rows: pd.DataFrame, size: int) -> pd.DataFrame:
@@ -136,9 +145,12 @@ def repeated_windows(segments: DataFrame, size: int) -> DataFrame:
     place = F.struct("doc_id", "version", "start")
     firsts = materialize(segments.groupBy("content").agg(
         F.min(place).alias("place"), F.first("anchor").alias("anchor"), F.first("windows").alias("windows"),
-        F.first("words").alias("words")), "distinct-segments")
-    shards = int(firsts.agg(F.sum(F.col("windows") + size)).first()[0] or 0) // SHARD_WORDS + 1
-    found = (firsts.select("content", "place.*", "windows", "words",
+        F.first("loops").alias("loops"), F.first("words").alias("words")), "distinct-segments")
+    # a segment that no other distinct one can resemble need not be searched
+    rivals = firsts.groupBy("anchor").agg((F.count("*") > 1).alias("rivals"))
+    searched = materialize(firsts.join(rivals, "anchor").filter("rivals or loops"), "searched-segments")
+    shards = int(searched.agg(F.sum(F.col("windows") + size)).first()[0] or 0) // SHARD_WORDS + 1
+    found = (searched.select("content", "place.*", "windows", "words",
                                                         F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
              .groupBy("shard").applyInPandas(lambda rows: _search(rows, size), "content long, runs array<int>"))
     known = firsts.select("content", F.col("place").alias("first")).join(found, "content", "left")
@@ -170,7 +182,8 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
                     keep = np.ones(len(words), bool)
                     if cuts:
                         raw = np.frombuffer(data, np.uint8)
-                        version = _text_name(spans.word_hashes(raw, np.array([0, len(raw)]))[0])
+                        hashes = spans.word_hashes(raw, np.array([0, len(raw)]))[0]
+                        version = int(spans.SpanHasher(hashes)(np.array([0]), np.array([len(hashes)])).view(np.int64)[0])
                         for c in cuts:
                             if c["version"] == version:
                                 keep[c["from"]:c["to"] + size - 1] = False

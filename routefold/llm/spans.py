@@ -46,18 +46,25 @@ def _power(base: int, n: int) -> np.ndarray:
 
 
 class SpanHasher:
-    """64-bit hashes of any byte spans of one buffer, each in constant time."""
+    """64-bit hashes of any spans of an array of bytes or word hashes, each in constant time."""
 
     def __init__(self, data: np.ndarray):
         self._n = len(data) + 1
         self._sums = np.zeros(self._n, np.uint64)
-        np.cumsum(_BYTE[data] * _power(_BASE, self._n)[:-1], out=self._sums[1:])
+        values = _BYTE[data] if data.dtype == np.uint8 else data
+        np.cumsum(values * _power(_BASE, self._n)[:-1], out=self._sums[1:])
 
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         back = _power(pow(_BASE, -1, 1 << 64), self._n)
         return mix((self._sums[end] - self._sums[start]) * back[start])
 
 
+def gather(start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """Indexes start, start + 1, ... of ``count`` elements each, one run after the other."""
+    ends = np.cumsum(count)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + count, count)
+
+
 def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a string column (null: empty) into (first row, end row, bytes, text bounds in bytes)."""
     if not len(column):

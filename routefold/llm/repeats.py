@@ -45,7 +45,7 @@ def _segments(data: np.ndarray, bounds: np.ndarray, size: int):
     low, reach, width = phrases, size - PHRASE + 1, 1
     while width < reach:  # the smallest of ``reach`` phrases from each one on
         step = min(width, reach - width)
-        low = np.minimum(low, np.append(low[step:], low[-1:].repeat(step)) if len(low) else low)
+        low = np.minimum(low, np.append(low[step:], low[-1:].repeat(min(step, len(low)))))
         width += step
     count = np.maximum(np.diff(first) - size + 1, 0)
     text = np.repeat(np.arange(len(count)), count)

@@ -26,7 +26,7 @@ def env_entries(env: Column) -> Column:
         F.transform(env, lambda e, i: F.struct(
             i.alias("pos"),
             F.substring_index(e, "=", 1).alias("key"),
-            e.substr(F.instr(e, "=") + 1, F.lit(1 << 30)).alias("value"),
+            e.substr(F.instr(e, "=") + 1, F.length(e)).alias("value"),
             (F.instr(e, "=") > 0).alias("has_eq"))),
         lambda s: s["has_eq"])
     # keep an entry only if no later entry has the same key (arrays are short)
@@ -38,7 +38,7 @@ def env_entries(env: Column) -> Column:
 def env_get(env: Column, key: str) -> Column:
     """Value of ``key`` (last entry wins), or null when absent or env is null."""
     hit = F.try_element_at(F.filter(env, lambda e: e.startswith(key + "=")), F.lit(-1))
-    return hit.substr(F.lit(len(key) + 2), F.lit(1 << 30))
+    return hit.substr(F.lit(len(key) + 2), F.length(hit))
 
 
 def as_int(value: Column) -> Column:

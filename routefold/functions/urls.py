@@ -62,7 +62,7 @@ def fingerprint(url: Column) -> Column:
 def split_canonical(url: Column) -> Column:
     """Struct(Scheme, Address, Port) of a canonical URL: split at '://' and its last ':'."""
     scheme = F.substring_index(url, "://", 1)
-    rest = url.substr(F.length(scheme) + 4, F.lit(1 << 30))
+    rest = url.substr(F.length(scheme) + 4, F.length(url))
     port = F.substring_index(rest, ":", -1)
     address = rest.substr(F.lit(1), F.length(rest) - F.length(port) - 1)
     return F.struct(scheme.alias("Scheme"), address.alias("Address"),

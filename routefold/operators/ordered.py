@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from routefold.session import materialize
+
 _B = "_scan_bucket"
 
 
@@ -91,9 +93,10 @@ def global_row_number(df: DataFrame, order: str, out: str = "n") -> DataFrame:
 
     Rows are range-partitioned on ``order`` (boundaries from a sample), numbered inside each
     range in parallel, and shifted by the row count of all earlier ranges. The per-range
-    counts are one row per partition, so only they meet in one place (a broadcast).
+    counts are one row per partition, so only they meet in one place (a broadcast). The dealt
+    rows are written once: a second run of the sampling could draw other boundaries.
     """
-    s = df.repartitionByRange(order).withColumn("_pid", F.spark_partition_id())
+    s = materialize(df.repartitionByRange(order).withColumn("_pid", F.spark_partition_id()), "ranges")
     s = s.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(order)))
     counts = s.groupBy("_pid").agg(F.max("_rn").alias("_c"))
     offsets = counts.select("_pid", F.coalesce(F.sum("_c").over(

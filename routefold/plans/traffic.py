@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from routefold.functions.hdr import LATENCY_SPEC, HdrSpec
 from routefold.functions.requests import client_ip, header
 from routefold.operators import health, histograms, quotas, requests, rolling, sessions, traffic
-from routefold.session import bounded_broadcast
 from routefold.sources.tables import load_attempts, read_table
 
 CORRECTION_INTERVAL_US = 100_000
@@ -255,7 +254,7 @@ def _concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     a = _attempts(spark, data_dir, "endpoint_id", "location_id", "ts", "latency_us").filter(F.col("endpoint_id").isNotNull())
     c = sessions.concurrency(a.select("request_id", "attempt_no", "endpoint_id", "location_id", "ts", "latency_us"),
                              "endpoint_id", F.col("ts"), F.col("latency_us"), ["request_id", "attempt_no"])
-    limits = bounded_broadcast(read_table(spark, data_dir, "locations").select("location_id", "conn_limit"))
+    limits = read_table(spark, data_dir, "locations").select("location_id", "conn_limit")
     return c.join(limits, "location_id", "left")
 
 

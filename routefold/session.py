@@ -1,4 +1,4 @@
-"""Session-level helpers: a builder for local runs, checkpoint folders and bounded broadcasts."""
+"""Session-level helpers: a builder for local runs and checkpoint folders."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "routefold",
@@ -53,16 +52,6 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Mark ``df`` for broadcast only when it is proven small.
-
-    The row count is measured (a cheap action on a dimension table). Above the bound the
-    DataFrame is returned unmarked, and Spark falls back to a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a new folder below the checkpoint root and read it back.
 

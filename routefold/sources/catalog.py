@@ -87,7 +87,7 @@ def current_keys(kv_log: DataFrame) -> DataFrame:
     """name (key below the prefix), modified_index, action, value: the latest row per key."""
     d = distinct_log(kv_log).filter(F.col("key").startswith(PREFIX))
     last = d.groupBy("key").agg(F.max_by(F.struct("modified_index", "action", "value"), "modified_index").alias("l"))
-    return last.select(F.substring(F.col("key"), len(PREFIX) + 1, 1 << 20).alias("name"),
+    return last.select(F.col("key").substr(F.lit(len(PREFIX) + 1), F.length("key")).alias("name"),
                        F.col("l.modified_index").alias("modified_index"), F.col("l.action").alias("action"),
                        F.col("l.value").alias("value"))
 
@@ -210,7 +210,7 @@ def parse_list_store(list_store: DataFrame) -> dict[str, DataFrame]:
     fr = list_store.filter(F.col("key").startswith("frontend:") & (F.size("items") > 0))
     hosts = fr.select("key", F.get(F.col("items"), 0).alias("host"))
     items = fr.select("key", F.get(F.col("items"), 0).alias("host"),
-                      F.posexplode(F.slice("items", 2, 1 << 30)).alias("p", "raw"))
+                      F.posexplode(F.slice("items", F.lit(2), F.size("items"))).alias("p", "raw"))
     items = with_endpoint(items, F.col("raw")).withColumn("pos", (F.col("p") + 1).cast("int"))
     routes = items.filter("ep.valid").select("key", "host", "pos", F.col("ep.url").alias("url"))
     rejects = items.filter(~F.col("ep.valid")).select("key", "host", "pos", "raw", F.col("ep.reason").alias("reason"))

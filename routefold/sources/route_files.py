@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from routefold.functions.urls import with_endpoint
 
 # RFC 4180 field: quoted (doubled quotes inside) or unquoted (no quote, comma or line end);
-# written as unrolled loops so long fields do not recurse in the regex engine
-CSV_FIELD = r'(?:"[^"]*(?:""[^"]*)*"|[^",\r\n]*(?:\r(?!\n)[^",\r\n]*)*)'
+# written as unrolled possessive loops, so neither long fields nor long lines recurse in the regex engine
+CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+(?:\r(?!\n)[^",\r\n]*+)*+)'
 # one record: fields separated by commas, ended by a line end or the end of input; \G makes
 # each record start where the previous one ended, so a syntax error stops the stream
-CSV_RECORD = r'\G(?:' + CSV_FIELD + r',)*' + CSV_FIELD + r'(?:\r?\n|\z)'
+CSV_RECORD = r'\G(?:' + CSV_FIELD + r',)*+' + CSV_FIELD + r'(?:\r?\n|\z)'
 CSV_FIELD_TOKEN = r'\G' + CSV_FIELD + r'(?:,|\r?\n|\z)'
 
 
@@ -83,7 +83,7 @@ def parse_route_files(route_files: DataFrame) -> dict[str, DataFrame]:
                          F.transform(toks, _field_value).alias("vals"))
     lines = lines.filter(F.size("vals") > 1)
     fields = lines.select("path", "version", "written_at", "line", F.get(F.col("vals"), 0).alias("host"),
-                          F.posexplode(F.slice("vals", 2, 1 << 30)).alias("p", "raw"))
+                          F.posexplode(F.slice("vals", F.lit(2), F.size("vals"))).alias("p", "raw"))
     fields = fields.select("path", "version", "written_at", "line", (F.col("p") + 1).cast("int").alias("pos"),
                            "host", "raw")
     parsed = with_endpoint(fields, F.col("raw"))

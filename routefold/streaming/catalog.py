@@ -43,7 +43,7 @@ def _latest_state(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Itera
 def latest_keys_stream(kv_log: DataFrame) -> DataFrame:
     """Versioned latest row per key below the catalog prefix (name, modified_index, action, value, version)."""
     d = kv_log.filter(F.col("key").startswith(cat.PREFIX)).select(
-        F.substring(F.col("key"), len(cat.PREFIX) + 1, 1 << 20).alias("name"), "modified_index", "action", "value")
+        F.col("key").substr(F.lit(len(cat.PREFIX) + 1), F.length("key")).alias("name"), "modified_index", "action", "value")
     return d.groupBy("name").applyInPandasWithState(
         _latest_state, LATEST_SCHEMA, "blob string", "append", GroupStateTimeout.NoTimeout)
 

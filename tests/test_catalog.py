@@ -1,4 +1,5 @@
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
@@ -102,17 +103,18 @@ def test_layouts(spark):
 
 def test_feed_json_reader(spark, tmp_path):
     from routefold.sources.container_feed import clean_feed, read_feed_json
-    # made-up lifecycle feed lines for the test
-    (tmp_path / "a.json").write_text(
-        '{"status":"create","id":"c1","from":"img:1","time":1374067924}\n'
-        '{"status":"start","id":"c1","from":"img:1","time":1374067924}\n\n'
-        'not json\n'
-        '{"status":"stop","id":"c1","from":"img:1","time":1374067966}\r\n'
-        '{"status":"destroy","id":"c1","from":"img:1","time":1374067970}\n')
-    (tmp_path / "b.json").write_text('{"status":"start","id":"c2","time":0}\n')
+    # invented feed lines: a broken line, a blank one and a zero time
+    def line(seconds, **event):
+        return json.dumps(event | {"time": seconds})
+
+    day = 1_772_409_600
+    (tmp_path / "a.json").write_text("\n".join([
+        line(day + 5, status="start", id="web-7", **{"from": "shop/web:4"}), "{broken", "",
+        line(day + 9, status="oom", id="web-7", **{"from": "shop/web:4"}),
+        line(day + 9, status="die", id="web-7", **{"from": "shop/web:4"})]) + "\n")
+    (tmp_path / "b.json").write_text(line(0, status="start", id="job-1") + "\n")
     ev = read_feed_json(spark, str(tmp_path))
     rows = sorted((r.seq, r.status, r.id, r.image) for r in ev.collect())
-    assert rows == [(1, "create", "c1", "img:1"), (2, "start", "c1", "img:1"), (3, "stop", "c1", "img:1"),
-                    (4, "destroy", "c1", "img:1"), (5, "start", "c2", None)]
-    kept = sorted(r.status for r in clean_feed(ev).collect())
-    assert kept == ["create", "destroy", "start", "stop"]
+    assert rows == [(1, "start", "web-7", "shop/web:4"), (2, "oom", "web-7", "shop/web:4"),
+                    (3, "die", "web-7", "shop/web:4"), (4, "start", "job-1", None)]
+    assert sorted(r.status for r in clean_feed(ev).collect()) == ["die", "oom", "start"]

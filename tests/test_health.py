@@ -1,34 +1,37 @@
+import random
+
 from pyspark.sql import functions as F
 
 from routefold.operators import health
 
-RATIO_CASES = [
-    ([0, 0], []), ([0, 1], [1]), ([0.1, 0.1], []), ([0.15, 0.1], []), ([0.01, 0.01], []),
-    ([0.012, 0.01, 1], [1]), ([0, 0, 1, 1], [1]), ([0, 0.1, 0.1, 0], [0.1]), ([0, 0.01, 0.1, 0], [0.01, 0.1]),
-    ([0, 0.01, 0.02, 1], [1]), ([0, 0, 0, 0, 0, 0.01, 0.02, 1], [0.01, 0.02, 1]),
-]
-LATENCY_CASES_MS = [
-    ([0, 0], []), ([1, 2], []), ([1, 2, 4], []), ([8, 8, 18], [18]),
-    ([32, 28, 11, 26, 19, 51, 25, 39, 28, 26, 8, 97], [97]), ([1, 2, 4, 40], [40]), ([40, 60, 1000], [1000]),
-]
+def _stand_out(values, threshold):
+    """The plain rule: above (median + median distance to it) x threshold; a zero evens the count."""
+    padded = sorted(values + [0.0] * (len(values) % 2 == 0))
+    median = padded[len(padded) // 2]
+    spread = sorted(abs(v - median) for v in padded)[len(padded) // 2]
+    return {v for v in values if v > (median + spread) * threshold}
 
 
 def test_ratio_outliers(spark):
-    rows = [(g, i, float(v)) for g, (vals, _) in enumerate(RATIO_CASES) for i, v in enumerate(vals)]
-    df = spark.createDataFrame(rows, "g int, i int, v double")
-    out = health.outliers(df, "g", "v", 1.5, 0.0).collect()
-    for g, (_, bad) in enumerate(RATIO_CASES):
-        got = sorted({r.v for r in out if r.g == g and r.bad})
-        assert got == sorted(float(b) for b in bad), (g, got)
+    rng = random.Random(8)
+    groups = [[rng.choice([0.0, rng.random() / 50, rng.random()]) for _ in range(rng.randint(1, 9))] for _ in range(60)]
+    df = spark.createDataFrame([(g, v) for g, vals in enumerate(groups) for v in vals], "g int, v double")
+    bad = {(r.g, r.v) for r in health.outliers(df, "g", "v", 1.5, 0.0).collect() if r.bad}
+    assert bad == {(g, v) for g, vals in enumerate(groups) for v in _stand_out(vals, 1.5)}
+    assert bad
 
 
 def test_latency_outliers(spark):
-    rows = [(g, i, v * 1000) for g, (vals, _) in enumerate(LATENCY_CASES_MS) for i, v in enumerate(vals)]
-    df = spark.createDataFrame(rows, "g int, i int, v long")
-    out = health.latency_outliers(df, "g", "v").collect()
-    for g, (_, bad) in enumerate(LATENCY_CASES_MS):
-        got = sorted({r.v // 1000 for r in out if r.g == g and r.bad})
-        assert got == sorted(bad), (g, got)
+    rng = random.Random(9)
+    groups = [[rng.choice([5, 60, 900]) * rng.randint(300, 3000) for _ in range(rng.randint(1, 9))] for _ in range(60)]
+    df = spark.createDataFrame([(g, v) for g, vals in enumerate(groups) for v in vals], "g int, v long")
+    bad = {(r.g, r.v) for r in health.latency_outliers(df, "g", "v").collect() if r.bad}
+    expected = set()
+    for g, vals in enumerate(groups):
+        scaled = {v: (v // 1000 + 1) / (max(vals) // 1000 + 1) for v in vals}
+        out = _stand_out([scaled[v] for v in vals], 2.0)
+        expected |= {(g, v) for v in vals if scaled[v] in out}
+    assert bad == expected and bad
 
 
 def test_verdicts(spark):

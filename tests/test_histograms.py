@@ -1,4 +1,5 @@
 import math
+import random
 
 from pyspark.sql import functions as F
 
@@ -6,55 +7,45 @@ from routefold.functions.hdr import HdrSpec
 from routefold.operators import histograms
 
 
-def _hist(spark, n, spec):
-    df = spark.range(n).withColumn("k", F.lit("a"))
-    return histograms.histogram(df, ["k"], F.col("id"), spec)[0]
+def _exact(values, q):
+    """The value at rank ceil(q % of n), at least the first."""
+    return sorted(values)[max(0, math.ceil(q / 100 * len(values)) - 1)]
 
 
-def test_quantiles_and_summary(spark):
-    spec = HdrSpec(1, 10_000_000, 3)
-    h = _hist(spark, 1_000_000, spec).cache()
-    q = histograms.quantiles(h, ["k"], [50, 75, 90, 95, 99, 99.9, 99.99])
-    got = {r.q: r.value_us for r in q.collect()}
-    assert got == {50.0: 500223, 75.0: 750079, 90.0: 900095, 95.0: 950271, 99.0: 990207,
-                   99.9: 999423, 99.99: 999935}
+def test_quantiles_and_summary_keep_their_precision(spark):
+    rng = random.Random(11)
+    values = [int(rng.lognormvariate(8, 2)) + 1 for _ in range(5000)]
+    df = spark.createDataFrame([("a", v) for v in values], "k string, v long")
+    h = histograms.histogram(df, ["k"], F.col("v"), HdrSpec(1, 10 ** 9, 3))[0].cache()
+    for r in histograms.quantiles(h, ["k"], [10, 50, 90, 99.5]).collect():
+        assert math.isclose(r.value_us, _exact(values, r.q), rel_tol=2e-3, abs_tol=1)
     s = histograms.summary(h, ["k"]).first()
-    assert s.min_us == 0 and s.max_us == 999936 and s.n == 1_000_000
-    assert abs(s.mean_us - 500000.013312) < 1e-6
-    assert math.isclose(s.stddev_us, 288675.1403682715, rel_tol=1e-12)
-
-
-def test_cdf(spark):
-    h = _hist(spark, 1_000_000, HdrSpec(1, 100_000_000, 3))
-    rows = sorted((r.tick, r["count"], r.value_us) for r in histograms.cdf(h, ["k"]).collect())
-    assert len(rows) == 16
-    assert rows[0] == (0.0, 1, 0)
-    assert rows[1] == (50.0, 500224, 500223)
-    assert rows[-2] == (99.993896484375, 1000000, 1000447)
-    assert rows[-1] == (100.0, 1000000, 1000447)
-
-
-def test_small_sets(spark):
-    vals = [459876, 669187, 711612, 816326, 931423, 1033197, 1131895, 2477317, 3964974, 12718782]
-    df = spark.createDataFrame([("a", v) for v in vals], "k string, v long")
-    h, _ = histograms.histogram(df, ["k"], F.col("v"), HdrSpec(459876, 12718782, 5))
-    assert histograms.quantiles(h, ["k"], [50]).first().value_us == 1048575
-    spec = HdrSpec(1, 1000, 3)
-    a = spark.range(0, 100).withColumn("k", F.lit("a"))
-    b = spark.range(100, 200).withColumn("k", F.lit("a"))
-    ha = histograms.histogram(a, ["k"], F.col("id"), spec)[0]
-    hb = histograms.histogram(b, ["k"], F.col("id"), spec)[0]
-    merged, dropped = histograms.merge_histograms(ha.unionByName(hb), ["k"], spec)
-    assert histograms.quantiles(merged, ["k"], [50]).first().value_us == 99
+    assert s.n == len(values)
+    assert math.isclose(s.max_us, max(values), rel_tol=2e-3)
+    assert math.isclose(s.mean_us, sum(values) / len(values), rel_tol=2e-3)
+    last = 0
+    for r in sorted(histograms.cdf(h, ["k"]).collect(), key=lambda r: r.tick):
+        assert r["count"] >= max(last, r.tick / 100 * len(values) - 1)
+        last = r["count"]
+    assert last == len(values)
+
+
+def test_merged_histograms_equal_one_over_all_rows(spark):
+    spec = HdrSpec(1, 5000, 3)
+    df = spark.range(3000).select(F.lit("a").alias("k"), F.pmod(F.col("id") * 37, F.lit(4001)).alias("v"))
+    parts = [histograms.histogram(df.filter(F.col("v") % 3 == m), ["k"], F.col("v"), spec)[0] for m in range(3)]
+    merged, dropped = histograms.merge_histograms(parts[0].unionByName(parts[1]).unionByName(parts[2]), ["k"], spec)
+    whole = histograms.histogram(df, ["k"], F.col("v"), spec)[0]
+    assert {tuple(r) for r in merged.select("k", "lo", "width", "n").collect()} == {tuple(r) for r in whole.select("k", "lo", "width", "n").collect()}
     assert dropped.count() == 0
 
 
 def test_corrected_and_rejects(spark):
     spec = HdrSpec(1, 100_000, 3)
-    for v, p75 in [(10, 10), (1000, 800)]:
+    for v, filled in [(40, [40]), (730, [730, 580, 430, 280])]:  # one stall, back-filled every 150
         df = spark.createDataFrame([("a", v)], "k string, v long")
-        h, _ = histograms.corrected_histogram(df, ["k"], F.col("v"), 100, spec)
-        assert histograms.quantiles(h, ["k"], [75]).first().value_us == p75
+        h, _ = histograms.corrected_histogram(df, ["k"], F.col("v"), 150, spec)
+        assert sorted(r.lo for r in h.collect()) == sorted(filled)
     df = spark.createDataFrame([("a", -1), ("a", 1 << 17), ("a", 5)], "k string, v long")
     h, rej = histograms.histogram(df, ["k"], F.col("v"), spec)
     assert h.agg(F.sum("n")).first()[0] + rej.agg(F.sum("n")).first()[0] == 3

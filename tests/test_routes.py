@@ -267,3 +267,19 @@ def test_diff_routes(spark):
     new = spark.createDataFrame([("h", "a", 1), ("h", "c", 3)], "host string, url string, copies long")
     got = sorted((r.url, r.change, r.n) for r in snapshots.diff_routes(old, new).collect())
     assert got == [("a", "kept", 1), ("a", "removed", 1), ("b", "removed", 1), ("c", "added", 3)]
+
+
+def test_merged_log_numbers_every_change(spark, sf001):
+    from routefold.plans import routing
+    files = routing.route_file_changes(spark, sf001).count()
+    containers = routing.container_route_changes(spark, sf001).count()
+    numbers = sorted(r.n for r in routing.merge_change_logs(spark, sf001).select("n").collect())
+    assert numbers == list(range(1, files + containers + 1))
+
+
+def test_route_file_with_a_very_long_line(spark):
+    from routefold.sources import route_files
+    import datetime as dt
+    body = "long.test," + ",".join(f"http://10.0.{i // 250}.{i % 250}:80" for i in range(20_000)) + "\n"
+    df = spark.createDataFrame([("p", 1, dt.datetime(2026, 3, 2), body)], "path string, version long, written_at timestamp, body string")
+    assert route_files.parse_route_files(df)["snapshots"].count() == 20_000

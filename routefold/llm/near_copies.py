@@ -87,26 +87,46 @@ def families(classes: DataFrame) -> DataFrame:
                                 .select(F.col("node").alias("a"), F.col("first").alias("b")).distinct())
 
 
+def _postings(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct shingles, where the holders of each begin, and the holders: places in ``sets``."""
+    shingles = np.concatenate(sets)
+    order = np.argsort(shingles, kind="stable")
+    distinct, first = np.unique(shingles[order], return_index=True)
+    holders = np.repeat(np.arange(len(sets)), [len(s) for s in sets])[order]
+    return distinct, np.append(first, len(holders)), holders
+
+
 def _links(nodes: list[int], sets: list[np.ndarray], likeness: float) -> list[tuple[int, int]]:
-    """Links that join all sets that are as alike as asked, directly or through others; at most one a set."""
+    """Links that join all sets that are as alike as asked, directly or through others; at most one a set.
+
+    Each set, once reached, is compared with the sets not reached yet. Those leave the index whenever
+    they are half of it, so a large group of near copies is not compared pair by pair.
+    """
     size = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), size)
-    _, shingle = np.unique(np.concatenate(sets), return_inverse=True)
-    order = np.argsort(shingle, kind="stable")
-    holders = owner[order]
-    first = np.concatenate([[0], np.cumsum(np.bincount(shingle))])
-    at = np.concatenate([[0], np.cumsum(size)])
-    label, out = np.arange(len(sets)), []
-    for i in range(len(sets) - 1):
-        own = shingle[at[i]:at[i + 1]]
-        count = first[own + 1] - first[own]
-        ends = np.cumsum(count)
-        common = np.bincount(holders[np.arange(ends[-1]) + np.repeat(first[own] - ends + count, count)], minlength=len(sets))
-        near = np.flatnonzero(common * (1 + likeness) >= likeness * (size + size[i]) - 1e-9)
-        for j in near[near > i]:
-            if label[i] != label[j]:
-                out.append((nodes[i], nodes[j]))
-                label[label == label[j]] = label[i]
+    indexed = np.arange(len(sets))
+    distinct, first, holders = _postings(sets)
+    waiting, out, queue = np.ones(len(sets), bool), [], []
+    for seed in range(len(sets)):
+        if not waiting[seed]:
+            continue
+        waiting[seed] = False
+        queue.append(seed)
+        while queue:
+            left = np.flatnonzero(waiting)
+            if not len(left):
+                return out
+            if 2 * len(left) <= len(indexed):
+                indexed = left
+                distinct, first, holders = _postings([sets[i] for i in left])
+            i = queue.pop()
+            at = np.minimum(np.searchsorted(distinct, sets[i]), len(distinct) - 1)
+            at = at[distinct[at] == sets[i]]
+            common = np.bincount(holders[spans.gather(first[at], first[at + 1] - first[at])], minlength=len(indexed))
+            near = indexed[common * (1 + likeness) >= likeness * (size[indexed] + size[i]) - 1e-9]
+            near = near[waiting[near]]
+            waiting[near] = False
+            queue += near.tolist()
+            out += [(nodes[i], nodes[j]) for j in near]
     return out
 
 

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from routefold.llm import archives, byte_pairs, copies, fingerprints, lines, near_copies, packing, personal, quality, repeats
@@ -72,6 +73,28 @@ def test_near_copies(docs, rows):
     assert found == {(i, len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_links_join_what_all_pairs_would():
+    """Chains and clusters of sets, joined as a comparison of all pairs joins them."""
+    rng = np.random.default_rng(3)
+    pool = [np.unique(rng.integers(0, 2**63, 40).astype(np.uint64)) for _ in range(8)]
+    sets = []
+    for i in range(120):
+        own = pool[i % 8] = np.unique(np.append(pool[i % 8][rng.integers(0, 4):], rng.integers(0, 2**63, 2).astype(np.uint64)))
+        sets.append(own)
+
+    def groups(links):
+        label = list(range(len(sets)))
+        for a, b in links:
+            label = [label[a] if x == label[b] else x for x in label]
+        return {frozenset(i for i, x in enumerate(label) if x == y) for y in label}
+
+    all_pairs = [(a, b) for b in range(len(sets)) for a in range(b)
+                 if 100 * len(np.intersect1d(sets[a], sets[b])) >= 85 * len(np.union1d(sets[a], sets[b]))]
+    links = near_copies._links(list(range(len(sets))), sets, 0.85)
+    assert groups(links) == groups(all_pairs) and len(links) < len(sets)
+    assert set(map(frozenset, links)) <= set(map(frozenset, all_pairs))
+
+
 @pytest.mark.parametrize("crowded", [10_000, 2])
 def test_repeated_passages(docs, rows, crowded, monkeypatch):
     monkeypatch.setattr(repeats, "CROWDED", crowded)

@@ -34,7 +34,7 @@ SHINGLE_WORDS = 5
 CHUNKS = 7
 CHUNK_SYMBOLS = 6
 ERRORS = 1
-PART_SHINGLES = 2_000_000
+TILE_SHINGLES = 10_000
 
 
 def _sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -133,9 +133,10 @@ def _links(nodes: list[int], sets: list[np.ndarray], likeness: float) -> list[tu
 def verified_links(docs: DataFrame, members: DataFrame, likeness: float, size: int = SHINGLE_WORDS) -> DataFrame:
     """a, b: enough true links to connect what belongs together within each family.
 
-    ``members`` has doc_id, node, n_shingles and component of the classes to compare.
+    ``members`` has doc_id, node, n_shingles and component of the classes to compare. The parts of a
+    family grow in number and in size alike, so neither one task nor the copies made of a set get large.
     """
-    totals = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / PART_SHINGLES).alias("parts"))
+    totals = members.groupBy("component").agg(F.ceil(F.sqrt(F.sum("n_shingles") / TILE_SHINGLES)).alias("parts"))
     chosen = members.join(totals, "component").select(F.col("doc_id").alias("member"), "node", "component", "parts")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -65,13 +65,17 @@ def host_lists(changes: DataFrame) -> DataFrame:
     return out.select("host", endpoints.alias("endpoints"), F.size(endpoints).cast("bigint").alias("n"))
 
 
+def accepted(changes: DataFrame) -> DataFrame:
+    """``changes`` without those of the set fold that are refused: an empty host, a URL without a scheme."""
+    return changes.filter((F.col("host") != "") & F.col("url").rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:"))
+
+
 def set_fold(changes: DataFrame) -> DataFrame:
     """host, url, endpoint_id, last_ord: routes whose last accepted operation is an add.
 
     Changes with an empty host or a URL without a scheme are refused and skipped.
     """
-    ok = (F.col("host") != "") & F.col("url").rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:")
-    last = (changes.filter(ok).groupBy(*KEY)
+    last = (accepted(changes).groupBy(*KEY)
             .agg(F.max_by("op", "ord").alias("_op"), F.max("ord").alias("last_ord")))
     return (last.filter(F.col("_op") == "add")
             .select("host", "url",

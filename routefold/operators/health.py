@@ -1,7 +1,7 @@
 """Endpoint health: median/MAD outliers, verdicts, worst-first rankings and alert episodes.
 
-Outlier tests run on per-endpoint statistics grouped by upstream (a handful of values per
-group), never on raw requests, so exact medians over a window per group are cheap.
+Outlier tests run on per-endpoint statistics grouped by upstream, never on raw requests, so exact
+medians over a window per group are cheap.
 """
 
 from __future__ import annotations
@@ -15,29 +15,37 @@ RATIO_THRESHOLD, RATIO_SENTINEL = 1.5, 0.0
 LATENCY_THRESHOLD, LATENCY_SENTINEL = 2.0, 0.0
 
 
-def _median(sorted_arr: Column) -> Column:
-    """Middle element of a sorted array of odd length."""
-    return F.element_at(sorted_arr, (F.size(sorted_arr) / 2).cast("int") + 1)
+def _median(value: str, group: str, sentinel: Column) -> Column:
+    """Median of ``value`` in ``group``, an even count made odd by one more value, ``sentinel``.
+
+    The extra value lands between the two middle ones or is held to the nearer of them; with an odd
+    count these are the same value.
+    """
+    lower, upper = (F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{value}` {way}) OVER (PARTITION BY `{group}`)")
+                    for way in ("ASC", "DESC"))
+    return F.greatest(lower, F.least(upper, sentinel))
 
 
-def mad_test(value: Column, group: str, threshold: float, sentinel: float) -> Column:
-    """True when ``value`` exceeds (median + MAD) * threshold among the non-null values of ``group``.
+def mad_tests(df: DataFrame, group: str, tests: list[tuple[str, str, float, float]]) -> DataFrame:
+    """Add a column per test (out, value, threshold, sentinel): is value > (median + MAD) * threshold?
 
-    An even-sized group gets one extra ``sentinel`` value before both medians. The group's
-    values are gathered with a window (a group is the endpoints of one upstream, so it is
-    small) and the medians are read from sorted arrays, so no row is added or joined.
+    Medians are taken over the non-null values of ``group``; an even-sized group gets one extra
+    ``sentinel`` value before both. Every row gets two numbers per test, however large its group.
     """
-    arr = F.collect_list(value.cast("double")).over(Window.partitionBy(group))
-    padded = F.when(F.size(arr) % 2 == 0, F.concat(arr, F.array(F.lit(float(sentinel))))).otherwise(arr)
-    med = _median(F.array_sort(padded))
-    mad = _median(F.array_sort(F.transform(padded, lambda x: F.abs(x - med))))
-    return value.cast("double") > (med + mad) * F.lit(float(threshold))
+    d = df.withColumns({f"_value_{out}": F.col(value).cast("double") for out, value, _, _ in tests})
+    d = d.withColumns({f"_median_{out}": _median(f"_value_{out}", group, F.lit(float(s))) for out, _, _, s in tests})
+    d = d.withColumns({f"_far_{out}": F.abs(F.col(f"_value_{out}") - F.col(f"_median_{out}")) for out, *_ in tests})
+    d = d.withColumns({f"_spread_{out}": _median(f"_far_{out}", group, F.abs(F.lit(float(s)) - F.col(f"_median_{out}")))
+                       for out, _, _, s in tests})
+    d = d.withColumns({out: F.col(f"_value_{out}") > (F.col(f"_median_{out}") + F.col(f"_spread_{out}")) * F.lit(float(t))
+                       for out, _, t, _ in tests})
+    return d.drop(*[f"_{part}_{out}" for out, *_ in tests for part in ("value", "median", "far", "spread")])
 
 
 def outliers(df: DataFrame, group: str, value: str, threshold: float, sentinel: float,
              out: str = "bad") -> DataFrame:
     """Flag rows whose ``value`` exceeds (median + MAD) * threshold within ``group``."""
-    return df.withColumn(out, mad_test(F.col(value), group, threshold, sentinel))
+    return mad_tests(df, group, [(out, value, threshold, sentinel)])
 
 
 def latency_ratio(latency: Column, group: str, precision_us: int = 1000) -> Column:
@@ -51,7 +59,7 @@ def latency_outliers(df: DataFrame, group: str, latency: str, precision_us: int
                      out: str = "bad") -> DataFrame:
     """Quantise latencies to ``precision_us``, scale by the group maximum, then test with t = 2."""
     r = df.withColumn("_ratio", latency_ratio(F.col(latency), group, precision_us))
-    return r.withColumn(out, mad_test(F.col("_ratio"), group, LATENCY_THRESHOLD, LATENCY_SENTINEL)).drop("_ratio")
+    return outliers(r, group, "_ratio", LATENCY_THRESHOLD, LATENCY_SENTINEL, out).drop("_ratio")
 
 
 def verdicts(report: DataFrame) -> DataFrame:
@@ -68,13 +76,13 @@ def with_verdicts(report: DataFrame) -> DataFrame:
     """``report`` with a ``codes`` column added (see :func:`verdicts`)."""
     g = "upstream_id"
     d = report.withColumn("_ratio", latency_ratio(F.col("p50_us"), g))
-    c1 = mad_test(F.col("_ratio"), g, LATENCY_THRESHOLD, LATENCY_SENTINEL)
-    c2 = mad_test(F.col("net_error_ratio"), g, RATIO_THRESHOLD, RATIO_SENTINEL)
-    c3 = mad_test(F.col("app_error_ratio"), g, RATIO_THRESHOLD, RATIO_SENTINEL)
+    d = mad_tests(d, g, [("_slow", "_ratio", LATENCY_THRESHOLD, LATENCY_SENTINEL),
+                         ("_net", "net_error_ratio", RATIO_THRESHOLD, RATIO_SENTINEL),
+                         ("_app", "app_error_ratio", RATIO_THRESHOLD, RATIO_SENTINEL)])
     missing = F.count_if(F.col("p50_us").isNull()).over(Window.partitionBy(g)) > 0
     codes = F.when(missing, F.array().cast("array<int>")).otherwise(F.array_compact(F.array(
-        F.when(c1, F.lit(1)), F.when(c2, F.lit(2)), F.when(c3, F.lit(3)))))
-    return d.withColumn("codes", codes).drop("_ratio")
+        F.when(F.col("_slow"), F.lit(1)), F.when(F.col("_net"), F.lit(2)), F.when(F.col("_app"), F.lit(3)))))
+    return d.withColumn("codes", codes).drop("_ratio", "_slow", "_net", "_app")
 
 
 def worst_first(df: DataFrame, id_col: str, limit: int) -> DataFrame:

@@ -30,12 +30,18 @@ def catalog_layout(set_routes: DataFrame) -> DataFrame:
         F.lit("/.*").alias("path"), "endpoint_id")
 
 
-def catalog_tables(layout: DataFrame) -> dict[str, DataFrame]:
-    """Split the catalog layout into its host, location, upstream and endpoint tables."""
+def catalog_tables(layout: DataFrame, hosts: DataFrame) -> dict[str, DataFrame]:
+    """The host, location, upstream and endpoint tables of the catalog layout.
+
+    ``hosts`` (host) names every host that ever had an endpoint: taking its last one away leaves the
+    host, its location and its upstream in place.
+    """
+    names = hosts.select("host", F.concat("host", F.lit("_up")).alias("upstream_id"),
+                         F.concat("host", F.lit("_loc")).alias("location_id"), F.lit("/.*").alias("path"))
     return {
-        "hosts": layout.select(F.col("host").alias("name")).distinct(),
-        "locations": layout.select("host", "location_id", "path", "upstream_id").distinct(),
-        "upstreams": layout.select("upstream_id").distinct(),
+        "hosts": names.select(F.col("host").alias("name")),
+        "locations": names.select("host", "location_id", "path", "upstream_id"),
+        "upstreams": names.select("upstream_id"),
         "endpoints": layout.select("upstream_id", "endpoint_id", "url"),
     }
 

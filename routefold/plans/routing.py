@@ -115,7 +115,9 @@ def catalog_layout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_catalog_layout(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the catalog layout as host, location, upstream and endpoint tables."""
-    for name, df in layouts.catalog_tables(catalog_layout_rows(spark, data_dir)).items():
+    changes = container_changes(spark, data_dir, written=True)
+    hosts = folds.hosts_ever_added(folds.accepted(changes))
+    for name, df in layouts.catalog_tables(layouts.catalog_layout(folds.set_fold(changes)), hosts).items():
         df.write.mode("overwrite").parquet(f"{out_dir}/catalog_{name}")
 
 
@@ -302,12 +304,13 @@ def refresh_log(spark: SparkSession, data_dir: str, restart: dt.datetime = RESTA
     seeds = (listing.select("container_id", F.posexplode("hosts").alias("pos", "host"), "url")
              .select(F.lit("add").alias("op"), "host", "url",
                      F.struct(F.lit(0).alias("phase"), F.lit(None).cast(MERGED_ORD).alias("m"),
-                              F.col("container_id").alias("c"), F.col("pos").cast("bigint").alias("p")).alias("ord")))
+                              F.col("container_id").alias("c"), F.lit(0).cast("bigint").alias("line"),
+                              F.col("pos").cast("bigint").alias("p")).alias("ord")))
     f = _files(spark, data_dir)
     base = (snapshots.base_versions(f["versions"], f["snapshots"], at)
             .select(F.lit("add").alias("op"), "host", "url",
                     F.struct(F.lit(1).alias("phase"), F.lit(None).cast(MERGED_ORD).alias("m"),
-                             F.col("path").alias("c"), (F.col("line") * 100000 + F.col("pos")).alias("p")).alias("ord")))
+                             F.col("path").alias("c"), F.col("line"), F.col("pos").cast("bigint").alias("p")).alias("ord")))
     clean = ingest_container_feed(spark, data_dir).filter(F.col("event_time") > at)
     initial = listing.select(F.col("container_id").alias("id"), F.struct("hosts", "url").alias("payload"))
     later_c = lifecycle.lifecycle_changes(clean, ins, initial=initial)
@@ -315,7 +318,7 @@ def refresh_log(spark: SparkSession, data_dir: str, restart: dt.datetime = RESTA
     later = merge.merge_changes(merge.container_log(later_c), merge.file_log(later_f))
     later = later.select("op", "host", "url",
                          F.struct(F.lit(2).alias("phase"), F.col("ord").alias("m"),
-                                  F.lit(None).cast("string").alias("c"),
+                                  F.lit(None).cast("string").alias("c"), F.lit(None).cast("bigint").alias("line"),
                                   F.lit(None).cast("bigint").alias("p")).alias("ord"))
     return seeds.unionByName(base).unionByName(later)
 

@@ -84,8 +84,8 @@ def decode_catalog_log(kv_log: DataFrame) -> DataFrame:
 
 
 def current_keys(kv_log: DataFrame) -> DataFrame:
-    """name (key below the prefix), modified_index, action, value: the latest row per key."""
-    d = distinct_log(kv_log).filter(F.col("key").startswith(PREFIX))
+    """name (key below the prefix), modified_index, action, value: the latest row per key, however often delivered."""
+    d = kv_log.filter(F.col("key").startswith(PREFIX))
     last = d.groupBy("key").agg(F.max_by(F.struct("modified_index", "action", "value"), "modified_index").alias("l"))
     return last.select(F.col("key").substr(F.lit(len(PREFIX) + 1), F.length("key")).alias("name"),
                        F.col("l.modified_index").alias("modified_index"), F.col("l.action").alias("action"),

@@ -99,6 +99,8 @@ def test_layouts(spark):
         .withColumn("endpoint_id", F.concat(F.col("host"), F.lit("_ep_"), F.crc32("url").cast("string")))
     r = layouts.catalog_layout(sets).first()
     assert (r.upstream_id, r.location_id, r.path, r.endpoint_id) == ("a_up", "a_loc", "/.*", "a_ep_4054948493")
+    tables = layouts.catalog_tables(layouts.catalog_layout(sets), lists.select("host"))
+    assert {k: t.count() for k, t in tables.items()} == {"hosts": 2, "locations": 2, "upstreams": 2, "endpoints": 1}
 
 
 def test_feed_json_reader(spark, tmp_path):

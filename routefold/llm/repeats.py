@@ -153,7 +153,8 @@ def repeated_windows(segments: DataFrame, size: int) -> DataFrame:
     found = (searched.select("content", "place.*", "windows", "words",
                                                         F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
              .groupBy("shard").applyInPandas(lambda rows: _search(rows, size), "content long, runs array<int>"))
-    known = firsts.select("content", F.col("place").alias("first")).join(found, "content", "left")
+    # written first, so that the join below reads two plain shuffles and Spark can split a passage found everywhere
+    known = materialize(firsts.select("content", F.col("place").alias("first")).join(found, "content", "left"), "known-segments")
     pairs = F.transform(F.sequence(F.lit(0), (F.size("runs") / 2 - 1).cast("int")), lambda i: F.struct(
         F.col("version"), (F.col("start") + F.col("runs")[(i * 2).cast("int")]).alias("from"),
         (F.col("start") + F.col("runs")[(i * 2 + 1).cast("int")]).alias("to")))

@@ -7,8 +7,10 @@ common key, directly or through others, are compared in families, in tiles of bo
 distances are verified bit-parallel between the common start and end of two lines, and given up once
 the limit is out of reach.
 
-Of lines linked that way the first in the corpus stays (smallest doc_id, null first, then the earliest
-line). Lines under ``SHORTEST`` bytes always stay. Edits count UTF-8 bytes. Null texts have no lines.
+Of lines that are equal or linked that way the first in the corpus stays (smallest doc_id, null first,
+then the earliest line). In lines under ``SHORTEST`` bytes a few edits change the meaning, so only equal
+ones are repeats, and blank ones, which part paragraphs, always stay. Edits count UTF-8 bytes. Null texts
+have no lines.
 """
 
 from __future__ import annotations
@@ -78,8 +80,11 @@ def _keys(hasher: spans.SpanHasher, start: np.ndarray, size: np.ndarray, edits:
     return np.stack(out, 1)
 
 
-def _lines(data: np.ndarray, bounds: np.ndarray, shortest: int):
-    """Text, number within it, start, size and name of every line long enough to be compared."""
+def _lines(data: np.ndarray, bounds: np.ndarray, shortest: int, short: bool = False):
+    """Text, number within it, start, size and name of every line of ``shortest`` bytes or more.
+
+    With ``short``, shorter lines that are not blank are there too.
+    """
     breaks = np.flatnonzero(data == 0x0A)
     text = np.searchsorted(bounds, breaks, "right") - 1
     start = np.sort(np.concatenate([bounds[:-1], breaks + 1]), kind="stable")
@@ -89,19 +94,25 @@ def _lines(data: np.ndarray, bounds: np.ndarray, shortest: int):
     end = np.append(start[1:] - 1, bounds[-1])
     last = np.append(owner[1:] != owner[:-1], True)
     end[last] = bounds[owner[last] + 1]
-    long = end - start >= shortest
+    keep = end - start >= shortest
+    if short:
+        words = spans.word_spans(data, bounds)[0]
+        keep |= np.searchsorted(words, end) > np.searchsorted(words, start)
     hasher = spans.SpanHasher(data)
-    return owner[long], number[long], start[long], (end - start)[long], hasher(start[long], end[long]).view(np.int64), hasher
+    return owner[keep], number[keep], start[keep], (end - start)[keep], hasher(start[keep], end[keep]).view(np.int64), hasher
 
 
 def _scan(docs: DataFrame, shortest: int, what: str, edits: int = EDITS) -> DataFrame:
-    """Rows of every line: its ``keys``, its ``place`` (doc_id, number) or its ``line`` itself."""
+    """Rows of every line: its ``keys``, its ``place`` (doc_id, number) or its ``line`` itself.
+
+    Only places are told of lines under ``shortest`` bytes.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.int64)
         for b in batches:
             for row, _, data, bounds in spans.text_blocks(b.column(1)):
-                owner, number, start, size, name, hasher = _lines(data, bounds, shortest)
+                owner, number, start, size, name, hasher = _lines(data, bounds, shortest, what == "place")
                 if what == "place":
                     columns = [pa.array(name), b.column(0).take(pa.array(row + owner)), pa.array(number.astype(np.int32))]
                     yield pa.RecordBatch.from_arrays(columns, ["line", "doc_id", "number"])

@@ -139,11 +139,13 @@ def test_repeated_lines(spark):
         return x
 
     rows = [(i, "\n".join(edited(rng.choice(base)) for _ in range(rng.randint(0, 5)))) for i in range(30)] + [(40, None)]
-    all_lines = [(i, n, x.encode()) for i, t in rows for n, x in enumerate((t or "").split("\n")) if len(x) >= lines.SHORTEST]
+    all_lines = [(i, n, x.encode()) for i, t in rows for n, x in enumerate((t or "").split("\n")) if x.strip()]
     group = list(range(len(all_lines)))
     for a in range(len(all_lines)):
         for b in range(a):
-            if group[a] != group[b] and _distance(all_lines[a][2], all_lines[b][2]) <= lines.EDITS:
+            x, y = all_lines[a][2], all_lines[b][2]
+            edits = lines.EDITS if min(len(x), len(y)) >= lines.SHORTEST else 0
+            if group[a] != group[b] and _distance(x, y) <= edits:
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = [new if g == old else g for g in group]
     gone = {all_lines[a][:2] for a, g in enumerate(group) if g != a}
@@ -152,6 +154,12 @@ def test_repeated_lines(spark):
     assert {r.doc_id: r.kept_text for r in found} == expected
 
 
+def test_short_lines_repeat_only_exactly(spark):
+    rows = [(1, "All rights reserved.\n\nYes\n \r\né"), (2, "\nAll rights reserved.\n \r\nNo\n\né"), (3, "All rights reserved!\nYes\n")]
+    found = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in found} == {(1, 5, 0, rows[0][1]), (2, 6, 2, "\n \r\nNo\n"), (3, 3, 1, "All rights reserved!\n")}
+
+
 def test_tokens_match_the_public_library(spark, docs, rows):
     import tiktoken
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from routefold.llm import copies, near_copies, personal, quality, queries
 from routefold.session import materialize
 
+LIKENESS = 0.8
+
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that rules learned from the ``labels`` table reject."""
@@ -23,8 +25,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group that shares most of its word shingles."""
-    return near_copies.drop_near_copies(docs)
+    """Keep one document of each group that shares at least 80 % of its word shingles."""
+    return near_copies.drop_near_copies(docs, LIKENESS)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -3,14 +3,15 @@
 1. Documents with equal shingle sets form a class; everything after this works on classes, so large
    groups of copies cost nothing more.
 2. Each class has a signature of b-bit MinHash symbols, cut into chunks. By the pigeonhole principle two
-   signatures that differ in at most ``CHUNKS * (ERRORS + 1) - 1`` symbols agree on some chunk but for
+   signatures that differ in at most ``chunks * (ERRORS + 1) - 1`` symbols agree on some chunk but for
    ``ERRORS`` symbols, so they share a key when every allowed place of an error is left out in turn.
 3. Classes that share keys, directly or through others, form families. A family is compared on its full
    shingle sets: whole in one task, or, above a bound on its size, in tiles of two parts each so that
    every pair still meets. Only links that join something are passed on, never all pairs.
 4. Verified links make the components.
 
-At a likeness of 0.85 the chance that a pair shares no key is about 3 in 100,000.
+The lower the likeness asked for, the more chunks there are, so that the chance that a pair just as
+alike shares no key is at most ``MISSED``.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from itertools import combinations
+from math import ceil, comb, log
 
 import numpy as np
 import pandas as pd
@@ -31,12 +33,18 @@ from routefold.session import materialize
 
 LIKENESS = 0.85
 SHINGLE_WORDS = 5
-CHUNKS = 7
 CHUNK_SYMBOLS = 6
 ERRORS = 1
+MISSED = 3e-5
 TILE_SHINGLES = 10_000
 
 
+def chunks_for(likeness: float) -> int:
+    """The fewest chunks with which pairs of this likeness are missed no more often than ``MISSED``."""
+    agree = sum(comb(CHUNK_SYMBOLS, k) * likeness ** (CHUNK_SYMBOLS - k) * (1 - likeness) ** k for k in range(ERRORS + 1))
+    return ceil(log(MISSED) / log(1 - agree)) if agree < 1 else 1
+
+
 def _sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
     """(row, sorted distinct shingle hashes) of each text, ASCII letters in lower case."""
     for row, end, data, bounds in spans.text_blocks(column):
@@ -58,11 +66,11 @@ def _signature(shingles: np.ndarray, factors: np.ndarray) -> bytes:
     return (spans.mix(least) >> np.uint64(48)).astype("<u2").tobytes()
 
 
-def describe(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
+def describe(docs: DataFrame, chunks: int, size: int = SHINGLE_WORDS) -> DataFrame:
     """doc_id, n_shingles, node, signature per row; ``node`` names the shingle set, null when it is empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        factors = spans.mix(np.arange(1, CHUNKS * CHUNK_SYMBOLS + 1, dtype=np.uint64)) | np.uint64(1)
+        factors = spans.mix(np.arange(1, chunks * CHUNK_SYMBOLS + 1, dtype=np.uint64)) | np.uint64(1)
         for b in batches:
             rows = [(len(s), _name(s), _signature(s, factors)) if len(s)
                     else (0, None, None) for _, s in _sets(b.column(1), size)]
@@ -73,10 +81,10 @@ def describe(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, node long, signature binary")
 
 
-def families(classes: DataFrame) -> DataFrame:
+def families(classes: DataFrame, chunks: int) -> DataFrame:
     """node, component: classes (node, signature) linked, perhaps through others, by a common key."""
     keys = []
-    for chunk in range(CHUNKS):
+    for chunk in range(chunks):
         for left_out in combinations(range(CHUNK_SYMBOLS), ERRORS):
             symbols = [F.substring("signature", 2 * (chunk * CHUNK_SYMBOLS + i) + 1, 2)
                        for i in range(CHUNK_SYMBOLS) if i not in left_out]
@@ -170,10 +178,11 @@ def group_near_copies(docs: DataFrame, likeness: float = LIKENESS) -> DataFrame:
     has; component_id is the smallest doc_id that links lead to. A text without words is alone. Null
     ids never name a component unless all of its ids are null; repeated ids are all kept or all not.
     """
-    described = materialize(describe(docs), "shingle-sets")
+    chunks = chunks_for(likeness)
+    described = materialize(describe(docs, chunks), "shingle-sets")
     classes = described.filter("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
-    members = classes.join(families(classes), "node").select("doc_id", "node", "n_shingles", "component")
+    members = classes.join(families(classes, chunks), "node").select("doc_id", "node", "n_shingles", "component")
     linked = connected_components(verified_links(docs, members, likeness))
     group = F.coalesce("component", "node")
     least = (classes.join(linked, "node", "left").select("node", "doc_id", group.alias("group")))

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from routefold.llm import archives, byte_pairs, copies, fingerprints, lines, near_copies, packing, personal, quality, repeats
 
 SCHEMA = "doc_id long, text string, n_chars long, kept string, row string"  # the last two clash with names in use
@@ -73,6 +74,18 @@ def test_near_copies(docs, rows):
     assert found == {(i, len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_training_texts_share_less_than_four_fifths(spark):
+    words = [f"w{i}" for i in range(104)]  # 100 shingles; the copies have 90 / 110 and 88 / 112 of all in common
+    texts = [words, words[:94] + [f"x{i}" for i in range(10)], [f"y{i}" for i in range(12)] + words[12:]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").orderBy("doc_id").collect()] == [0, 2]
+
+
+def test_fewer_than_three_in_100000_pairs_are_missed():
+    for likeness, chunks in ((0.85, 7), (0.8, 10), (1, 1)):
+        assert near_copies.chunks_for(likeness) == chunks
+
+
 def test_links_join_what_all_pairs_would():
     """Chains and clusters of sets, joined as a comparison of all pairs joins them."""
     rng = np.random.default_rng(3)

@@ -12,7 +12,7 @@ consecutive windows with one anchor travel together as a segment.
 4. Words covered by a repeated window go.
 
 An anchor that occurs very often would crowd one shard. Its segments are cut into single windows, for
-which step 2 alone gives the whole answer. "Earlier" means a smaller doc_id (null ids first), then an
+which step 2 alone gives the whole answer, and left out of step 3. "Earlier" means a smaller doc_id (null ids first), then an
 earlier start. Rows that repeat both doc_id and text count as one document; rows that repeat only the
 doc_id are ordered by a hash of their text. A null text has no words.
 """
@@ -84,12 +84,13 @@ def _listed(column: pa.Array, row: int, end: int, salt: np.ndarray) -> np.ndarra
 
 
 def cut_segments(docs: DataFrame, anchors: DataFrame, size: int) -> DataFrame:
-    """anchor, content, doc_id, version, start, windows, loops, words of segments with a repeated anchor.
+    """anchor, content, doc_id, version, start, windows, loops, crowded, words of segments with a repeated anchor.
 
     ``content`` and ``version`` are hashes of the segment's and the whole text's words; ``loops`` tells
-    that the anchor's phrase occurs twice within the segment, which may then repeat itself.
+    that the anchor's phrase occurs twice within the segment, which may then repeat itself; ``crowded``
+    that the segment is a single window because its anchor occurs very often.
     """
-    names = ["anchor", "content", "doc_id", "version", "start", "windows", "loops", "words"]
+    names = ["anchor", "content", "doc_id", "version", "start", "windows", "loops", "crowded", "words"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -105,7 +106,7 @@ def cut_segments(docs: DataFrame, anchors: DataFrame, size: int) -> DataFrame:
                 split = np.isin(marked, _listed(b.column(3), row, end, salt))
                 pieces = np.where(split, count, 1)
                 step = spans.gather(np.zeros(len(text), np.int64), pieces)
-                text, start, anchor, loops = (np.repeat(x, pieces) for x in (text, start, anchor, loops))
+                text, start, anchor, loops, crowded = (np.repeat(x, pieces) for x in (text, start, anchor, loops, split))
                 start, count = start + step, np.repeat(np.where(split, 1, count), pieces)
                 hasher, begin, length = spans.SpanHasher(words), first[text] + start, count + size - 1
                 cuts = np.concatenate([[0], np.cumsum(8 * length)]).astype(np.int32)
@@ -113,11 +114,11 @@ def cut_segments(docs: DataFrame, anchors: DataFrame, size: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     pa.array(anchor), pa.array(hasher(begin, begin + length).view(np.int64)), b.column(0).take(pa.array(row + text)),
                     pa.array(hasher(first[:-1], first[1:]).view(np.int64)[text]), pa.array(start.astype(np.int32)),
-                    pa.array(count.astype(np.int32)), pa.array(loops), taken], names)
+                    pa.array(count.astype(np.int32)), pa.array(loops), pa.array(crowded), taken], names)
 
     named = anchors.withColumnRenamed("doc_id", "owner")
     return (docs.select("doc_id", "text").join(named, F.col("doc_id").eqNullSafe(F.col("owner"))).drop("owner")
-            .mapInArrow(run, "anchor long, content long, doc_id long, version long, start int, windows int, loops boolean, words binary"))
+            .mapInArrow(run, "anchor long, content long, doc_id long, version long, start int, windows int, loops boolean, crowded boolean, words binary"))
 
 
 def _search(rows: pd.DataFrame, size: int) -> pd.DataFrame:
@@ -145,10 +146,11 @@ def repeated_windows(segments: DataFrame, size: int) -> DataFrame:
     place = F.struct("doc_id", "version", "start")
     firsts = materialize(segments.groupBy("content").agg(
         F.min(place).alias("place"), F.first("anchor").alias("anchor"), F.first("windows").alias("windows"),
-        F.first("loops").alias("loops"), F.first("words").alias("words")), "distinct-segments")
-    # a segment that no other distinct one can resemble need not be searched
-    rivals = firsts.groupBy("anchor").agg((F.count("*") > 1).alias("rivals"))
-    searched = materialize(firsts.join(rivals, "anchor").filter("rivals or loops"), "searched-segments")
+        F.first("loops").alias("loops"), F.first("crowded").alias("crowded"), F.first("words").alias("words")), "distinct-segments")
+    # a segment that no other distinct one can resemble need not be searched; distinct single windows never do
+    longer = firsts.filter("not crowded")
+    rivals = longer.groupBy("anchor").agg((F.count("*") > 1).alias("rivals"))
+    searched = materialize(longer.join(rivals, "anchor").filter("rivals or loops"), "searched-segments")
     shards = int(searched.agg(F.sum(F.col("windows") + size)).first()[0] or 0) // SHARD_WORDS + 1
     found = (searched.select("content", "place.*", "windows", "words",
                                                         F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))

@@ -124,6 +124,15 @@ def test_repeated_passages(docs, rows, crowded, monkeypatch):
     assert {r[0]: tuple(r)[1:] for r in repeats.remove_repeats(docs).collect()} == expected
 
 
+def test_passages_around_frequent_phrases_need_no_search(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWDED", 1)
+    monkeypatch.setattr(repeats, "_search", None)
+    words = [f"w{i}" for i in range(60)]
+    texts = [words, [*words[:30], "x", *words[31:]]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {tuple(r) for r in repeats.remove_repeats(docs).collect()} == {(0, 60, 0, " ".join(words)), (1, 60, 59, "x")}
+
+
 def _distance(a, b):
     last = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

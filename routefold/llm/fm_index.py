@@ -1,14 +1,12 @@
 """A compressed full-text index over sequences of words: backward search on a wavelet matrix.
 
-Suffixes are sorted by their first ``DEPTH`` words only, which is enough to find any shorter phrase.
+Suffixes are sorted only by as many words as the phrases have that the index is made for.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-DEPTH = 32
-
 
 class _Bits:
     """A bit vector that counts its ones before any place, in 64-bit words plus running totals."""
@@ -26,13 +24,17 @@ class _Bits:
 
 
 class WordIndex:
-    """Index of ``text``, an array of 64-bit word hashes in which 0 separates the sequences."""
+    """Index of ``text``, an array of 64-bit word hashes in which 0 separates the sequences.
+
+    It finds phrases of up to ``size`` words.
+    """
 
-    def __init__(self, text: np.ndarray):
+    def __init__(self, text: np.ndarray, size: int):
+        self._size = size
         _, rank = np.unique(text, return_inverse=True)
         self.symbols, n = rank, len(text)
         width = 1
-        while width < DEPTH:
+        while width < size:
             follow = np.zeros(n, np.int64)
             follow[:n - width] = rank[width:] + 1
             _, rank = np.unique(rank * np.int64(n + 2) + follow, return_inverse=True)
@@ -61,13 +63,14 @@ class WordIndex:
         shift = self._first[symbol] - self._base[symbol]
         return low + shift, high + shift
 
-    def repeated(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+    def repeated(self) -> tuple[np.ndarray, np.ndarray]:
         """Places in the text where a phrase of ``size`` words starts that the text holds more than once.
 
         Returns the places and, for each, a number that equal phrases share. This is the text's
         matching statistic against itself, followed no further than ``size`` words: a phrase is
         dropped as soon as only itself is left in its range.
         """
+        size = self._size
         gap = self.symbols[self.symbols.argmin()] if len(self.symbols) else 0
         last = np.arange(size - 1, len(self.symbols))
         symbol = self.symbols[last]

@@ -127,7 +127,7 @@ def _search(rows: pd.DataFrame, size: int) -> pd.DataFrame:
     length = rows["windows"].to_numpy() + size  # its words and a separator
     begin = np.cumsum(length) - length
     text = np.frombuffer(b"".join(w + bytes(8) for w in rows["words"]), np.uint64)
-    place, phrase = WordIndex(text).repeated(size)
+    place, phrase = WordIndex(text, size).repeated()
     order = np.lexsort((place, phrase))
     place, phrase = place[order], phrase[order]
     later = np.sort(place[1:][phrase[1:] == phrase[:-1]])

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from routefold.llm import archives, byte_pairs, copies, fingerprints, lines, near_copies, packing, personal, quality, repeats
+from routefold.llm import archives, byte_pairs, copies, fingerprints, fm_index, lines, near_copies, packing, personal, quality, repeats
 
 SCHEMA = "doc_id long, text string, n_chars long, kept string, row string"  # the last two clash with names in use
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -124,6 +124,18 @@ def test_repeated_passages(docs, rows, crowded, monkeypatch):
     assert {r[0]: tuple(r)[1:] for r in repeats.remove_repeats(docs).collect()} == expected
 
 
+@pytest.mark.parametrize("size", [1, 20, 33, 50, 90])
+def test_index_finds_phrases_of_any_size(size):
+    rng = np.random.default_rng(1)
+    blocks = [rng.integers(1, 4, 45) for _ in range(3)]
+    text = np.concatenate([np.append(blocks[rng.integers(3)], [0] * (rng.random() < 0.1)) for _ in range(60)] + [[0]]).astype(np.uint64)
+    phrases = {i: text[i:i + size].tobytes() for i in range(len(text) - size + 1) if text[i:i + size].all()}
+    times = Counter(phrases.values())
+    place, phrase = fm_index.WordIndex(text, size).repeated()
+    assert sorted(place) == [i for i, p in phrases.items() if times[p] > 1]
+    assert len(set(phrase)) == len({phrases[i] for i in place}) == len({(p, phrases[i]) for i, p in zip(place, phrase)})
+
+
 def test_passages_around_frequent_phrases_need_no_search(spark, monkeypatch):
     monkeypatch.setattr(repeats, "CROWDED", 1)
     monkeypatch.setattr(repeats, "_search", None)

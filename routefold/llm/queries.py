@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routefold.llm import archives, byte_pairs, copies, fingerprints, lines, near_copies, packing, personal, quality, repeats
+from routefold.llm import archives, byte_pairs, copies, fingerprints, inverted_index, lines, near_copies, packing, personal, phrases, quality, repeats
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -80,3 +80,16 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """doc_id, n_lines, n_removed, kept_sha256: documents without lines that occur earlier, or nearly so."""
     kept = lines.remove_repeated_lines(_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_lines", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 best phrases of each language in all documents."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per document: how much of it lies in passages of the ``benchmark`` table, and of which items."""
+    marked = inverted_index.mark_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return marked.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+                         (F.col("n_hit") > 0).alias("contaminated"), "n_near")

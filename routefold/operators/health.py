@@ -100,17 +100,22 @@ def worst_first(df: DataFrame, id_col: str, limit: int) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def alert_episodes(windows: DataFrame, key: str, holds: Column, window_seconds: int) -> DataFrame:
+def alert_episodes(windows: DataFrame, key: str | list[str], holds: Column, window_seconds: int,
+                   measure: str | None = None) -> DataFrame:
     """key, started, ended, windows: maximal runs of adjacent windows where ``holds`` is true.
 
+    With a ``measure`` column, its highest value in each run is added as ``peak``.
+
     ``windows`` has one row per (key, window_start) with traffic; a window without traffic
     or where the condition fails ends an episode. Gaps and islands: adjacent holding windows
     share (window index - running count of holding windows).
     """
+    keys = [key] if isinstance(key, str) else key
+    peak = [F.max(measure).alias("peak")] if measure else []
     idx = F.floor(F.unix_seconds("window_start") / window_seconds)
     h = windows.filter(holds).withColumn("_i", idx)
-    h = h.withColumn("_g", F.col("_i") - F.row_number().over(Window.partitionBy(key).orderBy("_i")))
-    return (h.groupBy(key, "_g").agg(F.min("window_start").alias("started"),
-                                     F.max("window_start").alias("_last"), F.count("*").alias("windows"))
-            .select(key, "started",
-                    F.timestamp_seconds(F.unix_seconds("_last") + window_seconds).alias("ended"), "windows"))
+    h = h.withColumn("_g", F.col("_i") - F.row_number().over(Window.partitionBy(*keys).orderBy("_i")))
+    return (h.groupBy(*keys, "_g").agg(F.min("window_start").alias("started"),
+                                       F.max("window_start").alias("_last"), F.count("*").alias("windows"), *peak)
+            .select(*keys, "started", F.timestamp_seconds(F.unix_seconds("_last") + window_seconds).alias("ended"),
+                    "windows", *(["peak"] if measure else [])))

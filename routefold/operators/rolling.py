@@ -51,7 +51,8 @@ def rolling_quantiles(df: DataFrame, key: str, ts: Column, value: Column, slot_s
     """key, slot, quantiles: HDR quantiles over each slot with traffic and the ``slots - 1`` before it.
 
     Per-slot histograms are built once and each is added into the ``slots`` windows that
-    contain it (an explode of a short constant array), then merged by a group-by.
+    contain it (an explode of a short constant array), then merged by a group-by. A slot whose
+    values are all out of range reads 0.
     """
     d = df.withColumn("_s", bucket_index(ts, slot_seconds))
     hist, _ = histograms.histogram(d, [key, "_s"], value, spec)
@@ -59,6 +60,7 @@ def rolling_quantiles(df: DataFrame, key: str, ts: Column, value: Column, slot_s
                       F.explode(F.array(*[F.col("_s") + k for k in range(slots)])).alias("_t"))
     merged = fan.groupBy(key, F.col("_t").alias("_s"), "lo", "width").agg(F.sum("n").alias("n"))
     live = d.select(key, "_s").distinct()
-    merged = merged.join(live, [key, "_s"], "left_semi")
     q = histograms.quantiles(merged, [key, "_s"], qs)
+    asked = live.select(key, "_s", F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("q"))
+    q = asked.join(q, [key, "_s", "q"], "left").fillna(0, ["value_us"])
     return q.withColumn("slot", F.timestamp_seconds(F.col("_s") * slot_seconds)).drop("_s")

@@ -40,6 +40,12 @@ SCHEMAS: dict[str, T.StructType] = {
         ("location_id", S), ("hostname", S), ("path", S), ("upstream_id", S),
         ("rewrite_regexp", S), ("rewrite_replacement", S), ("rewrite_redirect", B),
         ("rate_limit", S), ("conn_limit", I)),
+    # endpoint catalog
+    "endpoints": _schema(("endpoint_id", S), ("upstream_id", S), ("url", S)),
+    # attempts of short traffic surges, logged apart
+    "surge_attempts": _schema(
+        ("request_id", L), ("attempt_no", I), ("ts", TS), ("host", S), ("location_id", S),
+        ("remote_addr", S), ("headers", T.MapType(S, T.ArrayType(S)))),
     # proxy request log, one row per attempt
     "attempts": _schema(
         ("request_id", L), ("attempt_no", I), ("ts", TS), ("host", S), ("location_id", S),

@@ -1,3 +1,6 @@
+import base64
+import random
+
 from pyspark.sql import functions as F
 
 from routefold.functions import env as envf
@@ -28,27 +31,39 @@ def test_endpoint_urls(spark):
     assert by[None]["reason"] == "null_url"
 
 
-def test_env_ports_and_hosts(spark):
-    rows = [(["WEB_PORT=8888"],), (["WEB_PORT=foobar"],), (["WEB_HOSTNAME=foo|bar"],), (["WEB_HOSTNAME=foo"],),
-            ([],), (None,), (["WEB_PORT=080", "WEB_PORT= 0"],), (["WEB_PORT=4294967376"],), (["WEB_HOSTNAME="],),
-            (["WEB_PORT=-5"],), (["NOEQ", "WEB_HOSTNAME=a|", "WEB_HOSTNAME=b"],)]
-    df = spark.createDataFrame(rows, "env array<string>")
-    got = df.select(envf.web_port(F.col("env")).alias("p"), envf.web_hosts(F.col("env")).alias("h")).collect()
-    assert [r.p for r in got] == [8888, 80, 80, 80, 80, 80, 80, 80, 80, 80, 80]
-    assert got[2].h == ["foo", "bar"] and got[3].h == ["foo"] and got[4].h == [] and got[5].h == []
-    assert got[8].h == [""]
-    assert got[10].h == ["b"]
-    wrapped = spark.createDataFrame([(["WEB_PORT=4294967377"],)], "env array<string>") \
-        .select(envf.web_port(F.col("env"))).first()[0]
-    assert wrapped == 81
+def _number(text):
+    """The integer that a value holds between spaces and tabs, -1 if there is none of 64 bits."""
+    text = text.strip(" \t")
+    digits = text[1:] if text[:1] in "+-" else text
+    return int(text) if digits.isascii() and digits.isdigit() and -2 ** 63 <= int(text) < 2 ** 63 else -1
+
+
+def _values():
+    """Invented variable values: numbers, words and mixtures, padded or not."""
+    rng = random.Random(21)
+    parts = ["", " ", "\t", "+", "-", "0", "7", "451", "9007", "4294967296", "18446744073709551616", "nO", "fAlSe", "NONE", "yes", "é"]
+    return sorted({"".join(rng.choices(parts, k=rng.randint(1, 3))) for _ in range(200)})
 
 
 def test_env_typed_values(spark):
-    vals = ["-10", "wat", "", "0", "no", "FALSE", "None", " 7\t", "+3", "99999999999999999999"]
-    got = spark.createDataFrame([(v,) for v in vals], "v string").select(
+    values = _values()
+    got = spark.createDataFrame([(v,) for v in values], "v string").select(
         envf.as_int(F.col("v")).alias("i"), envf.as_bool(F.col("v")).alias("b")).collect()
-    assert [r.i for r in got] == [-10, -1, -1, 0, -1, -1, -1, 7, 3, -1]
-    assert [r.b for r in got] == [True, True, False, False, False, False, False, True, True, True]
+    assert [r.i for r in got] == [_number(v) for v in values]
+    assert [r.b for r in got] == [v.strip(" \t").lower() not in ("", "0", "no", "false", "none") for v in values]
+
+
+def test_env_ports_and_hosts(spark):
+    rng = random.Random(22)
+    rows = [None, []] + [[f"{rng.choice(['WEB_PORT', 'WEB_HOSTNAME', 'web_port', 'OTHER'])}={v}" for v in rng.choices(_values() + ["shop.test|", "|", "a|b|a"], k=3)]
+                         + ["WITHOUT_VALUE"] for _ in range(150)]
+    got = spark.createDataFrame([(r,) for r in rows], "env array<string>").select(
+        envf.web_port(F.col("env")).alias("p"), envf.web_hosts(F.col("env")).alias("h")).collect()
+    for row, r in zip(rows, got):
+        env = dict(e.split("=", 1) for e in row or [] if "=" in e)
+        port = _number(env.get("WEB_PORT", ""))
+        assert r.p == (port % 2 ** 32 if port >= 1 else 80), row
+        assert r.h == (env["WEB_HOSTNAME"].split("|") if "WEB_HOSTNAME" in env else []), row
 
 
 def test_env_entries_last_wins(spark):
@@ -58,12 +73,13 @@ def test_env_entries_last_wins(spark):
 
 
 def test_request_keys(spark):
-    # made-up credentials for the test
-    rows = [("/home?a=b", "Basic QWxhZGRpbjo=", "10.0.0.1:5"), ("/home%2F", "Basic Shmasic", "[::1]:80"),
-            ("/x", "Basic dXNlcjpwYXNz", "nocolon")]
-    got = spark.createDataFrame(rows, "url string, auth string, addr string").select(
-        raw_path(F.col("url")).alias("p"), basic_user(F.col("auth")).alias("u"), client_ip(F.col("addr")).alias("c")
-    ).collect()
-    assert [r.p for r in got] == ["/home", "/home%2F", "/x"]
-    assert [r.u for r in got] == ["Aladdin", None, "user"]
-    assert [r.c for r in got] == ["10.0.0.1", "[::1]", ""]
+    # users and passwords made up for the test
+    encode = lambda text: "Basic " + base64.b64encode(text.encode()).decode()
+    rows = [("/cart/9?step=2?x", encode("mara:p:w"), "192.0.2.7:4410", "/cart/9", "mara", "192.0.2.7"),
+            ("?only=query", encode("no colon"), "[2001:db8::9]:1", "", None, "[2001:db8::9]"),
+            ("/käse%3F", encode(":empty user"), "without port", "/käse%3F", "", ""),
+            ("", encode("odd:one").rstrip("=") + "*", ":", "", None, ""),
+            ("/a", "Bearer " + encode("x:y")[6:], "h:1:2", "/a", None, "h:1")]
+    got = spark.createDataFrame(rows, "url string, auth string, addr string, path string, user string, client string").select(
+        raw_path(F.col("url")) == F.col("path"), basic_user(F.col("auth")).eqNullSafe(F.col("user")), client_ip(F.col("addr")) == F.col("client")).collect()
+    assert [tuple(r) for r in got] == [(True, True, True)] * len(rows)

@@ -35,17 +35,24 @@ def test_latency_outliers(spark):
 
 
 def test_verdicts(spark):
-    rows = [("u1", "e1", 1_000_000, 0.0, 0.0), ("u1", "e2", 1_000, 0.0, 0.0),
-            ("u2", "e1", 1_000, 0.1, 0.0), ("u2", "e2", 1_000, 0.0, 0.0),
-            ("u3", "e1", 1_000, 0.0, 10 / 90), ("u3", "e2", 1_000, 0.0, 0.0),
-            ("u4", "e1", None, 0.9, 0.0), ("u4", "e2", 1_000, 0.0, 0.0)]
+    rng = random.Random(10)
+    rows = [(f"u{g}", f"e{i}", rng.choice([2, 3, 40]) * rng.randint(900, 1100) if g % 9 or i else None,
+             rng.choice([0.0, 0.01, 0.4]) * rng.random(), rng.choice([0.0, 0.02, 3.0]) * rng.random())
+            for g in range(50) for i in range(rng.randint(1, 8))]
     df = spark.createDataFrame(rows, "upstream_id string, endpoint_id string, p50_us long, "
                                      "net_error_ratio double, app_error_ratio double")
+    expected = {}
+    for upstream in {r[0] for r in rows}:
+        group = [r for r in rows if r[0] == upstream]
+        if any(r[2] is None for r in group):
+            expected |= {r[:2]: [] for r in group}
+            continue
+        slow = {r: (r[2] // 1000 + 1) / (max(x[2] for x in group) // 1000 + 1) for r in group}
+        tests = [(slow, 2.0), ({r: r[3] for r in group}, 1.5), ({r: r[4] for r in group}, 1.5)]
+        bad = [_stand_out(list(values.values()), limit) for values, limit in tests]
+        expected |= {r[:2]: [i + 1 for i, (values, _) in enumerate(tests) if values[r] in bad[i]] for r in group}
     got = {(r.upstream_id, r.endpoint_id): r.codes for r in health.verdicts(df).collect()}
-    assert got[("u1", "e1")] == [1] and got[("u1", "e2")] == []
-    assert got[("u2", "e1")] == [2] and got[("u2", "e2")] == []
-    assert got[("u3", "e1")] == [3] and got[("u3", "e2")] == []
-    assert got[("u4", "e1")] == [] and got[("u4", "e2")] == []
+    assert got == expected and {c for codes in got.values() for c in codes} == {1, 2, 3}
 
 
 def test_alert_episodes(spark):

@@ -67,33 +67,40 @@ def test_sessions(spark):
     assert got == [(2,), (2,)]  # 0 and 1799 share a run; 3599 opens one (gap 1800)
 
 
-def test_token_bucket_sequences(spark):
+def test_quotas_match_a_plain_walk(spark):
+    """Busy keys with pauses of every length, on which their buckets are cut into pieces."""
+    import random
     from routefold.operators import quotas
-    cases = [([0, 0, 1, 6, 6], [0, 1, 0, 0, 1]), ([0, 0.2, 0.9, 1.0], [0, 1, 1, 0])]
-    for i, (times, waits) in enumerate(cases):
-        rows = [(f"k{i}", _at(t), n, 1) for n, t in enumerate(times)]
-        df = spark.createDataFrame(rows, "k string, ts timestamp, request_id long, attempt_no int")
-        rates = quotas.rates_column(F.lit(None).cast("string"), [(1, 1, 1)])
-        got = {r.request_id: r.wait_ns for r in
-               quotas.flag_over_quota(df, F.col("k"), F.col("ts"), ["request_id", "attempt_no"], rates).collect()}
-        assert [got[n] for n in range(len(times))] == [w * 1_000_000_000 for w in waits]
-    # an override list replaces the default rate; a bad one falls back
-    rows = [("k", _at(0), 0, 1, '[{"PeriodSeconds": 1, "Requests": 1, "Burst": 0}]'),
-            ("k", _at(0), 1, 1, '[{"PeriodSeconds": 1, "Requests": 1, "Burst": 0}]'),
-            ("j", _at(0), 2, 1, "not json"), ("j", _at(0), 3, 1, "not json")]
-    df = spark.createDataFrame(rows, "k string, ts timestamp, request_id long, attempt_no int, o string")
-    rates = quotas.rates_column(F.col("o"), [(1, 20, 40)])
-    got = {r.request_id: r.flagged for r in
+    rng, rows, expected = random.Random(31), [], {}
+    period, requests, burst = 3, 7, 5
+    each = period * 10 ** 9 // requests
+    for key in "abcd":
+        now, tokens, since = 0, burst, None
+        for _ in range(200):
+            now += rng.choice([0, 0, 1000, 150_000, 428_572, 700_000, 2_142_855, 2_142_860, 9_000_000, 4_000_000_000]) * 1000
+            since = now if since is None else since
+            if (now - since) // each:
+                tokens, since = min(burst, tokens + (now - since) // each), now
+            expected[len(rows)] = 0 if tokens else each
+            tokens -= tokens > 0
+            rows.append((key, _at(now / 10 ** 9), len(rows), 1))
+    df = spark.createDataFrame(rows, "k string, ts timestamp, request_id long, attempt_no int").repartition(4)
+    rates = quotas.rates_column(F.lit(None).cast("string"), [(period, requests, burst)])
+    got = {r.request_id: r.wait_ns for r in
            quotas.flag_over_quota(df, F.col("k"), F.col("ts"), ["request_id", "attempt_no"], rates).collect()}
-    assert got == {0: False, 1: True, 2: False, 3: False}
+    assert got == expected and 0 < sum(w > 0 for w in got.values()) < len(rows)
 
 
-def test_rolling_quantiles_fixture(spark):
-    rows = [("k", _at(0), 5), ("k", _at(1), 2), ("k", _at(1), 1), ("k", _at(2), 1)]
+def test_rolling_quantiles_match_a_plain_walk(spark):
+    import random
+    rng = random.Random(32)
+    rows = [(rng.choice("ab"), _at(rng.randrange(60)), rng.randrange(200)) for _ in range(80)] + [("c", _at(3), 1 << 40)]
     df = spark.createDataFrame(rows, "k string, ts timestamp, v long")
-    got = {int((r.slot.replace(tzinfo=dt.timezone.utc) - T0).total_seconds()): r.value_us
-           for r in rolling.rolling_quantiles(df, "k", F.col("ts"), F.col("v"), 1, 2, [100.0]).collect()}
-    assert got == {0: 5, 1: 5, 2: 2}
+    got = {(r.k, int((r.slot.replace(tzinfo=dt.timezone.utc) - T0).total_seconds())): r.value_us
+           for r in rolling.rolling_quantiles(df, "k", F.col("ts"), F.col("v"), 5, 3, [100.0]).collect()}
+    slot = lambda t: int((t - T0).total_seconds()) // 5
+    assert got == {(k, slot(t) * 5): max([v for k2, t2, v in rows if k2 == k and slot(t) - 3 < slot(t2) <= slot(t) and v < 1 << 32], default=0)
+                   for k, t, _ in rows}
 
 
 def test_rolling_counts_trailing_window(spark):

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routefold.operators import traffic
+from routefold.operators import leases, traffic
 from routefold.plans import routing
 from routefold.sources import catalog as cat
 from routefold.sources.tables import load_attempts, read_table
@@ -80,6 +80,11 @@ def live_leases(spark: SparkSession, data_dir: str, at: dt.datetime = LEASE_AT)
     return cat.live_leases(read_table(spark, data_dir, "kv_log"), F.lit(at).cast("timestamp"))
 
 
+def endpoint_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which each registered endpoint was alive, how they ended and how long it then stayed away."""
+    return leases.uptime(read_table(spark, data_dir, "kv_log"))
+
+
 def routes_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """host, url, desired, stored: where the container feed and the list store disagree."""
     desired = routing.container_routes_now(spark, data_dir).select("host", "url", F.col("copies").alias("desired"))

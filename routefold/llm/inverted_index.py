@@ -24,6 +24,8 @@ WINDOW = 10
 SLACK = 1
 #: Tables of words or windows are sent to all tasks only up to so many rows, and joined by shuffles beyond.
 BROADCAST_ROWS = 200_000
+#: Texts that may hold a window are told apart from others by so many slots, which bounds what is broadcast.
+TEXT_SLOTS = 1 << 20
 _GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _END = ""  # no word is empty, so this stands for the end of a text
 
@@ -55,8 +57,9 @@ def index_words(docs: DataFrame, words: DataFrame) -> DataFrame:
     have a doc_id.
     """
     wanted = words.select(F.col("word").alias("wanted")).unionByName(words.sparkSession.createDataFrame([(_END,)], "wanted string"))
-    rows = docs.select(F.xxhash64("doc_id", "text").alias("text_id"), "doc_id",
-                       F.posexplode(F.concat(words_of(F.col("text")), F.array(F.lit(_END)))).alias("position", "term"))
+    rows = (docs.select(F.xxhash64("doc_id", "text").alias("text_id"), "doc_id",
+                        F.concat(words_of(F.col("text")), F.array(F.lit(_END))).alias("terms"))
+            .select("text_id", "doc_id", F.posexplode("terms").alias("position", "term")))
     end = F.col("term") == _END
     return rows.join(_bounded(wanted), F.col("term") == F.col("wanted")).select(
         "text_id", F.when(end, F.col("doc_id")).alias("doc_id"),
@@ -92,7 +95,9 @@ def find_windows(index: DataFrame, windows: DataFrame, slack: int = SLACK) -> Da
     second = ranked.filter("size > 1").select(F.col("words")[1]["word"].alias("word")).distinct()
     thinned = near(places, F.slice("words", 2, 1), postings.join(_bounded(second), "word", "left_semi"))
     thinned = materialize(thinned.select("text_id", "start", "window").distinct(), "window-places")
-    met = near(thinned, F.slice("words", 2, 1 << 30), postings.join(thinned.select("text_id").distinct(), "text_id", "left_semi"))
+    slot = F.pmod("text_id", F.lit(TEXT_SLOTS))
+    chosen = postings.join(F.broadcast(thinned.select(slot.alias("slot")).distinct()), slot == F.col("slot"), "left_semi")
+    met = near(thinned, F.slice("words", 2, 1 << 30), chosen)
     whole = (met.groupBy("text_id", "start", "window", "size", "offset").agg(F.min("away").alias("away"))
              .groupBy("text_id", "start", "window", "size").agg(F.count("*").alias("met"), F.max("away").alias("away"))
              .filter("met = size - 1").select("text_id", "start", "window", "size", (F.col("away") == 0).alias("exact")))

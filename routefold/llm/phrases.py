@@ -7,9 +7,10 @@ lower case. Which phrases are frequent enough is found by sampling first:
    are the proposal.
 2. One pass over all rows counts the proposed phrases and their negative border: phrases that are not
    proposed, but whose first words and last words (all but one) are.
-3. If phrases of the border turn out frequent, they join the proposal, and another pass counts what the
-   border has gained. This ends when nothing new is frequent; then every frequent phrase has been counted,
-   whatever the sample held.
+3. If phrases of the border turn out frequent, another pass counts all phrases that they could lead to,
+   however long, which closes the set: every frequent phrase has been counted, whatever the sample held.
+4. Each frequent phrase is known by its first and its last words (all but one), so the counts of all its
+   parts follow from joins of frequent phrases. Only the best are read back from the texts.
 
 The proposal travels to the tasks as a bitmap of fixed size. If it fills up, more phrases are counted than
 need be, never fewer, so results do not depend on the sample or the bitmap. Phrases are counted by a 61-bit
@@ -19,44 +20,28 @@ hash of their words and language.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from routefold.llm import spans
+from routefold.llm import bitmaps, spans
 from routefold.session import materialize
 
 MINIMUM = 100
 LONGEST = 5
 MOST = 2000
 SAMPLE = 0.1
-BITMAP_BITS = 27
 #: Tasks pass counts on whenever they hold so many of them.
-HELD = 4_000_000
+HELD = 1_000_000
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _GAPS = _BREAKS.copy()
 _GAPS[[0x20, 0x09]] = True
 
 
-def _has(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Whether the bitmap has the phrases; it may say so of others too."""
-    place = keys >> np.uint64(59 - len(bitmap).bit_length())
-    return (bitmap[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-
-def _with(bitmap: np.ndarray, phrases: DataFrame) -> np.ndarray:
-    """The bitmap with ``phrases`` added. No more than its own size ever comes to the driver."""
-    cell = F.shiftrightunsigned("phrase", 70 - BITMAP_BITS).cast("int")
-    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(phrase, {64 - BITMAP_BITS}) & 63 as int))")
-    cells = phrases.select(cell.alias("cell"), bit.alias("bit")).groupBy("cell").agg(F.bit_or("bit").alias("bits")).toArrow()
-    out = bitmap.copy()
-    out[cells["cell"].to_numpy()] |= cells["bits"].to_numpy().astype(np.int64).view(np.uint64)
-    return out
-
-
 class _Block:
     """The words of some texts and the keys of their phrases."""
 
@@ -64,30 +49,45 @@ class _Block:
         self.start, self.end, first = spans.word_spans(data, bounds, _GAPS)
         self._hasher = spans.SpanHasher(spans.SpanHasher(spans.LOWER[data])(self.start, self.end))
         self.text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-        self.salt = salt[self.text]
+        self._salt = salt[self.text]
+        self.languages = _keys(np.uint64(0), self._salt, 0)
         piece = np.cumsum(_BREAKS[data])[self.start] if len(data) else self.start
         self._goes_on = (piece[1:] == piece[:-1]) & (self.text[1:] == self.text[:-1])
 
-    def keys(self, place: np.ndarray, size: int) -> np.ndarray:
-        return phrase_keys(self._hasher(place, place + size), self.salt[place], size)
+    def phrases(self, inside: np.ndarray, longest: int, before: np.ndarray | None = None,
+                leap: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """(size, places, keys, whether new, whether inside) of all words, then of longer phrases.
 
-    def steps(self, bitmap: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """(size, places, keys) of all words, then of longer phrases whose two halves the bitmap has."""
-        place = np.arange(len(self.start))
+        A longer phrase is there if its first words and its last words are ``inside``, or, with ``leap``,
+        new. New is what would not be there with ``before`` as the bitmap.
+        """
+        place, old = np.arange(len(self.start)), np.full(len(self.start), before is not None)
         for size in range(1, longest + 1):
-            keys = self.keys(place, size)
-            yield size, place, keys
-            inside = np.zeros(len(self.start) + 1, bool)
-            inside[place[_has(bitmap, keys)]] = True
-            both = inside[:-1] & inside[1:]
-            if size == 1:
-                both[:-1] &= self._goes_on
-            place = np.flatnonzero(both)
-
-
-def phrase_keys(hashes: np.ndarray, salt: np.ndarray, size: int | np.ndarray) -> np.ndarray:
+            keys = _keys(self._hasher(place, place + size), self._salt[place], size)
+            new, known = ~old[place], bitmaps.has(inside, keys)
+            yield size, place, keys, new, known
+            grows = place[known | new] if leap and before is not None else place[known]
+            place = self._longer(grows, size)
+            if before is not None:
+                kept = np.flatnonzero(old)
+                kept = kept if size > 1 else np.arange(len(self.start))
+                hashes = _keys(self._hasher(kept, kept + size), self._salt[kept], size)
+                old = np.zeros(len(self.start), bool)
+                old[self._longer(kept[bitmaps.has(before, hashes)], size)] = True
+
+    def _longer(self, place: np.ndarray, size: int) -> np.ndarray:
+        """Places where phrases of ``size`` words start here and one word on."""
+        here = np.zeros(len(self.start) + 1, bool)
+        here[place] = True
+        both = here[:-1] & here[1:]
+        if size == 1:
+            both[:-1] &= self._goes_on
+        return np.flatnonzero(both)
+
+
+def _keys(hashes: np.ndarray, salt: np.ndarray, size: int) -> np.ndarray:
     """Keys of phrases of ``size`` words in the language of ``salt``; the last three bits tell the size."""
-    return spans.mix(hashes + salt) & ~np.uint64(7) | np.asarray(size).astype(np.uint64)
+    return spans.mix(hashes + salt) & ~np.uint64(7) | np.uint64(size)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int, np.ndarray, _Block]]:
@@ -102,107 +102,122 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select("text", F.xxhash64(lang).alias("salt"), lang.alias("lang"))
 
 
-def count_phrases(docs: DataFrame, inside: np.ndarray, before: np.ndarray | None, longest: int) -> DataFrame:
-    """phrase, n: how often phrases occur whose first and last words are ``inside``.
+def count_phrases(docs: DataFrame, inside: np.ndarray, before: np.ndarray | None, longest: int, leap: bool) -> DataFrame:
+    """phrase, n, first, last: how often phrases occur whose first and last words are ``inside``.
 
-    What an earlier pass has counted with ``before`` is left out. Without it, all words are counted and, per
-    language, their total.
+    What an earlier pass has counted with ``before`` is left out, and with ``leap``, phrases also grow from
+    new ones. ``first`` and ``last`` are the phrases of all words but the last or the first; of single words,
+    both stand for their language and its total. They are told once a phrase is known to matter.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((inside, before))
+    packed = [None if bitmap is None else bitmaps.pack(bitmap) for bitmap in (inside, before)]
+    names = ["phrase", "n", "first", "last"]
 
-    def merged(parts: list) -> pa.RecordBatch:
-        keys, times = np.concatenate([k for k, _ in parts]), np.concatenate([n for _, n in parts])
+    def merged(counts: list, parts: list) -> Iterator[pa.RecordBatch]:
+        keys, times = (np.concatenate(x) for x in zip(*counts))
         keys, place = np.unique(keys, return_inverse=True)
-        times = np.bincount(place, times, len(keys)).astype(np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(times)], ["phrase", "n"])
+        times, none = np.bincount(place, times, len(keys)).astype(np.int64), pa.nulls(len(keys), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(times), none, none], names)
+        keys, first, last = (np.concatenate(x) for x in zip(*parts))
+        keys, pick = np.unique(keys, return_index=True)
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.zeros(len(keys), np.int64)),
+                                          pa.array(first[pick].view(np.int64)), pa.array(last[pick].view(np.int64))], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        inside, before = shared.value
-        parts, held = [], 0
+        inside, before = (None if bitmap is None else bitmaps.unpack(bitmap) for bitmap in packed)
+        counts, parts, held = [], [], 0
         for _, _, _, block in _blocks(batches):
-            if before is None:
-                new = [phrase_keys(np.uint64(0), block.salt, 0), *(keys for _, _, keys in block.steps(inside, longest))]
-            else:
-                new = []
-                for (_, known, _), (_, place, keys) in zip(block.steps(before, longest), block.steps(inside, longest)):
-                    done = np.zeros(len(block.start), bool)
-                    done[known] = True
-                    new.append(keys[~done[place]])
-            parts.append(np.unique(np.concatenate(new), return_counts=True))
-            held += len(parts[-1][0])
+            found = [block.languages] if before is None else []
+            shorter = np.append(block.languages, np.uint64(0))
+            for size, place, keys, new, known in block.phrases(inside, longest, before, leap):
+                found.append(keys[new])
+                told = known if before is None else new | known & ~bitmaps.has(before, keys)
+                own, pick = np.unique(keys[told], return_index=True)
+                at = place[told][pick]
+                parts.append((own, shorter[at], shorter[at + (size > 1)]))
+                shorter = np.zeros(len(shorter), np.uint64)
+                shorter[place] = keys
+            counts.append(np.unique(np.concatenate(found), return_counts=True))
+            held = sum(len(x[0]) for x in counts + parts)
             if held > HELD:
-                yield merged(parts)
-                parts, held = [], 0
-        if parts:
-            yield merged(parts)
+                yield from merged(counts, parts)
+                counts, parts, held = [], [], 0
+        if counts:
+            yield from merged(counts, parts)
 
-    return _texts(docs).mapInArrow(run, "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
+    return _total(_texts(docs).mapInArrow(run, "phrase long, n long, first long, last long"))
+
+
+def _total(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("phrase").agg(F.sum("n").alias("n"), F.max("first").alias("first"), F.max("last").alias("last"))
 
 
 def frequent_phrases(docs: DataFrame, minimum: int, longest: int = LONGEST, proposed: DataFrame | None = None) -> tuple[DataFrame, np.ndarray]:
-    """phrase, n of every phrase that occurs ``minimum`` times, with exact counts, and a bitmap of them.
+    """phrase, n, first, last of every phrase that occurs ``minimum`` times, and a bitmap of them.
 
-    ``proposed`` (phrase) saves passes where it is right and costs counting where it is not.
+    Without ``proposed`` (phrase), phrases get one word longer in each pass. With it there are two passes at
+    most; it costs counting where it is wrong.
     """
-    inside, before, counts = np.zeros(1 << BITMAP_BITS - 6, np.uint64), None, None
+    inside, before, passes = bitmaps.empty(), None, []
     if proposed is not None:
-        inside = _with(inside, proposed)
+        inside = bitmaps.with_column(inside, proposed, "phrase")
     while True:
-        found = materialize(count_phrases(docs, inside, before, longest).filter(F.col("n") >= minimum), "phrases")
-        counts = found if counts is None else counts.unionByName(found)
-        # the longest phrases can't grow, so they don't call for another pass
-        grown = _with(inside, found.filter((F.col("phrase").bitwiseAND(7)).between(1, longest - 1)))
-        if (grown == inside).all():
-            return counts, grown
+        counted = count_phrases(docs, inside, before, longest, proposed is not None)
+        passes.append(materialize(counted.filter((F.col("n") >= minimum) | F.col("first").isNotNull()), "phrases"))
+        grown = bitmaps.with_column(inside, passes[-1].filter(f"n >= {minimum} and phrase & 7 > 0"), "phrase")
+        if (grown == inside).all() or proposed is not None and before is not None:
+            return _total(reduce(DataFrame.unionByName, passes)).filter(F.col("n") >= minimum), grown
         inside, before = grown, inside
 
 
-def spell_phrases(docs: DataFrame, counts: DataFrame, inside: np.ndarray, longest: int) -> DataFrame:
-    """phrase, n, lang, text, salt of the counted phrases of two words or more."""
-    counts = counts.filter(F.col("phrase").bitwiseAND(7) > 1)
-    shared = docs.sparkSession.sparkContext.broadcast((inside, _with(np.zeros_like(inside), counts)))
+def with_part_counts(counts: DataFrame, longest: int) -> list[DataFrame]:
+    """Phrases of two words, of three, and so on, with the counts of their parts.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        inside, wanted = shared.value
-        seen = np.zeros(0, np.uint64)
-        for b, row, data, block in _blocks(batches):
-            for size, place, keys in block.steps(inside, longest):
-                if size == 1:
-                    continue
-                keys, pick = np.unique(keys, return_index=True)
-                new = _has(wanted, keys) & ~np.isin(keys, seen)
-                keys, place = keys[new], place[pick[new]]
-                seen = np.concatenate([seen, keys]) if len(seen) < HELD else keys
-                low = spans.LOWER[data]
-                texts = [b" ".join(low[s:e].tobytes() for s, e in zip(block.start[i:i + size], block.end[i:i + size])).decode() for i in place]
-                own = pa.array(row + block.text[place])
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), b.column(2).take(own), pa.array(texts, pa.string()), b.column(1).take(own)],
-                                                 ["phrase", "lang", "text", "salt"])
-
-    spelled = _texts(docs).mapInArrow(run, "phrase long, lang string, text string, salt long")
-    return spelled.dropDuplicates(["phrase"]).join(counts, "phrase")
-
-
-def cut_phrases(phrases: DataFrame) -> DataFrame:
-    """``phrases`` once for each place where it can be cut in two, with the keys of both parts and of all words."""
+    Columns: phrase, a, first, last, language, n (all words of the language), and for each place where the
+    phrase can be cut, ``l`` and ``r``: how often what is before and after it occurs.
+    """
+    total = counts.filter("phrase & 7 = 0").select(F.col("phrase").alias("language"), F.col("n").alias("all"))
+    none = F.array().cast("array<long>")
+    levels = [counts.filter("phrase & 7 = 1").withColumnRenamed("first", "language").join(total, "language")
+              .select("phrase", F.col("n").alias("a"), "language", F.col("all").alias("n"), none.alias("l"), none.alias("r"))]
+    for size in range(2, longest + 1):
+        shorter = levels[-1]
+        first = shorter.select(F.col("phrase").alias("first"), "language", "n", F.concat("l", F.array("a")).alias("l"))
+        last = shorter.select(F.col("phrase").alias("last"), F.concat(F.array("a"), "r").alias("r"))
+        own = counts.filter(f"phrase & 7 = {size}").select("phrase", F.col("n").alias("a"), "first", "last")
+        levels.append(materialize(own.join(first, "first").join(last, "last"), "phrase-parts"))
+    return levels[1:]
+
+
+def spell_phrases(docs: DataFrame, phrases: DataFrame, inside: np.ndarray, longest: int) -> DataFrame:
+    """phrase, lang, text of the given phrases, as the texts have them."""
+    packed = [bitmaps.pack(inside), bitmaps.pack(bitmaps.with_column(bitmaps.empty(), phrases, "phrase"))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            salts = b.column("salt").to_numpy().view(np.uint64)
-            for row, end, data, bounds in spans.text_blocks(b.column("text")):
-                words, first = spans.word_hashes(data, bounds)
-                hasher, size = spans.SpanHasher(words), np.diff(first)
-                own = np.repeat(np.arange(end - row), size - 1)
-                cut = spans.gather(np.ones(end - row, np.int64), size - 1)
-                start, stop, salt = first[own], first[own + 1], salts[row + own]
-                keys = [phrase_keys(hasher(start, start + cut), salt, cut), phrase_keys(hasher(start + cut, stop), salt, stop - start - cut),
-                        phrase_keys(np.uint64(0), salt, 0)]
-                part = b.take(pa.array(row + own))
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(cut.astype(np.int32)), *(pa.array(k.view(np.int64)) for k in keys)],
-                                                 [*part.schema.names, "cut", "left", "right", "total"])
-
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in phrases.schema)
-    return phrases.mapInArrow(run, f"{schema}, cut int, left long, right long, total long")
+        inside, wanted = map(bitmaps.unpack, packed)
+        seen = set()
+        for b, row, data, block in _blocks(batches):
+            out = []
+            for size, place, keys, _, _ in block.phrases(inside, longest):
+                hit = bitmaps.has(wanted, keys) & (size > 1)
+                keys, pick = np.unique(keys[hit], return_index=True)
+                for key, i in zip(keys.view(np.int64).tolist(), place[hit][pick].tolist()):
+                    if key not in seen:
+                        seen.add(key)
+                        words = (spans.LOWER[data[s:e]].tobytes() for s, e in zip(block.start[i:i + size], block.end[i:i + size]))
+                        out.append((key, row + int(block.text[i]), b" ".join(words).decode()))
+            keys, rows, texts = zip(*out) if out else ((), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), b.column(2).take(pa.array(rows, pa.int64())), pa.array(texts, pa.string())],
+                                             ["phrase", "lang", "text"])
+
+    return _texts(docs).mapInArrow(run, "phrase long, lang string, text string").dropDuplicates(["phrase"])
+
+
+def _best(phrases: DataFrame, most: int, *order) -> DataFrame:
+    """The best phrases of each language, with all that tie; ranked in parts first, so no task sorts a language."""
+    parts = Window.partitionBy("language", F.pmod("phrase", F.lit(509))).orderBy(*order)
+    for window in (parts, Window.partitionBy("language").orderBy(*order)):
+        phrases = phrases.withColumn("place", F.rank().over(window)).filter(F.col("place") <= most).drop("place")
+    return phrases
 
 
 def collocations(docs: DataFrame, minimum: int = MINIMUM, most: int = MOST, longest: int = LONGEST, sample: float = SAMPLE) -> DataFrame:
@@ -213,27 +228,18 @@ def collocations(docs: DataFrame, minimum: int = MINIMUM, most: int = MOST, long
     outside a longer one are left out. Ties go to the more frequent phrase, then to the first by its bytes.
     Null texts have no words; rows without a language form one, ``und``.
     """
-    part = docs.sample(sample, seed=1)
-    proposed, _ = frequent_phrases(part, max(2, int(minimum * sample / 2)), longest)
-    counts, inside = frequent_phrases(docs, minimum, longest, proposed.filter(F.col("phrase").bitwiseAND(7).between(1, longest - 1)))
-    counts = materialize(counts, "frequent-phrases")
-    phrases = materialize(spell_phrases(docs, counts, inside, longest), "spelled-phrases")
-    cuts = cut_phrases(phrases.withColumnRenamed("n", "a"))
-    for part in ("left", "right", "total"):
-        cuts = cuts.join(counts.select(F.col("phrase").alias(part), F.col("n").alias(part[0] if part != "total" else "n")), part)
-    exact = lambda c: F.col(c).cast("decimal(19,0)")
-    cuts = materialize(cuts.withColumn("above", exact("a") * 1000 * exact("n")).withColumn("below", exact("l") * exact("r"))
-                       .withColumn("score", F.expr("above div below")), "cut-phrases")
-    size = F.col("phrase").bitwiseAND(7)
-    inner = (cuts.filter((F.col("cut") == size - 1) & (F.col("l") <= F.col("a"))).select(F.col("left").alias("phrase"))
-             .unionByName(cuts.filter((F.col("cut") == 1) & (F.col("r") <= F.col("a"))).select(F.col("right").alias("phrase"))))
-    best = (cuts.groupBy("phrase").agg(F.min(F.struct("score", "cut", "l", "r")).alias("best"), F.first("a").alias("a"),
-                                       F.first("n").alias("n"), F.first("lang").alias("lang"), F.first("text").alias("text"))
-            .join(inner.distinct(), "phrase", "left_anti")
-            .select("lang", F.col("text").alias("phrase"), "a", "best.l", "best.r", "n", "best.score"))
-    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
-    # ranked in parts first, so one language is never sorted in one task
-    spread = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(64))).orderBy(*order)
-    first = best.withColumn("place", F.row_number().over(spread)).filter(F.col("place") <= most).drop("place")
-    ranked = first.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long"))
-    return ranked.filter(F.col("rank") <= most).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    proposed, _ = frequent_phrases(docs.sample(sample, seed=1), max(2, int(minimum * sample / 2)), longest)
+    counts, inside = frequent_phrases(docs, minimum, longest, proposed.filter("phrase & 7 > 0"))
+    levels = with_part_counts(materialize(counts, "frequent-phrases"), longest)
+    score = "cast(a * 1000 as decimal(19,0)) * cast(n as decimal(19,0)) div (cast(l[i] as decimal(19,0)) * cast(r[i] as decimal(19,0)))"
+    cuts = f"array_min(transform(sequence(0, size(l) - 1), i -> struct({score} as score, i as cut, l[i] as l, r[i] as r)))"
+    phrases = reduce(DataFrame.unionByName, levels).withColumn("cut", F.expr(cuts))
+    inner = [longer.filter(F.element_at(counts, at) <= F.col("a")).select(F.col(part).alias("phrase"))
+             for longer in levels[1:] for part, counts, at in (("first", "l", -1), ("last", "r", 1))]
+    alone = phrases.join(reduce(DataFrame.unionByName, inner).distinct(), "phrase", "left_anti") if inner else phrases
+    order = [F.desc("score"), F.desc("a")]
+    best = materialize(_best(alone.select("phrase", "language", "a", "cut.l", "cut.r", "n", "cut.score"), most, *order), "best-phrases")
+    spelled = best.join(spell_phrases(docs, best, inside, longest), "phrase")
+    place = Window.partitionBy("language").orderBy(*order, "text")
+    return (spelled.withColumn("rank", F.row_number().over(place).cast("long")).filter(F.col("rank") <= most)
+            .select("lang", "rank", F.col("text").alias("phrase"), "a", "l", "r", "n", "score"))

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from routefold.llm import phrases
+from routefold.llm import bitmaps, phrases
 
 SCHEMA = "doc_id long, text string, lang string, n string, phrase int"  # the last two clash with names in use
 FOLD = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -56,7 +56,7 @@ def test_collocations(spark, minimum, most, sample):
 
 
 def test_a_full_bitmap_changes_nothing(spark, monkeypatch):
-    monkeypatch.setattr(phrases, "BITMAP_BITS", 7)
+    monkeypatch.setattr(bitmaps.empty, "__defaults__", (7,))
     rows = _rows()
     got = phrases.collocations(spark.createDataFrame(rows, SCHEMA), 12, 50).collect()
     assert sorted(map(tuple, got)) == _expected(rows, 12, 50)

@@ -164,6 +164,7 @@ class BytePairs:
     """A byte-level BPE vocabulary read from a rank file (``.tiktoken``) or a ``tokenizers`` JSON file."""
 
     def __init__(self, vocabulary: dict[bytes, int], pairs: tuple[np.ndarray, np.ndarray, np.ndarray], made: np.ndarray):
+        self.added: dict[bytes, int] = {}  # tokens that are found before all others
         self._byte = np.array([vocabulary[bytes([b])] for b in range(256)], np.int32)
         self._ranks, self._made = _PairRanks(*pairs), made.astype(np.int32)
         tokens = [b""] * (max(vocabulary.values()) + 1)
@@ -271,6 +272,26 @@ class BytePairs:
         return [t for t in token if t >= 0]
 
 
+def encode_with_added(pairs: BytePairs, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As ``pairs.encode``, but each added token of the vocabulary, such as an end mark, is one id wherever it stands."""
+    added = pairs.added
+    names = regex.compile(b"|".join(map(regex.escape, sorted(added, key=len, reverse=True)))) if added else None
+    found = [m for m in names.finditer(data.tobytes())] if added else []
+    found = [m for m in found if np.searchsorted(bounds, m.start(), "right") == np.searchsorted(bounds, m.end() - 1, "right")]
+    if not found:
+        return pairs.encode(data, bounds)
+    # what is around the added tokens is encoded as texts of their own
+    start, end = (np.array([f(m) for m in found]) for f in (lambda m: m.start(), lambda m: m.end()))
+    parts = np.unique(np.concatenate([bounds, start, end]))
+    ids, at = pairs.encode(data, parts)
+    one = np.isin(parts[:-1], start)
+    kept = np.where(one, 1, np.diff(at))
+    out = ids[spans.gather(at[:-1], np.where(one, np.minimum(np.diff(at), 1), kept))]
+    ends = np.concatenate([[0], np.cumsum(kept)])
+    out[ends[:-1][one]] = [added[m.group()] for m in found]
+    return out, ends[np.searchsorted(parts, bounds)]
+
+
 @lru_cache(2)
 def load(path: str, content: bytes) -> BytePairs:
     """The vocabulary in ``content``; ``path`` tells the format by its ending."""
@@ -283,8 +304,10 @@ def load(path: str, content: bytes) -> BytePairs:
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         pairs = np.array([[names[a], names[b]] for a, b in merges])
         made = np.array([names[a + b] for a, b in merges])
-        return BytePairs({bytes(byte[c] for c in t): i for t, i in names.items()},
-                         (pairs[:, 0], pairs[:, 1], np.arange(len(pairs))), made)
+        out = BytePairs({bytes(byte[c] for c in t): i for t, i in names.items()},
+                        (pairs[:, 0], pairs[:, 1], np.arange(len(pairs))), made)
+        out.added = {t["content"].encode(): t["id"] for t in json.loads(content).get("added_tokens", [])}
+        return out
     ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, content.splitlines()) if t}
     rows = np.array([(ranks[t[:i]], ranks[t[i:]], r) for t, r in ranks.items()
                      for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks])
@@ -309,7 +332,7 @@ def tokenize(docs: DataFrame, vocabulary: Broadcast, decode: bool = False, end_i
         pairs = load(*vocabulary.value)
         for b in batches:
             for row, end, data, bounds in spans.text_blocks(b.column(1)):
-                ids, at = pairs.encode(data, bounds)
+                ids, at = encode_with_added(pairs, data, bounds)
                 columns = [b.column(0).slice(row, end - row)]
                 if decode:
                     text, cut = pairs.decode(ids, at)

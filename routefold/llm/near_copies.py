@@ -67,7 +67,7 @@ def _signature(shingles: np.ndarray, factors: np.ndarray) -> bytes:
 
 
 def describe(docs: DataFrame, chunks: int, size: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id, n_shingles, node, signature per row; ``node`` names the shingle set, null when it is empty."""
+    """doc_id, n_shingles, node, signature, text_hash per row; ``node`` names the shingle set, null when it is empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factors = spans.mix(np.arange(1, chunks * CHUNK_SYMBOLS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -75,10 +75,11 @@ def describe(docs: DataFrame, chunks: int, size: int = SHINGLE_WORDS) -> DataFra
             rows = [(len(s), _name(s), _signature(s, factors)) if len(s)
                     else (0, None, None) for _, s in _sets(b.column(1), size)]
             n, node, signature = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(n, pa.int64()), pa.array(node, pa.int64()),
-                                              pa.array(signature, pa.binary())], ["doc_id", "n_shingles", "node", "signature"])
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(n, pa.int64()), pa.array(node, pa.int64()), pa.array(signature, pa.binary()),
+                                              b.column(2)], ["doc_id", "n_shingles", "node", "signature", "text_hash"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, node long, signature binary")
+    return (docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+            .mapInArrow(run, "doc_id long, n_shingles long, node long, signature binary, text_hash long"))
 
 
 def families(classes: DataFrame, chunks: int) -> DataFrame:
@@ -176,8 +177,13 @@ def group_near_copies(docs: DataFrame, likeness: float = LIKENESS) -> DataFrame:
 
     Documents are linked when the shingles they share make up at least ``likeness`` of those that either
     has; component_id is the smallest doc_id that links lead to. A text without words is alone. Null
-    ids never name a component unless all of its ids are null; repeated ids are all kept or all not.
+    ids never name a component unless all of its ids are null. Rows that repeat an id are judged by their text.
     """
+    return _judged(docs, likeness).drop("text_hash")
+
+
+def _judged(docs: DataFrame, likeness: float) -> DataFrame:
+    """As ``group_near_copies``, with a hash of each row's text."""
     chunks = chunks_for(likeness)
     described = materialize(describe(docs, chunks), "shingle-sets")
     classes = described.filter("node is not null").groupBy("node").agg(
@@ -190,10 +196,14 @@ def group_near_copies(docs: DataFrame, likeness: float = LIKENESS) -> DataFrame:
     named = least.join(names, "group").select("node", "component_id")
     out = described.join(named, "node", "left").withColumn(
         "component_id", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")))
-    return out.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+    return out.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_hash")
 
 
 def drop_near_copies(docs: DataFrame, likeness: float = LIKENESS) -> DataFrame:
-    """``docs`` with one document of each group, all columns kept; rows without a doc_id always stay."""
-    gone = group_near_copies(docs, likeness).filter("not kept").select(F.col("doc_id").alias("gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == F.col("gone"), "left_anti")
+    """``docs`` with one document of each group, all columns kept; rows without a doc_id always stay.
+
+    Rows that share a doc_id are judged each by its own text.
+    """
+    gone = _judged(docs, likeness).filter("not kept").select("doc_id", "text_hash").distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    return rows.join(gone, ["doc_id", "text_hash"], "left_anti").select("row.*")

@@ -188,7 +188,8 @@ def redact(docs: DataFrame) -> DataFrame:
     Where spans overlap, the one that starts first is named and all of them go. ``n_chars``, if there
     is such a column, follows the new text; null texts stay null.
     """
-    found = decide(materialize(propose(docs), "personal"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")  # its columns may have any names
+    found = decide(materialize(propose(rows), "personal"))
     spans = F.array_sort(F.concat(*[F.transform(_all_spans(k), lambda s: F.struct(
         s.start.alias("start"), s.end.alias("end"), F.lit(k).alias("kind"))) for k in KINDS]))
 
@@ -201,5 +202,5 @@ def redact(docs: DataFrame) -> DataFrame:
     whole = F.aggregate(spans, first, step, lambda a: F.concat(
         F.array_join(a.out, ""), F.substring("text", a.at + 1, F.length("text"))))
     text = F.when(F.size(spans) > 0, whole).otherwise(F.col("text"))
-    out = found.withColumn("text", text).select(*docs.columns)
+    out = found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
     return out.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("long")) if "n_chars" in docs.columns else out

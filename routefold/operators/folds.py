@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routefold.functions.urls import fingerprint
-from routefold.operators.ordered import keyed_lag
+from routefold.operators.ordered import keyed_lag, keyed_running_sum
 
 KEY = ["host", "url"]
 
@@ -83,31 +83,62 @@ def set_fold(changes: DataFrame) -> DataFrame:
                     "last_ord"))
 
 
+def route_edges(changes: DataFrame, bucket: Column, *keep: str) -> DataFrame:
+    """host, url, ord, edge and ``keep``: changes that give a route its first copy (edge 1) or take all (edge 0).
+
+    An add does so if the previous change of the key is not an add, a remove if it is one. The previous
+    change comes from a skew-proof lag per key; ``bucket``, kept as ``_rb``, must not decrease along
+    ``ord`` (for example a range of sequence numbers).
+    """
+    d = changes.select(*KEY, "op", "ord", *keep, bucket.alias("_rb"))
+    d = keyed_lag(d, KEY, ["ord"], ["op"], F.col("_rb"))
+    adds, had_copies = F.col("op") == "add", F.coalesce(F.col("prev_op") == "add", F.lit(False))
+    return d.filter(adds != had_copies).withColumn("edge", adds.cast("int")).drop("op", "prev_op")
+
+
+def intervals(edges: DataFrame, keys: list[str], *keep: Column | str) -> DataFrame:
+    """keys, valid_from, valid_to and ``keep`` of the opening edge, for edges that alternate per key.
+
+    ``edges`` has ``ord``, ``t``, ``_rb`` and ``edge``: 1 opens an interval, 0 closes it. A last interval
+    without a close has a null ``valid_to``; a close without an open before it is passed over.
+    """
+    edges = edges.withColumn("_from", F.struct("edge", F.col("t").alias("valid_from"), *keep))
+    edges = keyed_lag(edges, keys, ["ord"], ["_from"], F.col("_rb"), prefix="p")
+    closed = (edges.filter("edge = 0 and p_from.edge = 1")
+              .select(*keys, "p_from.*", F.col("t").alias("valid_to")))
+    running = (edges.groupBy(*keys).agg(F.max_by("_from", "ord").alias("_from")).filter("_from.edge = 1")
+               .select(*keys, "_from.*", F.lit(None).cast("timestamp").alias("valid_to")))
+    return closed.unionByName(running).drop("edge")
+
+
 def route_history(changes: DataFrame, bucket: Column, ts_col: str = "ts") -> DataFrame:
     """host, url, valid_from, valid_to, opened_ord: validity intervals of each route.
 
-    An interval opens when a key goes from 0 to 1 copy (an add whose previous change is not
-    an add) and closes at the next remove that finds copies (a remove whose previous change
-    is an add). The previous change comes from a skew-proof lag per key; ``bucket`` must not
-    decrease along ``ord`` (for example a range of sequence numbers).
+    An interval opens when a key goes from 0 to 1 copy and closes at the next remove that finds
+    copies; ``bucket`` is that of :func:`route_edges`.
     """
-    d = changes.select(*KEY, "op", "ord", F.col(ts_col).alias("t"), bucket.alias("_rb"))
-    d = keyed_lag(d, KEY, ["ord"], ["op"], F.col("_rb"))
-    opens = d.filter((F.col("op") == "add") & (F.col("prev_op").isNull() | (F.col("prev_op") != "add")))
-    closes = d.filter((F.col("op") == "remove") & (F.col("prev_op") == "add"))
-    edges = (opens.select(*KEY, "ord", "t", "_rb", F.lit(1).alias("edge"))
-             .unionByName(closes.select(*KEY, "ord", "t", "_rb", F.lit(0).alias("edge"))))
-    # opens and closes alternate per key; pair each close with the open before it
-    edges = keyed_lag(edges, KEY, ["ord"], ["edge", "t", "ord"], F.col("_rb"), prefix="p_")
-    closed = (edges.filter((F.col("edge") == 0) & (F.col("p_edge") == 1))
-              .select(*KEY, F.col("p_ord").alias("opened_ord"), F.col("p_t").alias("valid_from"),
-                      F.col("t").alias("valid_to")))
-    # a key whose last edge is an open has an interval still running
-    last = edges.groupBy(*KEY).agg(F.max_by(F.struct("edge", "t", "ord"), "ord").alias("_l"))
-    open_ended = (last.filter(F.col("_l.edge") == 1)
-                  .select(*KEY, F.col("_l.ord").alias("opened_ord"), F.col("_l.t").alias("valid_from"),
-                          F.lit(None).cast("timestamp").alias("valid_to")))
-    return closed.unionByName(open_ended)
+    edges = route_edges(changes.withColumn("t", F.col(ts_col)), bucket, "t")
+    return (intervals(edges, KEY, F.col("ord").alias("opened_ord"))
+            .select(*KEY, "valid_from", "valid_to", "opened_ord"))
+
+
+def host_outages(changes: DataFrame, bucket: Column, *cause: str) -> DataFrame:
+    """host, started, ended and ``cause``: periods in which a host that had endpoints was left without any.
+
+    Hosts are judged once all changes of one ``ts`` are made, so a reload that restores routes is no outage.
+    The ``cause`` columns are those of the last change of that instant that deleted a copy. ``bucket`` must
+    not decrease along ``ts``; it cuts the scans of a busy host.
+    """
+    edges = route_edges(changes.withColumn("t", F.col("ts")), bucket, "t", *cause)
+    deletes = F.when(F.col("edge") == 0, F.col("ord"))
+    steps = edges.groupBy("host", "t", "_rb").agg(F.sum(2 * F.col("edge") - 1).alias("step"),
+                                                  F.max_by(F.struct(*cause), deletes).alias("cause"))
+    served = keyed_running_sum(steps, ["host"], ["t"], F.col("step"), F.col("_rb"), "urls")
+    is_served, was_served = F.col("urls") > 0, F.col("urls") > F.col("step")
+    turns = (served.filter(is_served != was_served)
+             .select("host", "t", F.col("t").alias("ord"), "_rb", "cause", was_served.cast("int").alias("edge")))
+    return intervals(turns, ["host"], "cause").select(
+        "host", F.col("valid_from").alias("started"), F.col("valid_to").alias("ended"), "cause.*")
 
 
 def routes_at(history: DataFrame, probes: list) -> DataFrame:

@@ -8,7 +8,7 @@ that folds take maxima and minima instead of sorting the log.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SOURCE_RANK = {"container": 0, "file": 1}
@@ -16,13 +16,13 @@ SOURCE_RANK = {"container": 0, "file": 1}
 MERGED_COLUMNS = ["ts", "source", "seq", "path", "version", "phase", "line", "pos", "op", "host", "url"]
 
 
-def container_log(changes: DataFrame) -> DataFrame:
-    """Container changes (seq, pos, op, host, url, event_time) in the merged shape."""
+def container_log(changes: DataFrame, *keep: Column) -> DataFrame:
+    """Container changes (seq, pos, op, host, url, event_time) in the merged shape, with ``keep`` besides."""
     return changes.select(
         F.col("event_time").alias("ts"), F.lit("container").alias("source"), "seq",
         F.lit(None).cast("string").alias("path"), F.lit(None).cast("bigint").alias("version"),
         F.lit(None).cast("int").alias("phase"), F.lit(None).cast("bigint").alias("line"),
-        "pos", "op", "host", "url")
+        "pos", "op", "host", "url", *keep)
 
 
 def file_log(changes: DataFrame) -> DataFrame:
@@ -32,10 +32,13 @@ def file_log(changes: DataFrame) -> DataFrame:
 
 
 def merge_changes(*logs: DataFrame) -> DataFrame:
-    """Union all logs, keep adds and removes, and add the total order ``ord``."""
+    """Union all logs, keep adds and removes, and add the total order ``ord``.
+
+    A column that only some logs have is null in the rows of the others.
+    """
     u = logs[0]
     for other in logs[1:]:
-        u = u.unionByName(other)
+        u = u.unionByName(other, allowMissingColumns=True)
     rank = F.when(F.col("source") == "container", 0).otherwise(1)
     return (u.filter(F.col("op").isin("add", "remove"))
             .withColumn("ord", F.struct("ts", rank.alias("src"), "seq", "path", "version", "phase",

@@ -32,6 +32,11 @@ def day_bucket(ts: Column) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(DAY_US))
 
 
+def url_address(url: Column) -> Column:
+    """What stands between ``://`` and the last ``:`` of a container's URL."""
+    return F.regexp_extract(url, r"(?s)^.*?://(.*):", 1)
+
+
 def attach_inspection(adds: DataFrame, inspections: DataFrame) -> DataFrame:
     """As-of join: each add gets ``payload`` = struct(hosts, url) of the latest inspection
     of its container observed at or before ``event_time`` (null when there is none)."""
@@ -52,12 +57,8 @@ def attach_inspection(adds: DataFrame, inspections: DataFrame) -> DataFrame:
                                                F.col("found").alias("payload"))
 
 
-def lifecycle_changes(clean: DataFrame, inspections: DataFrame, initial: DataFrame | None = None) -> DataFrame:
-    """seq, pos, op, host, url (plus event_time and id): the ordered route change log.
-
-    ``initial`` (id, payload) optionally seeds a container's state as if an add with that
-    payload preceded all of ``clean``; the seed itself emits nothing here.
-    """
+def kept_events(clean: DataFrame, inspections: DataFrame) -> DataFrame:
+    """id, seq, event_time, op, payload: every remove, and every add with the inspection that it took."""
     ev = clean.withColumn("op", classify(F.col("status"))).filter(F.col("op").isNotNull())
     adds = ev.filter(F.col("op") == "add")
     found = attach_inspection(adds.select("id", "seq", "event_time"), inspections)
@@ -66,7 +67,36 @@ def lifecycle_changes(clean: DataFrame, inspections: DataFrame, initial: DataFra
     removes = ev.filter(F.col("op") == "remove").select(
         "id", "seq", "event_time", "op",
         F.lit(None).cast("struct<hosts:array<string>,url:string>").alias("payload"))
-    log = kept_adds.unionByName(removes)
+    return kept_adds.unionByName(removes)
+
+
+def live_containers(clean: DataFrame, inspections: DataFrame) -> DataFrame:
+    """id, hosts, url, ip of the containers whose last kept event is an add, as that add found them."""
+    last = kept_events(clean, inspections).groupBy("id").agg(F.max_by(F.struct("op", "payload"), "seq").alias("last"))
+    return last.filter("last.op = 'add'").select("id", "last.payload.*", url_address(F.col("last.payload.url")).alias("ip"))
+
+
+def misdirected(routes: DataFrame, live: DataFrame) -> DataFrame:
+    """host, url, copies, reason, holders of ``routes`` that no container of ``live`` stands behind.
+
+    The reason is ``taken`` where the route's address now belongs to the live containers ``holders``, which
+    publish another host or port, and ``dead`` where it belongs to none. Without an address nothing is reached.
+    """
+    reachable = live.filter("ip <> ''")
+    wrong = routes.join(reachable.select("url", F.explode("hosts").alias("host")), ["host", "url"], "left_anti")
+    holders = reachable.groupBy("ip").agg(F.sort_array(F.collect_set("id")).alias("holders"))
+    return (wrong.withColumn("ip", url_address(F.col("url"))).join(holders, "ip", "left")
+            .select("host", "url", "copies", F.when(F.col("holders").isNull(), "dead").otherwise("taken").alias("reason"),
+                    F.coalesce("holders", F.array().cast("array<string>")).alias("holders")))
+
+
+def lifecycle_changes(clean: DataFrame, inspections: DataFrame, initial: DataFrame | None = None) -> DataFrame:
+    """seq, pos, op, host, url (plus event_time and id): the ordered route change log.
+
+    ``initial`` (id, payload) optionally seeds a container's state as if an add with that
+    payload preceded all of ``clean``; the seed itself emits nothing here.
+    """
+    log = kept_events(clean, inspections)
     if initial is not None:
         seeds = initial.select("id", F.lit(None).cast("bigint").alias("seq"),
                                F.lit(None).cast("timestamp").alias("event_time"),

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routefold.operators import folds, merge, reconcile
-from routefold.operators.lifecycle import day_bucket
+from routefold.operators import folds, lifecycle, merge, reconcile
 from routefold.operators.ordered import global_row_number
 from routefold.plans import routing
 from routefold.session import materialize
@@ -37,7 +36,13 @@ def route_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """host, started, ended, source, container_id, path, version: hosts left without endpoints, and by what."""
-    return folds.host_outages(traced_log(spark, data_dir), day_bucket(F.col("ts")), "source", "container_id", "path", "version")
+    return folds.host_outages(traced_log(spark, data_dir), lifecycle.day_bucket(F.col("ts")), "source", "container_id", "path", "version")
+
+
+def misdirected_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """host, url, copies, reason, holders: container routes that lead nowhere or to the wrong container."""
+    live = lifecycle.live_containers(routing.ingest_container_feed(spark, data_dir), read_table(spark, data_dir, "inspections"))
+    return lifecycle.misdirected(routing.merged_routes_now(spark, data_dir).filter("source = 'container'"), live)
 
 
 def store_reconcile_plan(spark: SparkSession, data_dir: str) -> DataFrame:

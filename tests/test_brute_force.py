@@ -6,7 +6,7 @@ import re
 import pandas as pd
 import pytest
 
-from routefold.plans import routing
+from routefold.plans import routing, upkeep
 
 R = pd.Timestamp("2026-03-05 00:00:00", tz="UTC")
 
@@ -155,3 +155,30 @@ def test_container_changes_and_routes_match_model(spark, sf001, tables):
             c, f = exp.get((h, u), (0, s))
             exp[(h, u)] = (c + 1, min(f, s))
     assert routes == exp
+
+
+def _live(ev, ins):
+    """{id: (ip, hosts, url)} of containers whose last kept event is an add."""
+    by_c, live = {c: g.sort_values(["observed_at", "ip"]) for c, g in ins.groupby("container_id")}, {}
+    for r in ev.sort_values("seq").itertuples():
+        if r.status in ("start", "restart") and r.id in by_c:
+            seen = by_c[r.id][by_c[r.id].observed_at <= pd.Timestamp(r.time, unit="s", tz="UTC")]
+            if len(seen):
+                live[r.id] = (seen.iloc[-1]["ip"], *_payload(seen.iloc[-1]))
+        elif r.status in ("die", "stop", "kill"):
+            live.pop(r.id, None)
+    return live
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_misdirected_routes_match_model(spark, data_root, scale):
+    d = f"{data_root}/{scale}"
+    live = _live(_clean(pd.read_parquet(f"{d}/container_events.parquet")), pd.read_parquet(f"{d}/inspections.parquet"))
+    expected = {}
+    for r in routing.merged_routes_now(spark, d).filter("source = 'container'").collect():
+        address = r.url.split("://", 1)[1].rpartition(":")[0]
+        if not address or not any(url == r.url and r.host in hosts for _, hosts, url in live.values()):
+            holders = sorted(i for i, (ip, _, _) in live.items() if address and ip == address)
+            expected[r.host, r.url] = (r.copies, "taken" if holders else "dead", holders)
+    got = upkeep.misdirected_routes(spark, d).collect()
+    assert len(got) == len(expected) and {(r.host, r.url): tuple(r)[2:] for r in got} == expected and len(got) > 3

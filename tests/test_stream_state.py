@@ -4,7 +4,7 @@ import datetime as dt
 import pytest
 
 from routefold.sources.tables import SCHEMAS
-from routefold.streaming import common, shards
+from routefold.streaming import common, feed, shards
 from routefold.streaming import traffic as stt
 
 KEYS = 40
@@ -39,3 +39,16 @@ def test_quotas_of_many_clients(run):
     got, kept = run(lambda a: stt.quota_flags_stream(a, [(1, 20, 40)]), (rows, SCHEMAS["attempts"]))
     assert sorted((r.request_id, r.wait_ns, r.flagged) for r in got) == [(i, 0, False) for i in range(KEYS)]
     assert kept <= 4
+
+
+def test_changes_of_many_containers(run):
+    # made-up containers and events; the last event only moves the watermark
+    seen = [{"container_id": f"c{i}", "observed_at": AT, "name": "web", "image": "i", "running": True, "ip": f"10.0.0.{i}",
+             "env": ["WEB_HOSTNAME=a.example", "WEB_PORT=80"]} for i in range(KEYS)]
+    events = [(2 * i + k, f"c{i}", s, "i", AT + dt.timedelta(minutes=k)) for i in range(KEYS) for k, s in enumerate(["start", "die"])]
+    events.append((2 * KEYS, "c0", "start", "i", AT + dt.timedelta(days=1)))
+    got, kept = run(feed.lifecycle_changes_stream, (events, feed.CLEAN_SCHEMA),
+                    ([tuple(s.get(n) for n in SCHEMAS["inspections"].names) for s in seen], SCHEMAS["inspections"]))
+    assert sorted((r.seq, r.op, r.url) for r in got) == [
+        (2 * i + k, op, f"http://10.0.0.{i}:80") for i in range(KEYS) for k, op in enumerate(["add", "remove"])]
+    assert kept <= 4

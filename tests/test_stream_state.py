@@ -52,3 +52,11 @@ def test_changes_of_many_containers(run):
     assert sorted((r.seq, r.op, r.url) for r in got) == [
         (2 * i + k, op, f"http://10.0.0.{i}:80") for i in range(KEYS) for k, op in enumerate(["add", "remove"])]
     assert kept <= 4
+
+
+def test_replays_of_many_containers(run):
+    at = int(AT.timestamp())
+    events = [(i + KEYS * k, at, "start", f"c{i}", "i") for i in range(KEYS) for k in (1, 0)]  # made up, each replayed once
+    got, kept = run(feed.dedupe_events, (events, SCHEMAS["container_events"]))
+    assert sorted((r.seq, r.id) for r in got) == [(i, f"c{i}") for i in range(KEYS)]
+    assert kept <= 4

@@ -60,3 +60,10 @@ def test_replays_of_many_containers(run):
     got, kept = run(feed.dedupe_events, (events, SCHEMAS["container_events"]))
     assert sorted((r.seq, r.id) for r in got) == [(i, f"c{i}") for i in range(KEYS)]
     assert kept <= 4
+
+
+def test_copies_of_many_routes(run):
+    changes = [(2 * i + k, 0, "add", "a.example", f"http://10.0.0.{i}:80", AT) for i in range(KEYS) for k in (0, 1)]
+    got, kept = run(feed.route_updates_stream, (changes, feed.CHANGE_SCHEMA))
+    assert sorted((r.url, r.version, r.copies) for r in got) == sorted((f"http://10.0.0.{i}:80", 1, 2) for i in range(KEYS))
+    assert kept <= 4

@@ -15,6 +15,9 @@ SOURCE_RANK = {"container": 0, "file": 1}
 
 MERGED_COLUMNS = ["ts", "source", "seq", "path", "version", "phase", "line", "pos", "op", "host", "url"]
 
+# the total order as columns, for sorts; the names of the sources sort like their ranks
+MERGED_ORDER = ["ts", "source", "seq", "path", "version", "phase", "line", "pos"]
+
 
 def container_log(changes: DataFrame, *keep: Column) -> DataFrame:
     """Container changes (seq, pos, op, host, url, event_time) in the merged shape, with ``keep`` besides."""

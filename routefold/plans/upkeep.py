@@ -13,9 +13,9 @@ from routefold.sources.tables import read_table
 
 
 def traced_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merged change log, written once, with the ``container_id`` behind each container change."""
+    """The merged change log with the ``container_id`` behind each container change."""
     containers = merge.container_log(routing.container_changes(spark, data_dir), F.col("id").alias("container_id"))
-    return materialize(merge.merge_changes(containers, merge.file_log(routing.file_changes(spark, data_dir))), "traced-changes")
+    return merge.merge_changes(containers, merge.file_log(routing.file_changes(spark, data_dir)))
 
 
 def route_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,9 +23,8 @@ def route_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``stale`` marks copies whose container has caused a later change: it no longer stands behind them.
     """
-    log = global_row_number(traced_log(spark, data_dir), "ord", "n").drop("ord")
-    log = materialize(log, "numbered-changes").withColumn("ord", F.col("n"))
-    copies = folds.surviving_adds(log)
+    log = global_row_number(traced_log(spark, data_dir).drop("ord"), merge.MERGED_ORDER, "n")
+    copies = folds.surviving_adds(log.withColumn("ord", F.col("n")))
     events = routing.ingest_container_feed(spark, data_dir).select("seq", "image")
     latest = log.filter("source = 'container'").groupBy("container_id").agg(F.max("seq").alias("latest"))
     published = copies.filter("source = 'container'").join(events, "seq").join(latest, "container_id")
@@ -36,7 +35,8 @@ def route_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """host, started, ended, source, container_id, path, version: hosts left without endpoints, and by what."""
-    return folds.host_outages(traced_log(spark, data_dir), lifecycle.day_bucket(F.col("ts")), "source", "container_id", "path", "version")
+    log = materialize(traced_log(spark, data_dir), "traced-changes")
+    return folds.host_outages(log, lifecycle.day_bucket(F.col("ts")), "source", "container_id", "path", "version")
 
 
 def misdirected_routes(spark: SparkSession, data_dir: str) -> DataFrame:

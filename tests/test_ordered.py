@@ -2,6 +2,7 @@
 from pyspark.sql import functions as F
 
 from routefold.operators import ordered
+from routefold.plans import upkeep
 
 
 def _written(monkeypatch, module):
@@ -23,3 +24,9 @@ def test_ranges_stay_small(spark, monkeypatch):
     got = ordered.global_row_number(df.repartition(3), ["a", "b"]).collect()
     assert sorted((r.n, r.a or 0) for r in got) == [(i + 1, i) for i in range(2000)]
     assert frames[-1].groupBy(F.shiftright("_place", 33)).count().agg(F.max("count")).first()[0] < 400
+
+
+def test_provenance_numbers_no_column_twice(spark, sf001, monkeypatch):
+    frames = _written(monkeypatch, ordered)
+    assert upkeep.route_provenance(spark, sf001).count()
+    assert frames and not any("ord" in df.columns for df in frames)

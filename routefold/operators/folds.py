@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from routefold.functions.urls import fingerprint
 from routefold.operators.ordered import keyed_lag, keyed_running_sum
+from routefold.session import materialize
 
 KEY = ["host", "url"]
 
@@ -129,16 +130,18 @@ def host_outages(changes: DataFrame, bucket: Column, *cause: str) -> DataFrame:
     The ``cause`` columns are those of the last change of that instant that deleted a copy. ``bucket`` must
     not decrease along ``ts``; it cuts the scans of a busy host.
     """
-    edges = route_edges(changes.withColumn("t", F.col("ts")), bucket, "t", *cause)
-    deletes = F.when(F.col("edge") == 0, F.col("ord"))
+    keep = [c for c in cause if c != "ord"]
+    edges = route_edges(changes.withColumn("t", F.col("ts")), bucket, "t", *keep)
     steps = edges.groupBy("host", "t", "_rb").agg(F.sum(2 * F.col("edge") - 1).alias("step"),
-                                                  F.max_by(F.struct(*cause), deletes).alias("cause"))
+                                                  F.max(F.when(F.col("edge") == 0, F.struct("ord", *keep))).alias("cause"))
+    # most instants only renew routes; the others are read several times, so they are written once
+    steps = materialize(steps.filter("step <> 0"), "host-steps")
     served = keyed_running_sum(steps, ["host"], ["t"], F.col("step"), F.col("_rb"), "urls")
     is_served, was_served = F.col("urls") > 0, F.col("urls") > F.col("step")
     turns = (served.filter(is_served != was_served)
              .select("host", "t", F.col("t").alias("ord"), "_rb", "cause", was_served.cast("int").alias("edge")))
     return intervals(turns, ["host"], "cause").select(
-        "host", F.col("valid_from").alias("started"), F.col("valid_to").alias("ended"), "cause.*")
+        "host", F.col("valid_from").alias("started"), F.col("valid_to").alias("ended"), *[f"cause.{c}" for c in cause])
 
 
 def routes_at(history: DataFrame, probes: list) -> DataFrame:

@@ -35,8 +35,12 @@ def route_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """host, started, ended, source, container_id, path, version: hosts left without endpoints, and by what."""
-    log = materialize(traced_log(spark, data_dir), "traced-changes")
-    return folds.host_outages(log, lifecycle.day_bucket(F.col("ts")), "source", "container_id", "path", "version")
+    log = materialize(traced_log(spark, data_dir).select("ts", "op", "host", "url", "container_id", "ord"), "traced-changes")
+    # a month of one host's changes is little for a task, and its summaries are few
+    month = F.floor(lifecycle.day_bucket(F.col("ts")) / 30)
+    return folds.host_outages(log, month, "container_id", "ord").select(
+        "host", "started", "ended", F.when(F.col("ord.src") == 0, "container").otherwise("file").alias("source"),
+        "container_id", "ord.path", "ord.version")
 
 
 def misdirected_routes(spark: SparkSession, data_dir: str) -> DataFrame:

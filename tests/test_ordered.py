@@ -1,7 +1,7 @@
 """Global numbering and the jobs built on it hold a bounded number of narrow rows per task."""
 from pyspark.sql import functions as F
 
-from routefold.operators import ordered
+from routefold.operators import folds, ordered
 from routefold.plans import upkeep
 
 
@@ -30,3 +30,16 @@ def test_provenance_numbers_no_column_twice(spark, sf001, monkeypatch):
     frames = _written(monkeypatch, ordered)
     assert upkeep.route_provenance(spark, sf001).count()
     assert frames and not any("ord" in df.columns for df in frames)
+
+
+def test_outages_write_only_instants_that_change_a_host(spark, monkeypatch):
+    import datetime as dt
+
+    t = [dt.datetime(2026, 3, 2, 0, i) for i in range(50)]
+    # a file that is read again and again, and at last without the route
+    log = [(t[0], "add")] + [(at, op) for at in t[1:49] for op in ("remove", "add")] + [(t[49], "remove")]
+    df = spark.createDataFrame([(i, at, op, "a", "u", f"change {i}") for i, (at, op) in enumerate(log)],
+                               "ord long, ts timestamp, op string, host string, url string, why string")
+    frames = _written(monkeypatch, folds)
+    assert [tuple(r) for r in folds.host_outages(df, F.lit(0), "why").collect()] == [("a", t[49], None, "change 97")]
+    assert [f.count() for f in frames] == [2]

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from routefold.functions.hdr import LATENCY_SPEC, HdrSpec
 from routefold.operators import histograms
 
+WINDOW_PARTS = 400
+
 
 def bucket_index(ts: Column, seconds: int) -> Column:
     return F.floor(F.unix_seconds(ts) / seconds)
@@ -51,14 +53,15 @@ def rolling_quantiles(df: DataFrame, key: str, ts: Column, value: Column, slot_s
     """key, slot, quantiles: HDR quantiles over each slot with traffic and the ``slots - 1`` before it.
 
     Per-slot histograms are built once and each is added into the ``slots`` windows that
-    contain it (an explode of a short constant array), then merged by a group-by. A slot whose
-    values are all out of range reads 0.
+    contain it (an explode of a short constant array), then merged by a group-by. These copies are
+    dealt once, over ``WINDOW_PARTS`` tasks: chosen by the size of what they are made from, tasks would
+    be too few to hold them. A slot whose values are all out of range reads 0.
     """
     d = df.withColumn("_s", bucket_index(ts, slot_seconds))
     hist, _ = histograms.histogram(d, [key, "_s"], value, spec)
     fan = hist.select(key, "lo", "width", "n",
-                      F.explode(F.array(*[F.col("_s") + k for k in range(slots)])).alias("_t"))
-    merged = fan.groupBy(key, F.col("_t").alias("_s"), "lo", "width").agg(F.sum("n").alias("n"))
+                      F.explode(F.array(*[F.col("_s") + k for k in range(slots)])).alias("_s"))
+    merged = fan.repartition(WINDOW_PARTS, key, "_s").groupBy(key, "_s", "lo", "width").agg(F.sum("n").alias("n"))
     live = d.select(key, "_s").distinct()
     q = histograms.quantiles(merged, [key, "_s"], qs)
     asked = live.select(key, "_s", F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("q"))

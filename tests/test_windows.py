@@ -133,3 +133,10 @@ def test_sessions_across_hour_slices_match_model(spark):
             n += 1
             prev = t
             assert got[r] == (n, start), (client, r)
+
+
+def test_rolling_windows_are_dealt_once(spark):
+    df = spark.createDataFrame([("a", 1, 5)], "k string, t long, v long").withColumn("ts", F.timestamp_seconds("t"))
+    q = rolling.rolling_quantiles(df, "k", F.col("ts"), F.col("v"), 5, 3, [50.0])
+    plan = q._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(f", {rolling.WINDOW_PARTS})") == 1

@@ -35,7 +35,14 @@ LONGEST = 5
 MOST = 2000
 SAMPLE = 0.1
 #: Tasks pass counts on whenever they hold so many of them.
-HELD = 1_000_000
+HELD = 2_000_000
+#: Counts are added up in so many groups, by the first bits of the phrase.
+SHARD_BITS = 10
+SHARDS = 1 << SHARD_BITS
+#: What a shard's row has: counts of phrases, then the parts of those that matter. All are 64-bit numbers, cut
+#: after so many bytes: what is behind is mostly zero, and takes no room once compressed on its own.
+DEALT = {"phrases": 6, "times": 1, "told": 6, "first": 8, "last": 8}
+COLUMNS = [name + part for name in DEALT for part in ("", "_high")]
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 _GAPS = _BREAKS.copy()
@@ -102,29 +109,73 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select("text", F.xxhash64(lang).alias("salt"), lang.alias("lang"))
 
 
-def count_phrases(docs: DataFrame, inside: np.ndarray, before: np.ndarray | None, longest: int, leap: bool) -> DataFrame:
+def _summed(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, each with the sum of its times."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    return keys[first], np.add.reduceat(times[order], first)
+
+
+def _dealt(*arrays: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A row per shard with its part of each array in DEALT. Phrases are in order, and travel as their distances."""
+    columns = []
+    for array, (name, width) in zip(arrays, DEALT.items()):
+        if name in ("phrases", "told"):
+            cut = np.searchsorted(array >> np.uint64(64 - SHARD_BITS), np.arange(SHARDS + 1, dtype=np.uint64))
+            first, phrases = cut[cut < len(array)], array
+            array = np.diff(phrases, prepend=np.uint64(0))
+            array[first] = phrases[first]
+        data = array.view(np.uint8).reshape(-1, 8)
+        columns += [(cut, data[:, :width]), (cut, data[:, width:])]
+    for shard in range(0, SHARDS, 64):
+        out = [pa.array(np.arange(shard, shard + 64, dtype=np.int32))]
+        for cut, data in columns:
+            cut = cut[shard:shard + 65]
+            offsets = pa.py_buffer(((cut - cut[0]) * data.shape[1]).astype(np.int32))
+            out.append(pa.Array.from_buffers(pa.binary(), 64, [None, offsets, pa.py_buffer(data[cut[0]:cut[-1]].tobytes())]))
+        yield pa.RecordBatch.from_arrays(out, ["shard", *COLUMNS])
+
+
+def _collected(rows: pa.Table) -> Iterator[np.ndarray]:
+    """The arrays that :func:`_dealt` was given, as far as they are in ``rows``; phrases are in order in each row only."""
+    for name, width in DEALT.items():
+        low, high = rows[name].to_pylist(), rows[name + "_high"].to_pylist()
+        count = np.array([len(x) // width for x in low])
+        data = np.empty((count.sum(), 8), np.uint8)
+        data[:, :width] = np.frombuffer(b"".join(low), np.uint8).reshape(len(data), width)
+        data[:, width:] = np.frombuffer(b"".join(high), np.uint8).reshape(len(data), 8 - width)
+        array = data.view(np.int64).reshape(-1)
+        if name in ("phrases", "told"):
+            sums = np.append(0, np.cumsum(array))
+            array = sums[1:] - np.repeat(sums[np.cumsum(count) - count], count)
+        yield array
+
+
+def count_phrases(docs: DataFrame, inside: np.ndarray, before: np.ndarray | None, longest: int, leap: bool, minimum: int) -> DataFrame:
     """phrase, n, first, last: how often phrases occur whose first and last words are ``inside``.
 
     What an earlier pass has counted with ``before`` is left out, and with ``leap``, phrases also grow from
     new ones. ``first`` and ``last`` are the phrases of all words but the last or the first; of single words,
-    both stand for their language and its total. They are told once a phrase is known to matter.
+    both stand for their language and its total. They are told once a phrase is known to matter. Other phrases
+    are left out if they occur less than ``minimum`` times.
+
+    Most phrases are rare, and a row for each would fill the memory of the tasks that add them up. So counts
+    travel as arrays, one for each shard of the phrases.
     """
     packed = [None if bitmap is None else bitmaps.pack(bitmap) for bitmap in (inside, before)]
-    names = ["phrase", "n", "first", "last"]
-
-    def merged(counts: list, parts: list) -> Iterator[pa.RecordBatch]:
-        keys, times = (np.concatenate(x) for x in zip(*counts))
-        keys, place = np.unique(keys, return_inverse=True)
-        times, none = np.bincount(place, times, len(keys)).astype(np.int64), pa.nulls(len(keys), pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(times), none, none], names)
-        keys, first, last = (np.concatenate(x) for x in zip(*parts))
-        keys, pick = np.unique(keys, return_index=True)
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.zeros(len(keys), np.int64)),
-                                          pa.array(first[pick].view(np.int64)), pa.array(last[pick].view(np.int64))], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         inside, before = (None if bitmap is None else bitmaps.unpack(bitmap) for bitmap in packed)
-        counts, parts, held = [], [], 0
+        counts, parts, held, past = [], [], 0, np.zeros(0, np.uint64)
+
+        def passed_on() -> Iterator[pa.RecordBatch]:
+            keys, first, last = (np.concatenate(x) for x in zip(*parts))
+            keys, pick = np.unique(keys, return_index=True)
+            new = ~np.isin(keys, past, assume_unique=True)
+            yield from _dealt(*_summed(*(np.concatenate(x) for x in zip(*counts))), keys[new], first[pick][new], last[pick][new])
+            return np.concatenate([past, keys[new]])
+
         for _, _, _, block in _blocks(batches):
             found = [block.languages] if before is None else []
             shorter = np.append(block.languages, np.uint64(0))
@@ -137,14 +188,28 @@ def count_phrases(docs: DataFrame, inside: np.ndarray, before: np.ndarray | None
                 shorter = np.zeros(len(shorter), np.uint64)
                 shorter[place] = keys
             counts.append(np.unique(np.concatenate(found), return_counts=True))
-            held = sum(len(x[0]) for x in counts + parts)
+            held += len(counts[-1][0]) + sum(len(x[0]) for x in parts[-longest:])
             if held > HELD:
-                yield from merged(counts, parts)
+                past = yield from passed_on()
                 counts, parts, held = [], [], 0
         if counts:
-            yield from merged(counts, parts)
+            yield from passed_on()
+
+    def merged(rows: pa.Table) -> pa.Table:
+        keys, times, told, first, last = _collected(rows)
+        told, pick = np.unique(told, return_index=True)
+        keys, times = _summed(np.concatenate([keys, told]), np.concatenate([times, np.zeros(len(told), np.int64)]))
+        known = np.isin(keys, told, assume_unique=True)
+        kept = known | (times >= minimum)
+        out = [keys[kept], times[kept]]
+        for part in (first, last):
+            whole = np.zeros(len(keys), np.int64)
+            whole[known] = part[pick]
+            out.append(pa.array(whole[kept], mask=~known[kept]))
+        return pa.table(out, ["phrase", "n", "first", "last"])
 
-    return _total(_texts(docs).mapInArrow(run, "phrase long, n long, first long, last long"))
+    dealt = _texts(docs).mapInArrow(run, ", ".join(["shard int", *(f"{name} binary" for name in COLUMNS)]))
+    return dealt.groupBy("shard").applyInArrow(merged, "phrase long, n long, first long, last long")
 
 
 def _total(counts: DataFrame) -> DataFrame:
@@ -161,8 +226,7 @@ def frequent_phrases(docs: DataFrame, minimum: int, longest: int = LONGEST, prop
     if proposed is not None:
         inside = bitmaps.with_column(inside, proposed, "phrase")
     while True:
-        counted = count_phrases(docs, inside, before, longest, proposed is not None)
-        passes.append(materialize(counted.filter((F.col("n") >= minimum) | F.col("first").isNotNull()), "phrases"))
+        passes.append(materialize(count_phrases(docs, inside, before, longest, proposed is not None, minimum), "phrases"))
         grown = bitmaps.with_column(inside, passes[-1].filter(f"n >= {minimum} and phrase & 7 > 0"), "phrase")
         if (grown == inside).all() or proposed is not None and before is not None:
             return _total(reduce(DataFrame.unionByName, passes)).filter(F.col("n") >= minimum), grown

@@ -62,5 +62,17 @@ def test_a_full_bitmap_changes_nothing(spark, monkeypatch):
     assert sorted(map(tuple, got)) == _expected(rows, 12, 50)
 
 
+def test_counts_of_rare_phrases_take_no_rows(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "HELD", 500)  # tasks pass counts on many times
+    docs = spark.createDataFrame([(f"often w{i}. rare{i}", "x") for i in range(3000)], "text string, lang string").coalesce(2)
+    words = phrases.count_phrases(docs, bitmaps.empty(), None, 2, False, 100).collect()
+    assert sorted((r.phrase & 7, r.n, r.first) for r in words) == [(0, 9000, None), (1, 3000, None)]
+    every = ~bitmaps.empty()  # now all phrases matter, so each is told with its parts
+    told = phrases.count_phrases(docs, every, None, 2, False, 100).filter("phrase & 7 > 0").collect()
+    count = {r.phrase: r.n for r in told}
+    assert len(told) == len(count) == 9001 and sum(count.values()) == 12000
+    assert sorted({(count[r.first], count[r.last]) for r in told if r.phrase & 7 == 2}) == [(3000, 1)]
+
+
 def test_empty_table(spark):
     assert phrases.collocations(spark.createDataFrame([], SCHEMA)).count() == 0

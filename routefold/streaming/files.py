@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from routefold.operators import folds, snapshots
+from routefold.session import materialize
 from routefold.sources.route_files import parse_route_files
 
 SNAP_COLS = ["path", "version", "written_at", "line", "pos", "host", "url"]
@@ -55,7 +56,9 @@ def apply_versions(spark: SparkSession, batch: DataFrame, batch_id: int, root: s
     parsed = parse_route_files(accepted)
     versions = (applied.withColumn("_base", F.lit(True))
                 .unionByName(parsed["versions"].select("path", "version", "written_at").withColumn("_base", F.lit(False))))
-    snaps = current.select(*SNAP_COLS).unionByName(parsed["snapshots"].select(*SNAP_COLS))
+    # parsing is most of the work, and both the changes and the new state need its rows
+    rows = materialize(parsed["snapshots"].select(*SNAP_COLS), "file-snapshots")
+    snaps = current.select(*SNAP_COLS).unionByName(rows)
     changes = snapshots.snapshot_changes(versions.drop("_base"), snaps)
     base = applied.select("path", F.col("version").alias("_bv"))
     changes = (changes.join(base, "path", "left")

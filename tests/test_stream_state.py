@@ -2,9 +2,11 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from routefold.sources.route_files import parse_route_files
 from routefold.sources.tables import SCHEMAS
-from routefold.streaming import common, feed, shards
+from routefold.streaming import common, feed, files, shards
 from routefold.streaming import traffic as stt
 
 KEYS = 40
@@ -67,3 +69,22 @@ def test_copies_of_many_routes(run):
     got, kept = run(feed.route_updates_stream, (changes, feed.CHANGE_SCHEMA))
     assert sorted((r.url, r.version, r.copies) for r in got) == sorted((f"http://10.0.0.{i}:80", 1, 2) for i in range(KEYS))
     assert kept <= 4
+
+
+def test_route_files_are_parsed_once(spark, tmp_path, monkeypatch):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def seen(line):
+        parsed.add(1)
+        return line
+
+    def parse(batch):
+        out = parse_route_files(batch)
+        return out | {"snapshots": out["snapshots"].withColumn("line", F.udf(seen, "long").asNondeterministic()("line"))}
+
+    monkeypatch.setattr(files, "parse_route_files", parse)
+    versions = [("a.csv", v, AT + dt.timedelta(hours=v), f"a.example,http://10.0.0.{v}:80\n") for v in (1, 2)]
+    batch = spark.createDataFrame(versions, "path string, version long, written_at timestamp, body string")
+    files.apply_versions(spark, batch, 0, str(tmp_path))
+    assert [tuple(r) for r in files.file_routes(spark, str(tmp_path)).collect()] == [("a.example", "http://10.0.0.2:80", 1)]
+    assert parsed.value == 2
